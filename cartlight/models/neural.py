@@ -1,0 +1,252 @@
+"""Distributed training of user and product embeddings together with a network over them.
+
+Examples are sharded by user. In an epoch every shard receives the parameters it touches, runs
+mini-batch descent on its own examples, and the shards' changes are merged (local SGD). Parameters
+are a table from start to end, and each epoch's table is kept in the run's folder, so a lost
+executor costs one task and a stopped run goes on from its last finished epoch.
+
+A run's folder holds ``run.json`` (settings, sizes and the log), ``examples``, ``epochs/<n>`` and
+the best epoch's ``model``.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import logging
+import time
+from dataclasses import asdict, dataclass, field
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cartlight.errors import MissingInputError, NoExamplesError
+from cartlight.functions.arrow import to_matrix, to_vectors
+from cartlight.functions.columns import checksum, random_vector, ratio
+from cartlight.models.early_stopping import Progress, follow
+from cartlight.models.neural_settings import NeuralSettings
+from cartlight.models.neural_tasks import CHANGES_SCHEMA, Shard, apply_changes
+from cartlight.models.stored import StoredModel, save_network, save_vectors
+from cartlight.operators.purchases import PAIR, by_side
+from cartlight.operators.sampling import number_copies
+from cartlight.operators.sharding import (
+    home_shard,
+    pair_up_shards,
+    shard_count,
+    to_shards,
+    with_shard,
+)
+from cartlight.sources.files import read_json, write_json
+from cartlight.sources.scratch import write_table
+
+logger = logging.getLogger(__name__)
+
+# Shards that each saw an id a few times know different things about it, so their changes add up.
+# Shards that saw it much more often than this have all learned the same, so theirs are averaged.
+_USES_TO_SETTLE = 20
+
+_KEY = ["side", "original_id"]
+_EXAMPLES = "user_id bigint, product_id bigint, label bigint, shard int, fold string"
+_PARAMETERS = (
+    "side string, original_id bigint, shards array<int>, share_per_use double,"
+    " embedding array<float>, loss double"
+)
+
+
+@dataclass
+class TrainingRun:
+    """The record of a run. Each of ``epochs`` has train_loss, val_loss and epoch_time_s."""
+
+    run_id: str
+    folder: str
+    settings: NeuralSettings
+    data: dict[str, int | str]
+    epochs: list[dict[str, float | None]] = field(default_factory=list)
+    is_finished: bool = False
+
+    @property
+    def model_folder(self) -> str:
+        """Where the best epoch's model lies once the run has ended."""
+        return f"{self.folder}/model"
+
+    def progress(self, epochs: int | None = None) -> Progress:
+        """The early-stopping state now, or after the first ``epochs``."""
+        watched = "val_loss" if self.data["val_rows"] else "train_loss"
+        losses = (epoch[watched] for epoch in self.epochs[:epochs])
+        return follow(losses, self.settings.patience, self.settings.min_delta)
+
+    def save(self, spark: SparkSession) -> None:
+        """Write the record. This is what makes an epoch count as finished."""
+        progress = self.progress()
+        outcome = {"best_epoch": progress.best_epoch, "early_stopped": progress.early_stopped}
+        write_json(spark, f"{self.folder}/run.json", asdict(self) | outcome)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> TrainingRun:
+        """Read the record of the run in ``folder``."""
+        saved = read_json(spark, f"{folder}/run.json")
+        if saved is None:
+            raise MissingInputError(f"no training run in {folder}: run the train stage first")
+        settings = saved["settings"] | {"hidden": tuple(saved["settings"]["hidden"])}
+        record = {name: saved[name] for name in ("run_id", "data", "epochs", "is_finished")}
+        return cls(folder=folder, settings=NeuralSettings(**settings), **record)
+
+
+def train(
+    pairs: DataFrame,
+    runs_dir: str,
+    settings: NeuralSettings = NeuralSettings(),
+    frozen: StoredModel | None = None,
+) -> TrainingRun:
+    """Train on fold 'train' of (user_id, product_id, label, fold), stopping early on fold 'val'.
+
+    Rows of other folds only add their ids to the model; their labels are never read. Without
+    validation rows the train loss decides when to stop. With ``frozen`` vectors only the network
+    learns, from the pairs that have both.
+
+    The run's id, and so its folder in ``runs_dir``, follows from the data and the settings: the
+    same call continues a stopped run, and no other call can overwrite it.
+    """
+    trainer = _Trainer(pairs, runs_dir, settings, frozen)
+    spark, run = pairs.sparkSession, trainer.run
+    if run.is_finished:
+        return run
+    if not run.epochs:
+        trainer.prepare()
+    while len(run.epochs) < settings.max_epochs and not run.progress().early_stopped:
+        run.epochs.append(trainer.run_epoch(len(run.epochs) + 1))
+        run.save(spark)
+        logger.info("epoch %d of run %s: %s", len(run.epochs), run.run_id, run.epochs[-1])
+    trainer.save_model(run.progress().best_epoch)
+    run.is_finished = True
+    run.save(spark)
+    return run
+
+
+class _Trainer:
+    def __init__(
+        self, pairs: DataFrame, runs_dir: str, settings: NeuralSettings, frozen: StoredModel | None
+    ):
+        if frozen:
+            pairs = pairs.join(frozen.users, "user_id", "left_semi")
+            pairs = pairs.join(frozen.items, "product_id", "left_semi")
+        label = F.when(F.col("fold").isin("train", "val"), F.col("label").cast("long"))
+        self.pairs = pairs.select(*PAIR, label.alias("label"), "fold")
+        self.spark, self.settings, self.frozen = pairs.sparkSession, settings, frozen
+        self.run = self._open_run(runs_dir)
+        self.folder = self.run.folder
+        self.shards = shard_count(self.run.data["train_rows"] + self.run.data["val_rows"])
+
+    def prepare(self) -> None:
+        """Write the sharded examples and the parameters before the first epoch."""
+        n_rows = self.run.data["train_rows"] + self.run.data["val_rows"]
+        labelled = number_copies(self.pairs.where("label is not null"))
+        sharded = with_shard(labelled, "user_id", n_rows).drop("_copy", "is_split")
+        examples = write_table(sharded, f"{self.folder}/examples", partition_by="fold")
+        parameters = self._starting_embeddings(examples).unionByName(self._starting_network())
+        write_table(parameters, f"{self.folder}/epochs/0")
+
+    def run_epoch(self, epoch: int) -> dict[str, float]:
+        """Write the parameters after ``epoch`` and return its entry for the log."""
+        started, settings, is_frozen = time.perf_counter(), self.settings, bool(self.frozen)
+        before = self._parameters(epoch - 1).drop("loss")
+        changes = pair_up_shards(
+            self._examples("train"),
+            to_shards(before),
+            self.shards,
+            lambda examples, own: Shard(examples, own, settings).learn(epoch, is_frozen),
+            CHANGES_SCHEMA,
+        )
+        home = home_shard("original_id", self.shards)
+        at_home = self._parameters(epoch - 1).drop("loss").withColumn("shard", home)
+        merged = pair_up_shards(
+            at_home, changes.withColumn("shard", home), self.shards, apply_changes, _PARAMETERS
+        )
+        after = write_table(merged, f"{self.folder}/epochs/{epoch}")
+
+        val_losses = pair_up_shards(
+            self._examples("val"),
+            to_shards(after.drop("loss")),
+            self.shards,
+            lambda examples, own: Shard(examples, own, settings).loss(),
+            "loss double",
+        )
+        losses = after.selectExpr("loss as train", "0D as val").union(
+            val_losses.selectExpr("0D", "loss")
+        )
+        means = [
+            ratio(F.sum(fold), F.lit(self.run.data[f"{fold}_rows"])).alias(f"{fold}_loss")
+            for fold in ("train", "val")
+        ]
+        return losses.agg(*means).first().asDict() | {"epoch_time_s": time.perf_counter() - started}
+
+    def save_model(self, epoch: int) -> None:
+        """Write the parameters after ``epoch`` as a stored model."""
+        parameters, architecture = self._parameters(epoch), self.settings.architecture
+        save_vectors(parameters, self.run.model_folder)
+        pieces = parameters.where("side = 'network'").select("original_id", "embedding").toArrow()
+        flat = to_matrix(pieces.sort_by("original_id")["embedding"], np.float32).ravel()
+        save_network(self.spark, architecture.layers(flat), self.run.model_folder)
+
+    def _open_run(self, runs_dir: str) -> TrainingRun:
+        data = self.pairs.agg(
+            F.count_if(F.col("fold") == "train").alias("train_rows"),
+            F.count_if(F.col("fold") == "val").alias("val_rows"),
+            checksum(*self.pairs.columns).alias("checksum"),
+        )
+        if self.frozen:
+            vectors = self.frozen.vectors()
+            data = data.withColumn("frozen", vectors.agg(checksum(*vectors.columns)).scalar())
+        data = data.first().asDict()
+        if not data["train_rows"]:
+            raise NoExamplesError("there are no rows in fold 'train' to learn from")
+        run_id = hashlib.sha256(repr((data, self.settings)).encode()).hexdigest()[:20]
+        try:
+            return TrainingRun.load(self.spark, f"{runs_dir}/{run_id}")
+        except MissingInputError:
+            return TrainingRun(run_id, f"{runs_dir}/{run_id}", self.settings, data)
+
+    def _starting_embeddings(self, examples: DataFrame) -> DataFrame:
+        """Each id with the shards that need it and the share its change gets per use."""
+        unlabelled = self.pairs.where("label is null")
+        everything = examples.unionByName(unlabelled, allowMissingColumns=True)
+        uses = F.col("uses").cast("double")
+        per_shard = ratio(F.sum(uses * uses), F.sum(uses))
+        share = (per_shard + _USES_TO_SETTLE) / (F.sum(uses) + _USES_TO_SETTLE) / per_shard
+        ids = (
+            by_side(everything, "shard", "fold")
+            .groupBy(*_KEY, "shard")
+            .agg(F.count_if(F.col("fold") == "train").alias("uses"))
+            .groupBy(*_KEY)
+            .agg(F.collect_list("shard").alias("shards"), share.alias("share_per_use"))
+            .fillna(0.0, "share_per_use")
+        )
+        if self.frozen:
+            return self.frozen.vectors().join(ids, _KEY, "left")
+        # An id without train rows never moves, so it starts from the neutral vector.
+        length = self.settings.embedding_dim
+        random = random_vector(length, 0.01, self.settings.seed, *_KEY)
+        neutral = F.array_repeat(F.lit(0.0).cast("float"), length)
+        start = F.when(F.col("share_per_use") > 0, random).otherwise(neutral)
+        return ids.withColumn("embedding", start)
+
+    def _starting_network(self) -> DataFrame:
+        flat = self.settings.architecture.initial(self.settings.seed)
+        length = self.settings.embedding_dim
+        pieces = np.pad(flat, (0, -len(flat) % length)).reshape(-1, length)
+        rows = pa.table({"original_id": np.arange(len(pieces)), "embedding": to_vectors(pieces)})
+        return self.spark.createDataFrame(rows).withColumns(
+            {
+                "side": F.lit("network"),
+                "shards": F.sequence(F.lit(0), F.lit(self.shards - 1)),
+                "share_per_use": F.lit(1 / self.run.data["train_rows"]),
+            }
+        )
+
+    def _examples(self, fold: str) -> DataFrame:
+        examples = self.spark.read.schema(_EXAMPLES).parquet(f"{self.folder}/examples")
+        return examples.where(F.col("fold") == fold).drop("fold")
+
+    def _parameters(self, epoch: int) -> DataFrame:
+        return self.spark.read.schema(_PARAMETERS).parquet(f"{self.folder}/epochs/{epoch}")
