@@ -13,12 +13,13 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import math
 import time
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlight.errors import MissingInputError, NoExamplesError
@@ -46,6 +47,7 @@ logger = logging.getLogger(__name__)
 # Shards that saw it much more often than this have all learned the same, so theirs are averaged.
 _USES_TO_SETTLE = 20
 
+_INITIAL_SPREAD = 0.01
 _KEY = ["side", "original_id"]
 _EXAMPLES = "user_id bigint, product_id bigint, label bigint, shard int, fold string"
 _PARAMETERS = (
@@ -193,6 +195,7 @@ class _Trainer:
         data = self.pairs.agg(
             F.count_if(F.col("fold") == "train").alias("train_rows"),
             F.count_if(F.col("fold") == "val").alias("val_rows"),
+            F.expr("count_if(fold = 'train' and label = 1) as train_positives"),
             checksum(*self.pairs.columns).alias("checksum"),
         )
         if self.frozen:
@@ -215,24 +218,36 @@ class _Trainer:
         per_shard = ratio(F.sum(uses * uses), F.sum(uses))
         share = (per_shard + _USES_TO_SETTLE) / (F.sum(uses) + _USES_TO_SETTLE) / per_shard
         ids = (
-            by_side(everything, "shard", "fold")
+            by_side(everything, "shard", "if(fold = 'train', label, null) as label")
             .groupBy(*_KEY, "shard")
-            .agg(F.count_if(F.col("fold") == "train").alias("uses"))
+            .agg(F.count("label").alias("uses"), F.sum("label").alias("positives"))
             .groupBy(*_KEY)
-            .agg(F.collect_list("shard").alias("shards"), share.alias("share_per_use"))
-            .fillna(0.0, "share_per_use")
+            .agg(
+                F.collect_list("shard").alias("shards"),
+                F.coalesce(share, F.lit(0.0)).alias("share_per_use"),
+                F.sum("positives").alias("positives"),
+            )
         )
         if self.frozen:
-            return self.frozen.vectors().join(ids, _KEY, "left")
-        # An id without train rows never moves, so it starts from the neutral vector.
-        length = self.settings.embedding_dim
-        random = random_vector(length, 0.01, self.settings.seed, *_KEY)
-        neutral = F.array_repeat(F.lit(0.0).cast("float"), length)
-        start = F.when(F.col("share_per_use") > 0, random).otherwise(neutral)
-        return ids.withColumn("embedding", start)
+            return self.frozen.vectors().join(ids.drop("positives"), _KEY, "left")
+        return ids.withColumn("embedding", self._starting_vector()).drop("positives")
+
+    def _starting_vector(self) -> Column:
+        """Random, or neutral for an id that has no train rows and so will never move."""
+        length, seed = self.settings.embedding_dim, self.settings.seed
+        start = random_vector(length, _INITIAL_SPREAD, seed, *_KEY)
+        if self.settings.popularity_start:
+            direction = random_vector(length, _INITIAL_SPREAD, seed)
+            reach = F.when(F.col("side") == "item", F.log1p("positives")).otherwise(0)
+            start = F.zip_with(start, direction, lambda own, shared: own + shared * reach)
+        neutral = F.array_repeat(F.lit(0.0), length)
+        return F.when(F.isnull("positives"), neutral).otherwise(start).cast("array<float>")
 
     def _starting_network(self) -> DataFrame:
-        flat = self.settings.architecture.initial(self.settings.seed)
+        positives = self.run.data["train_positives"]
+        negatives = self.run.data["train_rows"] - positives
+        prior_logit = math.log(self.settings.pos_weight * (positives + 1) / (negatives + 1))
+        flat = self.settings.architecture.initial(self.settings.seed, prior_logit)
         length = self.settings.embedding_dim
         pieces = np.pad(flat, (0, -len(flat) % length)).reshape(-1, length)
         rows = pa.table({"original_id": np.arange(len(pieces)), "embedding": to_vectors(pieces)})
