@@ -25,6 +25,7 @@ from cartlight.operators.sharding import (
     home_shard,
     pair_up_shards,
     shard_count,
+    sum_over_batches,
     to_shards,
     with_shard,
 )
@@ -129,16 +130,11 @@ class _Solver:
 def _gram(vectors: DataFrame, rank: int) -> np.ndarray:
     """The sum of the vectors' outer products, which stands for all the unbought pairs."""
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gram = np.zeros((rank, rank))
-        for batch in batches:
-            matrix = to_matrix(batch["embedding"])
-            gram += matrix.T @ matrix
-        yield pa.record_batch({"cell": np.arange(gram.size), "value": gram.ravel()})
+    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+        matrix = to_matrix(batch["embedding"])
+        return matrix.T @ matrix
 
-    cells = vectors.select("embedding").mapInArrow(partial_sums, "cell bigint, value double")
-    sums = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    return np.bincount(sums["cell"], sums["value"], rank * rank).reshape(rank, rank)
+    return sum_over_batches(vectors.select("embedding"), of_batch, rank * rank).reshape(rank, rank)
 
 
 def _solve_shard(

@@ -56,7 +56,8 @@ def _pick_candidates(slots: DataFrame) -> DataFrame:
     """Set each draw's ``place`` to a candidate number.
 
     The permutation alternates a Feistel step on the largest square below ``candidates`` with a
-    rotation of the whole range. Both are one-to-one, so different draws never meet.
+    rotation of the whole range, the first of which may also mirror it. All are one-to-one, so
+    different draws never meet.
     """
 
     def noise(*values: object) -> str:
@@ -74,8 +75,9 @@ def _pick_candidates(slots: DataFrame) -> DataFrame:
     )
     for step in range(_MIXING_STEPS):
         swapped = f"place % edge * edge + (place div edge + {noise(step, 'place % edge')}) % edge"
-        rotated = f"(if(place < edge * edge, {swapped}, place) + {noise(step)}) % candidates"
-        slots = slots.withColumn("place", F.expr(f"if(is_permuted, {rotated}, place)"))
+        mirror = f"({noise(-2)} % 2 * 2 - 1)" if step == 0 else 1
+        moved = f"({noise(step)} + {mirror} * if(place < edge * edge, {swapped}, place))"
+        slots = slots.withColumn("place", F.expr(f"if(is_permuted, {moved} % candidates, place)"))
     return slots
 
 

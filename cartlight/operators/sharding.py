@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,3 +71,17 @@ def pair_up_shards(
         side.repartitionById(shards, "shard").groupBy("shard") for side in (left, right)
     )
     return left_groups.cogroup(right_groups).applyInArrow(lambda a, b: work(a, b), schema)
+
+
+def sum_over_batches(
+    rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], size: int
+) -> np.ndarray:
+    """The sum of ``measure``, an array of ``size`` numbers, over all batches of ``rows``."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = sum((measure(batch).ravel() for batch in batches), np.zeros(size))
+        yield pa.record_batch({"cell": np.arange(size), "value": sums})
+
+    cells = rows.mapInArrow(partial_sums, "cell bigint, value double")
+    sums = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    return np.bincount(sums["cell"], sums["value"], size)

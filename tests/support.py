@@ -47,7 +47,9 @@ def sql(folder, query):
     with duckdb.connect() as connection:
         present = [table for table in SCHEMAS if Path(f"{folder}/{table}.parquet").exists()]
         for table in present:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+            path = Path(f"{folder}/{table}.parquet")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {table} AS FROM '{files}'")
         if {"shop_orders", "prior_lines", "last_lines"} <= set(present):
             connection.execute(f"CREATE VIEW purchases AS {PURCHASES}")
         return records(pa.table(connection.sql(query)))
