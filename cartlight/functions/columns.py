@@ -52,12 +52,12 @@ def seeded_hash(seed: int, purpose: str, *values: ColumnOrName) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), *values)
 
 
-def random_vector(length: int, spread: float, seed: int, *key: ColumnOrName) -> Column:
-    """Uniform floats with mean 0 and standard deviation ``spread``, fixed by the seed and key."""
+def random_vector(length: int, spread: float, bits: str) -> Column:
+    """Uniform floats with mean 0 and standard deviation ``spread``, fixed by a column of hashes."""
     scale = spread * 3**0.5 / 2.0**63
     return F.transform(
         F.sequence(F.lit(1), F.lit(length)),
-        lambda place: (seeded_hash(seed, "vector", *key, place) * scale).cast("float"),
+        lambda place: (F.xxhash64(bits, place) * scale).cast("float"),
     )
 
 

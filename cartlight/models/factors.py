@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlight.functions.arrow import to_lists, to_matrix, to_vectors
-from cartlight.functions.columns import random_vector
+from cartlight.functions.columns import random_vector, seeded_hash
 from cartlight.operators.purchases import ID_COLUMNS, PAIR
 from cartlight.operators.sampling import DEFAULT_SEED
 from cartlight.operators.sharding import (
@@ -89,11 +89,12 @@ class _Solver:
         items = self._edges.groupBy(F.col("product_id").alias("original_id")).agg(
             F.collect_set("user_shard").alias("shards"), F.lit("item").alias("side")
         )
-        start = random_vector(rank, _INITIAL_SPREAD, seed, "original_id")
+        items = items.withColumn("bits", seeded_hash(seed, "factors", "original_id"))
+        start = random_vector(rank, _INITIAL_SPREAD, "bits")
         if self._stored is not None:
             items = items.join(self._stored, ["side", "original_id"], "left")
             start = F.coalesce("embedding", start)
-        return materialize(items.withColumn("embedding", start))
+        return materialize(items.withColumn("embedding", start).drop("bits"))
 
     def solve(self, side: str, fixed: DataFrame) -> DataFrame:
         """The best vectors of ``side``, given the ``fixed`` ones of the other side."""
@@ -146,34 +147,55 @@ def _solve_shard(
         [("other_shard", "distinct"), ("is_split", "any"), ([], "count_all")]
     )
     own = own.sort_by("own_id")
-    ids, is_split = own["own_id"].to_numpy(), own["is_split_any"].to_numpy()
-
-    vectors = vectors.sort_by("original_id")
-    anchors, fixed = (vectors.filter((pc.field("side") == side) == flag) for flag in (True, False))
-    others = to_matrix(fixed["embedding"])
-    rows = np.searchsorted(fixed["original_id"].to_numpy(), edges["other_id"].to_numpy())
-    partners = np.split(rows, np.cumsum(own["count_all"].to_numpy()))
-    pull = settings.regularisation * to_matrix(anchors["embedding"])
-    pulls = dict(zip(anchors["original_id"].to_pylist(), pull, strict=True))
-
-    solutions, parts = np.empty((len(ids), settings.rank)), [None] * len(ids)
-    for number, own_id in enumerate(ids.tolist()):
-        bought = others[partners[number]]
-        left = settings.confidence * (bought.T @ bought)
-        right = (1 + settings.confidence) * bought.sum(axis=0) + pulls.get(own_id, 0)
-        solutions[number] = np.linalg.solve(shared + left, right)
-        if is_split[number]:
-            parts[number] = np.vstack([left, right]).ravel()
+    ids, counts = own["own_id"].to_numpy(), own["count_all"].to_numpy()
+    starts = np.cumsum(counts) - counts
+
+    vectors, is_own_side = vectors.sort_by("original_id"), pc.field("side") == side
+    fixed = vectors.filter(~is_own_side)
+    others = to_matrix(fixed["embedding"]).reshape(-1, settings.rank)
+    partners = np.searchsorted(fixed["original_id"].to_numpy(), edges["other_id"].to_numpy())
+    stored = vectors.filter(is_own_side & pc.field("original_id").isin(ids))
+    anchors = np.zeros((len(ids), settings.rank))
+    if len(stored):
+        anchors[np.searchsorted(ids, stored["original_id"])] = to_matrix(stored["embedding"])
+    pulls = settings.regularisation * anchors
+
+    # In this basis the shared part of every id's equations is the identity.
+    basis = np.linalg.inv(np.linalg.cholesky(shared)).T
+    others_in_basis, solutions = others @ basis, pulls @ basis
+    for count in np.unique(counts):
+        alike = np.flatnonzero(counts == count)
+        bought = others_in_basis[partners[starts[alike, None] + np.arange(count)]]
+        solutions[alike] = _solve_alike(bought, solutions[alike], settings.confidence)
+
+    equations = [None] * len(ids)
+    for at in np.flatnonzero(own["is_split_any"].to_numpy()):
+        bought = others[partners[starts[at] : starts[at] + counts[at]]]
+        right = (1 + settings.confidence) * bought.sum(axis=0) + pulls[at]
+        equations[at] = np.vstack([settings.confidence * (bought.T @ bought), right]).ravel()
     return pa.table(
         {
             "original_id": ids,
             "shards": own["other_shard_distinct"],
-            "embedding": to_vectors(solutions),
-            "equations": pa.array(parts, pa.list_(pa.float64())),
+            "embedding": to_vectors(solutions @ basis.T),
+            "equations": pa.array(equations, pa.list_(pa.float64())),
         }
     )
 
 
+def _solve_alike(bought: np.ndarray, pulls: np.ndarray, confidence: float) -> np.ndarray:
+    """Solve (I + c BᵀB) x = (1 + c) Bᵀ1 + pull for a stack of equally tall matrices B.
+
+    Most ids have fewer partners than the rank. Woodbury's identity then leaves a smaller system.
+    """
+    _, count, rank = bought.shape
+    right = ((1 + confidence) * bought.sum(axis=1) + pulls)[:, :, None]
+    if count >= rank:
+        return np.linalg.solve(np.eye(rank) + confidence * (bought.mT @ bought), right)[:, :, 0]
+    inner = np.linalg.solve(np.eye(count) + confidence * (bought @ bought.mT), bought @ right)
+    return (right - confidence * (bought.mT @ inner))[:, :, 0]
+
+
 def _solve_split_id(batches: Iterator[pa.RecordBatch], shared: np.ndarray) -> pa.RecordBatch:
     """Add up the parts of one id's equations and solve them."""
     equations, shards = 0, np.empty(0, np.int32)

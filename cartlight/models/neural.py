@@ -24,15 +24,16 @@ from pyspark.sql import functions as F
 
 from cartlight.errors import MissingInputError, NoExamplesError
 from cartlight.functions.arrow import to_matrix, to_vectors
-from cartlight.functions.columns import checksum, random_vector, ratio
+from cartlight.functions.columns import checksum, random_vector, ratio, seeded_hash
 from cartlight.models.early_stopping import Progress, follow
 from cartlight.models.neural_settings import NeuralSettings
-from cartlight.models.neural_tasks import CHANGES_SCHEMA, Shard, apply_changes
+from cartlight.models.neural_tasks import CHANGES_SCHEMA, Shard, add_up
 from cartlight.models.stored import StoredModel, save_network, save_vectors
 from cartlight.operators.purchases import PAIR, by_side
 from cartlight.operators.sampling import number_copies
 from cartlight.operators.sharding import (
     home_shard,
+    map_shards,
     pair_up_shards,
     shard_count,
     to_shards,
@@ -43,6 +44,10 @@ from cartlight.sources.scratch import write_table
 
 logger = logging.getLogger(__name__)
 
+# The network and the best sellers change in every shard. No task adds up more changes of one
+# parameter than this; with more shards they are added up in several steps.
+MAX_CHANGES_AT_ONCE = 1024
+
 # Shards that each saw an id a few times know different things about it, so their changes add up.
 # Shards that saw it much more often than this have all learned the same, so theirs are averaged.
 _USES_TO_SETTLE = 20
@@ -151,31 +156,10 @@ class _Trainer:
 
     def run_epoch(self, epoch: int) -> dict[str, float]:
         """Write the parameters after ``epoch`` and return its entry for the log."""
-        started, settings, is_frozen = time.perf_counter(), self.settings, bool(self.frozen)
-        before = self._parameters(epoch - 1).drop("loss")
-        changes = pair_up_shards(
-            self._examples("train"),
-            to_shards(before),
-            self.shards,
-            lambda examples, own: Shard(examples, own, settings).learn(epoch, is_frozen),
-            CHANGES_SCHEMA,
-        )
-        home = home_shard("original_id", self.shards)
-        at_home = self._parameters(epoch - 1).drop("loss").withColumn("shard", home)
-        merged = pair_up_shards(
-            at_home, changes.withColumn("shard", home), self.shards, apply_changes, _PARAMETERS
-        )
-        after = write_table(merged, f"{self.folder}/epochs/{epoch}")
-
-        val_losses = pair_up_shards(
-            self._examples("val"),
-            to_shards(after.drop("loss")),
-            self.shards,
-            lambda examples, own: Shard(examples, own, settings).loss(),
-            "loss double",
-        )
+        started = time.perf_counter()
+        after = write_table(self._learn(epoch), f"{self.folder}/epochs/{epoch}")
         losses = after.selectExpr("loss as train", "0D as val").union(
-            val_losses.selectExpr("0D", "loss")
+            self._validation_losses(after).selectExpr("0D", "loss")
         )
         means = [
             ratio(F.sum(fold), F.lit(self.run.data[f"{fold}_rows"])).alias(f"{fold}_loss")
@@ -191,6 +175,40 @@ class _Trainer:
         flat = to_matrix(pieces.sort_by("original_id")["embedding"], np.float32).ravel()
         save_network(self.spark, architecture.layers(flat), self.run.model_folder)
 
+    def _learn(self, epoch: int) -> DataFrame:
+        """The parameters before ``epoch`` plus the changes that every shard makes to them."""
+        settings, is_frozen = self.settings, bool(self.frozen)
+        before = self._parameters(epoch - 1).drop("loss")
+        changes = pair_up_shards(
+            self._examples("train"),
+            to_shards(before),
+            self.shards,
+            lambda examples, own: Shard(examples, own, settings).learn(epoch, is_frozen),
+            CHANGES_SCHEMA,
+        )
+        span = MAX_CHANGES_AT_ONCE
+        while span < self.shards:
+            group = F.struct("original_id", F.floor(F.col("origin") / span))
+            grouped = changes.withColumn("shard", home_shard(group, self.shards))
+            changes = map_shards(grouped, self.shards, add_up, CHANGES_SCHEMA)
+            span *= MAX_CHANGES_AT_ONCE
+        terms = before.selectExpr("*", "0D as loss", "-1 as origin")
+        terms = terms.unionByName(changes, allowMissingColumns=True)
+        at_home = terms.withColumn("shard", home_shard("original_id", self.shards))
+        return map_shards(at_home, self.shards, add_up, f"{_PARAMETERS}, origin int").drop("origin")
+
+    def _validation_losses(self, parameters: DataFrame) -> DataFrame:
+        """A ``loss`` per shard. Validation rows are few, so several shards share one task."""
+        settings, tasks = self.settings, shard_count(self.run.data["val_rows"])
+        needed_by = F.array_distinct(F.transform("shards", lambda shard: shard % tasks))
+        return pair_up_shards(
+            self._examples("val").withColumn("shard", F.col("shard") % tasks),
+            to_shards(parameters.select(*_KEY, "embedding", needed_by.alias("shards"))),
+            tasks,
+            lambda examples, own: Shard(examples, own, settings).loss(),
+            "loss double",
+        )
+
     def _open_run(self, runs_dir: str) -> TrainingRun:
         data = self.pairs.agg(
             F.count_if(F.col("fold") == "train").alias("train_rows"),
@@ -230,16 +248,17 @@ class _Trainer:
         )
         if self.frozen:
             return self.frozen.vectors().join(ids.drop("positives"), _KEY, "left")
-        return ids.withColumn("embedding", self._starting_vector()).drop("positives")
+        ids = ids.withColumn("bits", seeded_hash(self.settings.seed, "embedding", *_KEY))
+        return ids.withColumn("embedding", self._starting_vector()).drop("positives", "bits")
 
     def _starting_vector(self) -> Column:
         """Random, or neutral for an id that has no train rows and so will never move."""
-        length, seed = self.settings.embedding_dim, self.settings.seed
-        start = random_vector(length, _INITIAL_SPREAD, seed, *_KEY)
+        length = self.settings.embedding_dim
+        start = random_vector(length, _INITIAL_SPREAD, "bits")
         if self.settings.popularity_start:
-            direction = random_vector(length, _INITIAL_SPREAD, seed)
-            reach = F.when(F.col("side") == "item", F.log1p("positives")).otherwise(0)
-            start = F.zip_with(start, direction, lambda own, shared: own + shared * reach)
+            reach = F.log1p("positives") * _INITIAL_SPREAD
+            moved = F.transform(start, lambda number: number + reach)
+            start = F.when(F.col("side") == "item", moved).otherwise(start)
         neutral = F.array_repeat(F.lit(0.0), length)
         return F.when(F.isnull("positives"), neutral).otherwise(start).cast("array<float>")
 
@@ -251,13 +270,12 @@ class _Trainer:
         length = self.settings.embedding_dim
         pieces = np.pad(flat, (0, -len(flat) % length)).reshape(-1, length)
         rows = pa.table({"original_id": np.arange(len(pieces)), "embedding": to_vectors(pieces)})
-        return self.spark.createDataFrame(rows).withColumns(
-            {
-                "side": F.lit("network"),
-                "shards": F.sequence(F.lit(0), F.lit(self.shards - 1)),
-                "share_per_use": F.lit(1 / self.run.data["train_rows"]),
-            }
-        )
+        in_every_shard = {
+            "side": F.lit("network"),
+            "shards": F.sequence(F.lit(0), F.lit(self.shards - 1)),
+            "share_per_use": F.lit(1 / self.run.data["train_rows"]),
+        }
+        return self.spark.createDataFrame(rows).withColumns(in_every_shard)
 
     def _examples(self, fold: str) -> DataFrame:
         examples = self.spark.read.schema(_EXAMPLES).parquet(f"{self.folder}/examples")

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from cartlight.functions.network import Layer, Network
 from cartlight.operators.catalogue import Catalogue, explode_lists
 from cartlight.operators.pair_scores import score_pairs
 from cartlight.operators.purchases import ID_COLUMNS, both_sides, one_side
+from cartlight.session import run_together
 from cartlight.sources.schemas import SCHEMAS
 from cartlight.sources.scratch import write_table
 from cartlight.sources.tables import Tables, small_table
@@ -74,9 +75,13 @@ class StoredModel:
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add the network's probability, ``score``, to the pairs that have both embeddings."""
-        scored = score_pairs(pairs, self.users, self.items, {SERVING: self.network})
+        scored = self.logits(pairs, {SERVING: self.network})
         return scored.select(*pairs.columns, sigmoid("logit").alias("score"))
 
+    def logits(self, pairs: DataFrame, networks: Mapping[str, Network]) -> DataFrame:
+        """A row with ``network`` and ``logit`` per network and pair that has both embeddings."""
+        return score_pairs(pairs, self.users, self.catalogue.joinable(), networks)
+
 
 def load_networks(
     spark: SparkSession, folder: str, names: Sequence[str] | None = None
@@ -103,13 +108,12 @@ def load_networks(
 
 def save_vectors(vectors: DataFrame, folder: str) -> StoredModel:
     """Write (side, original_id, embedding) as a model's two tables of vectors."""
-    users, items = (
-        write_table(
-            one_side(vectors, side).select(key, "embedding"), f"{folder}/{side}_vectors.parquet"
-        )
-        for side, key in ID_COLUMNS.items()
-    )
-    return StoredModel(users, items)
+
+    def save(side: str) -> DataFrame:
+        own = one_side(vectors, side).select(ID_COLUMNS[side], "embedding")
+        return write_table(own, f"{folder}/{side}_vectors.parquet")
+
+    return StoredModel(*run_together(vectors.sparkSession, *(partial(save, s) for s in ID_COLUMNS)))
 
 
 def save_network(spark: SparkSession, layers: Sequence[LayerView], folder: str) -> None:

@@ -9,17 +9,19 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlight.functions.arrow import to_lists, to_matrix
 from cartlight.functions.network import Network
 from cartlight.functions.top_k import BlockScorer, block_scorer
-from cartlight.operators.sharding import home_shard, pair_up_shards, task_count
+from cartlight.operators.sharding import home_shard, pair_up_shards, spread, task_count
 
 # With embeddings of 64 floats a block takes 32 MB.
 ITEMS_PER_BLOCK = 1 << 17
@@ -41,9 +43,10 @@ class Catalogue:
         self.network = network
         self.size = items.count()
         self._blocks = math.ceil(self.size / ITEMS_PER_BLOCK)
-        if self._blocks == 1:
-            block = item_block(self.items.toArrow())
-            self._broadcast = items.sparkSession.sparkContext.broadcast(block)
+
+    def joinable(self) -> DataFrame:
+        """The embeddings, marked for a broadcast join if they fit in one block."""
+        return F.broadcast(self.items) if self._blocks == 1 else self.items
 
     def top_k(self, users: DataFrame, k: int, seen: DataFrame | None = None) -> DataFrame:
         """Rows of (user_id, product_ids, scores), best first and ties to the lower product_id.
@@ -58,8 +61,12 @@ class Catalogue:
             return self._against_broadcast(users, k, seen)
         return self._block_by_block(users, k, seen)
 
+    @cached_property
+    def _only_block(self) -> Broadcast:
+        return self.items.sparkSession.sparkContext.broadcast(item_block(self.items.toArrow()))
+
     def _against_broadcast(self, users: DataFrame, k: int, seen: DataFrame | None) -> DataFrame:
-        shared, network = self._broadcast, self.network
+        shared, network = self._only_block, self.network
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             product_ids, vectors = shared.value
@@ -67,10 +74,9 @@ class Catalogue:
             for batch in batches:
                 yield from best_lists(scorer, product_ids, batch, k)
 
-        spread = users.repartition(task_count(users.sparkSession), "user_id")
         if seen is not None:
-            spread = spread.join(self._seen_by_block(seen).drop("block"), "user_id", "left")
-        return spread.mapInArrow(score, LISTS_SCHEMA)
+            users = users.join(self._seen_by_block(seen).drop("block"), "user_id", "left")
+        return spread(users, "user_id").mapInArrow(score, LISTS_SCHEMA)
 
     def _block_by_block(self, users: DataFrame, k: int, seen: DataFrame | None) -> DataFrame:
         network, item_blocks = self.network, self._blocks

@@ -23,30 +23,40 @@ def user_features(orders: DataFrame, lines: DataFrame) -> DataFrame:
     Means weigh each purchase equally and skip nulls. Lines are summed per order before they are
     shuffled, which also makes the number of orders a plain count rather than a distinct one.
     """
-    line_sums = [F.count("*").alias("n_items")]
+    terms = line_terms(lines)
+    sums = [F.sum(name).alias(name) for name in terms.columns if name != "order_id"]
+    baskets = order_terms(terms.groupBy("order_id").agg(*sums), orders)
+    products = bought_pairs(orders, lines).selectExpr("user_id", "1L as n_unique_items")
+    return add_up_features(baskets.selectExpr("*", "1L as n_orders"), products)
+
+
+def line_terms(lines: DataFrame) -> DataFrame:
+    """The order_id of each line with a product, and what the line adds to its user's sums."""
+    terms = ["1L as n_items"]
     for column in LINE_MEANS.values():
-        line_sums.append(F.expr(f"sum(double({column})) as sum_{column}"))
-        line_sums.append(F.expr(f"count({column}) as n_{column}"))
-    order_sums = ["1L as n_orders"]
-    for column in ORDER_MEANS.values():
-        order_sums.append(f"double({column}) * n_items as sum_{column}")
-        order_sums.append(f"if({column} is null, 0, n_items) as n_{column}")
+        terms.append(f"double({column}) as sum_{column}")
+        terms.append(f"bigint({column} is not null) as n_{column}")
+    return lines.where("product_id is not null").selectExpr("order_id", *terms)
 
-    baskets = lines.where("product_id is not null").groupBy("order_id").agg(*line_sums)
-    owners = order_owners(orders, *ORDER_MEANS.values())
-    per_order = baskets.join(owners, "order_id").selectExpr("*", *order_sums)
-    per_product = bought_pairs(orders, lines).selectExpr("user_id", "1L as n_unique_items")
-    return (
-        per_order.unionByName(per_product, allowMissingColumns=True)
-        .groupBy("user_id")
-        .agg(
-            *(F.sum(name).alias(name) for name in COUNTS),
-            *(
-                ratio(F.sum(f"sum_{column}"), F.sum(f"n_{column}")).alias(name)
-                for name, column in MEANS.items()
-            ),
-        )
-    )
+
+def order_terms(baskets: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add to summed ``line_terms`` their user, and their order's weekday and hour once per line."""
+    terms = []
+    for column in ORDER_MEANS.values():
+        terms.append(f"double({column}) * n_items as sum_{column}")
+        terms.append(f"if({column} is null, 0, n_items) as n_{column}")
+    linked = baskets.join(order_owners(orders, *ORDER_MEANS.values()), "order_id")
+    return linked.selectExpr("user_id", *baskets.columns, *terms)
+
+
+def add_up_features(baskets: DataFrame, distinct_counts: DataFrame) -> DataFrame:
+    """Each user's ``FEATURES`` from ``order_terms`` and rows that count orders or products."""
+    means = [
+        ratio(F.sum(f"sum_{column}"), F.sum(f"n_{column}")).alias(name)
+        for name, column in MEANS.items()
+    ]
+    terms = baskets.unionByName(distinct_counts, allowMissingColumns=True)
+    return terms.groupBy("user_id").agg(*(F.sum(name).alias(name) for name in COUNTS), *means)
 
 
 def orders_per_user(orders: DataFrame) -> DataFrame:

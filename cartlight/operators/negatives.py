@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cartlight.functions.columns import seeded_hash
 from cartlight.operators.sampling import DEFAULT_SEED
+from cartlight.operators.vocabulary import Vocabulary
 from cartlight.sources.scratch import materialize
 
 # No window holds more of one user's bought items than this.
@@ -21,6 +22,20 @@ ITEMS_PER_BLOCK = 1 << 18
 _MIXING_STEPS = 8
 
 
+def label_pairs(
+    bought: DataFrame, vocabulary: Vocabulary, per_positive: int = 1, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Rows of (user_idx, item_idx, label): 1 for each distinct ``bought`` pair, 0 for its draws.
+
+    The vocabulary may stem from other purchases. Pairs with an id that it lacks are left out.
+    """
+    positives = vocabulary.encode(bought).select("user_idx", "item_idx")
+    negatives = draw_negatives(positives, "user_idx", vocabulary.sizes["item"], per_positive, seed)
+    return positives.selectExpr("*", "1L as label").unionByName(
+        negatives.selectExpr("user_idx", "item_idx", "0L as label")
+    )
+
+
 def draw_negatives(
     positives: DataFrame, user: str, n_items: int, per_positive: int = 1, seed: int = DEFAULT_SEED
 ) -> DataFrame:

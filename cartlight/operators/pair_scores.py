@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cartlight.functions.arrow import to_matrix, to_vectors
 from cartlight.functions.network import Network, forward
 from cartlight.operators.purchases import PAIR
-from cartlight.operators.sharding import task_count
+from cartlight.operators.sharding import spread
 
 
 def score_pairs(
@@ -33,7 +33,7 @@ def score_pairs(
             yield batch.drop_columns(["user", "item"]).append_column("logits", by_pair)
 
     scored = (
-        pairs.repartition(task_count(pairs.sparkSession), *PAIR)
+        spread(pairs, *PAIR)
         .join(users.select("user_id", F.col("embedding").alias("user")), "user_id")
         .join(items.select("product_id", F.col("embedding").alias("item")), "product_id")
         .select(*pairs.columns, "user", "item")

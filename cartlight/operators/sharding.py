@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from cartlight.functions.columns import ColumnOrName
@@ -23,6 +23,15 @@ def task_count(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal ``rows`` out evenly to ``task_count`` tasks, however few bytes they are.
+
+    Spark drops a repartition by a key that an earlier join shuffles on. Adaptive execution may then
+    broadcast that join and leave a single task, so the rows are dealt by a hash of the key instead.
+    """
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*key))
+
+
 def shard_count(rows: int) -> int:
     """How many shards ``rows`` make. It ignores the cluster, so a fit is the same everywhere."""
     return max(math.ceil(rows / MAX_SHARD_ROWS), min(rows // MIN_SHARD_ROWS, MIN_SHARDS), 1)
@@ -59,6 +68,13 @@ def to_shards(rows: DataFrame) -> DataFrame:
     return rows.withColumn("shard", F.explode("shards")).drop("shards")
 
 
+def map_shards(
+    rows: DataFrame, shards: int, work: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Run ``work`` on the rows of each ``shard``, one task per shard."""
+    return _by_shard(rows, shards).applyInArrow(lambda own: work(own), schema)
+
+
 def pair_up_shards(
     left: DataFrame,
     right: DataFrame,
@@ -67,10 +83,8 @@ def pair_up_shards(
     schema: str,
 ) -> DataFrame:
     """Run ``work`` on the rows of both tables that share a ``shard``, one task per shard."""
-    left_groups, right_groups = (
-        side.repartitionById(shards, "shard").groupBy("shard") for side in (left, right)
-    )
-    return left_groups.cogroup(right_groups).applyInArrow(lambda a, b: work(a, b), schema)
+    both = _by_shard(left, shards).cogroup(_by_shard(right, shards))
+    return both.applyInArrow(lambda a, b: work(a, b), schema)
 
 
 def sum_over_batches(
@@ -85,3 +99,7 @@ def sum_over_batches(
     cells = rows.mapInArrow(partial_sums, "cell bigint, value double")
     sums = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     return np.bincount(sums["cell"], sums["value"], size)
+
+
+def _by_shard(rows: DataFrame, shards: int) -> GroupedData:
+    return rows.repartitionById(shards, "shard").groupBy("shard")

@@ -21,7 +21,7 @@ from cartlight.functions.columns import seeded_hash
 from cartlight.functions.top_k import block_scorer
 from cartlight.operators.catalogue import LISTS_SCHEMA, Catalogue, best_lists, item_block
 from cartlight.operators.sampling import DEFAULT_SEED
-from cartlight.operators.sharding import task_count
+from cartlight.operators.sharding import spread
 
 DEFAULT_RECALL = 0.98
 
@@ -67,8 +67,7 @@ def approximate_top_k(
                 neighbours = batch.filter(homes == home)
                 yield from best_lists(block_scorer(vectors, network), listed[home], neighbours, k)
 
-    spread = users.select("user_id", "embedding").repartition(task_count(spark), "user_id")
-    return spread.mapInArrow(score, LISTS_SCHEMA)
+    return spread(users.select("user_id", "embedding"), "user_id").mapInArrow(score, LISTS_SCHEMA)
 
 
 def find_shortlists(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartlight.operators.purchases import PAIR, purchases
 from cartlight.sources.keyed_table import KeyedTable
-from cartlight.sources.scratch import materialize, scratch_folder
+from cartlight.sources.scratch import scratch_folder
 from cartlight.sources.tables import Tables
 
 _MICROS_PER_HOUR = 3_600_000_000
@@ -15,7 +15,8 @@ _MICROS_PER_HOUR = 3_600_000_000
 
 def counts_table(spark: SparkSession, folder: str) -> KeyedTable:
     """Stored purchase counts. The revision is the load time they cover, in epoch microseconds."""
-    return KeyedTable(spark, folder, "user_id bigint, product_id bigint, purchases bigint", PAIR)
+    schema = "user_id bigint, product_id bigint, purchases bigint"
+    return KeyedTable(spark, folder, schema, PAIR, merge=[F.sum("purchases").alias("purchases")])
 
 
 def merge_delivery(counts: KeyedTable, orders: DataFrame, lines: DataFrame, until: int) -> None:
@@ -34,8 +35,7 @@ def merge_delivery(counts: KeyedTable, orders: DataFrame, lines: DataFrame, unti
     is_old = _loaded_by(counts.revision)
     new_lines = purchases(orders, lines.where(~is_old))
     late_orders = purchases(orders.where(~is_old), lines.where(is_old))
-    added = materialize(_count(new_lines.unionByName(late_orders)))
-    counts.accumulate(added, [F.sum("purchases").alias("purchases")], until)
+    counts.upsert(_count(new_lines.unionByName(late_orders)), until)
 
 
 def merge_interaction_counts(
@@ -48,8 +48,8 @@ def merge_interaction_counts(
     tables = Tables(spark, data_dir)
     orders, lines = tables["shop_orders"], tables.all_lines()
     counts = counts_table(spark, f"{out_dir or scratch_folder(spark, 'merge')}/purchase_counts")
-    last_order, last_line = (rows.agg(F.unix_micros(F.max("loaded_at"))) for rows in (orders, lines))
-    order_time, line_time = last_order.withColumn("line", last_line.scalar()).first()
+    latest = F.unix_micros(F.max("loaded_at"))
+    order_time, line_time = orders.agg(latest).withColumn("line", lines.agg(latest).scalar()).first()
 
     if counts.revision is None:
         merge_delivery(counts, orders, lines, (order_time or 0) - hours * _MICROS_PER_HOUR)

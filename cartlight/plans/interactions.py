@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlight.operators.activity import core_pairs, shape_by_threshold
+from cartlight.operators.negatives import label_pairs
 from cartlight.operators.purchases import bought_pairs, count_purchases, purchases, with_totals
+from cartlight.operators.sampling import DEFAULT_SEED
 from cartlight.operators.vocabulary import Vocabulary
 from cartlight.sources.scratch import materialize, scratch_folder
 from cartlight.sources.tables import Tables
@@ -45,6 +47,19 @@ def encode_last_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return _prior_vocabulary(tables).encode(pairs, keep_unknown=True)
 
 
+def label_last_orders(
+    spark: SparkSession, data_dir: str, negatives: int = 1, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Make labelled pairs of the last orders under the earlier orders' mappings.
+
+    Unlike a random split, these examples all lie in a model's future. A negative is a known product
+    that is not in the user's last order.
+    """
+    tables = Tables(spark, data_dir)
+    bought = materialize(bought_pairs(tables["shop_orders"], tables["last_lines"]))
+    return label_pairs(bought, _prior_vocabulary(tables), negatives, seed)
+
+
 def matrix_of_last_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place the last orders' purchases in the earlier orders' matrix, dropping new ids."""
     tables = Tables(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlight.functions.columns import log_loss, ratio, sigmoid, total
@@ -10,12 +10,40 @@ from cartlight.models.stored import StoredModel, load_networks
 from cartlight.operators import profile
 from cartlight.operators.features import orders_per_user
 from cartlight.operators.ordering import with_position
-from cartlight.operators.pair_scores import score_pairs
 from cartlight.operators.purchases import ID_COLUMNS, PAIR, by_side, purchases
 from cartlight.operators.requests import DEFAULT_K
 from cartlight.sources.tables import Tables, small_table
 
 
+def describe_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the facts for a model card: each network's shape and its number of learned parameters.
+
+    Parameters include the embeddings, but not a normalisation's stored mean and variance.
+    """
+    model = StoredModel.load(spark, data_dir, network=None)
+    layers = Tables(spark, data_dir)["net_layers"]
+    vocabulary = model.vectors().agg(
+        F.struct(
+            F.expr("count_if(side = 'user') as n_users"),
+            F.expr("count_if(side = 'item') as n_items"),
+            total(F.size("embedding")).alias("numbers"),
+        )
+    )
+    in_layer = F.expr("size(flatten(weights)) + size(bias) * if(norm is null, 1, 3)")
+    networks = layers.groupBy("network").agg(
+        F.expr("sort_array(collect_list(struct(layer, bigint(size(bias)) as n))).n as widths"),
+        F.sum(in_layer).alias("network_parameters"),
+    )
+    return networks.withColumn("vocabulary", vocabulary.scalar()).selectExpr(
+        "network",
+        "vocabulary.n_users",
+        "vocabulary.n_items",
+        "widths",
+        "network_parameters",
+        "network_parameters + vocabulary.numbers as parameters",
+    )
+
+
 def score_pairs_by_network(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
@@ -107,7 +135,7 @@ def recommendation_popularity_bias(
     marked = ranked.withColumn("is_best_seller", F.col("position") < n_best)
     listed = model.recommend(k).groupBy("product_id").agg(F.count("*").alias("entries"))
 
-    def best_seller_share(column: str):
+    def best_seller_share(column: str) -> Column:
         return ratio(total(F.when(F.col("is_best_seller"), F.col(column))), F.sum(column))
 
     summary = listed.join(marked, "product_id", "full").agg(
@@ -124,5 +152,4 @@ def recommendation_popularity_bias(
 
 def _score_with_all_networks(pairs: DataFrame, model_dir: str) -> DataFrame:
     model = StoredModel.load(pairs.sparkSession, model_dir, network=None)
-    networks = load_networks(pairs.sparkSession, model_dir)
-    return score_pairs(pairs, model.users, model.items, networks)
+    return model.logits(pairs, load_networks(pairs.sparkSession, model_dir))

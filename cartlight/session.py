@@ -6,18 +6,36 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_STEPS = 6
 
-DEFAULTS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Epochs, sweeps and micro-batches repeat their plans, so their generated code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Joins on a user, product or order leave it to adaptive execution to split a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lines need no sorting where every partition of orders turns out small enough to hash.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Rows of a few ids compress to a few bytes, so a small file or shuffle is still worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
+    # The streams' state grows with users and requests, so it is kept on disk and not in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Unlike the INT96 default, this type has the statistics that time filters prune by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -26,11 +44,19 @@ DEFAULTS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with ``DEFAULTS``; ``settings`` add to them or override them."""
-    conf = SparkConf().setAppName("cartlight").setAll([*{**DEFAULTS, **(settings or {})}.items()])
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start a session. ``settings`` and the cluster's own take precedence over ``SQL_DEFAULTS``."""
+    builder = SparkSession.builder.appName("cartlight")
+    builder = builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_defaults(spark)
+    return spark
+
+
+def set_defaults(spark: SparkSession) -> None:
+    """Apply to a session those of ``SQL_DEFAULTS`` that nobody has chosen a value for."""
+    for name, value in SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def folder_size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under ``path``."""
+    file_system, target = locate(spark, path)
+    return file_system.getContentSummary(target).getLength()
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write a document by renaming a draft, so that no reader ever sees half of it."""
     file_system, target = locate(spark, path)

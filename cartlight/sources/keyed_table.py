@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from cartlight.sources.files import read_json, write_json
+from cartlight.sources.files import folder_size, read_json, write_json
 from cartlight.sources.schemas import LONG
 from cartlight.sources.tables import small_table
 
@@ -18,20 +18,29 @@ MAX_LIVE_REVISIONS = 16
 class KeyedTable:
     """Rows with a unique ``key``, changed by one writer in numbered revisions.
 
-    A revision writes only the changed rows, to a folder of its own, and counts once
-    ``_revisions.json`` lists it: a writer that dies midway changes nothing. A revision number that
-    the table has already reached is ignored, so a delivery or micro-batch can safely be replayed.
-    Readers take each key's newest row. Every ``MAX_LIVE_REVISIONS`` revisions are folded into one,
-    and folders that are no longer listed can be expired.
+    A revision writes only its own rows, to a folder of its own, and counts once ``_revisions.json``
+    lists it: a writer that dies midway changes nothing. A revision number that the table has
+    already reached is ignored, so a delivery or micro-batch can safely be replayed.
+
+    Readers get each key's newest row or, with ``merge``, those aggregates over all of its rows,
+    such as sums of counts. Either way an upsert costs what its rows cost, not what the table does.
+    Revisions are folded together now and then; folders that are no longer listed can be expired.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType | str, key: Sequence[str]
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        key: Sequence[str],
+        merge: Sequence[Column] = (),
     ):
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
+        values = [name for name in self.schema.names if name not in key]
+        self._merge = merge or [F.max_by(name, "revision").alias(name) for name in values]
 
     @property
     def revision(self) -> int | None:
@@ -47,51 +56,54 @@ class KeyedTable:
         live = self._live()
         rows = self._scan(live)
         if keys is not None:
-            rows = rows.join(keys.select(*self.key), self.key, "left_semi")
-        if len(live) > 1:
-            newest = F.max_by(F.struct(*self.schema.names), "revision").alias("newest")
-            rows = rows.groupBy(*self.key).agg(newest).select("newest.*")
-        return rows.select(*self.schema.names)
+            rows = rows.join(keys.select(*self.key).distinct(), self.key, "left_semi")
+        return (self._one_per_key(rows) if len(live) > 1 else rows).select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, revision: int) -> None:
-        """Insert ``rows``, one per key, in place of any stored rows with their keys."""
-        live = self._live()
-        if len(live) >= MAX_LIVE_REVISIONS:
-            untouched = self.read().join(rows, self.key, "left_anti")
-            rows, live = untouched.unionByName(rows.select(*self.schema.names)), []
-        self._commit(rows, revision, live)
-
-    def accumulate(self, rows: DataFrame, aggregates: Sequence[Column], revision: int) -> None:
-        """Upsert the ``aggregates`` over ``rows`` and the stored rows that have their keys."""
-        both = self.read(rows.select(*self.key).distinct()).unionByName(rows)
-        self.upsert(both.groupBy(*self.key).agg(*aggregates), revision)
+        """Insert ``rows``, one per key, or merge them with the stored rows that have their keys."""
+        kept = self._live()
+        if len(kept) >= MAX_LIVE_REVISIONS:
+            start = self._fold_start(kept)
+            newest = rows.to(self.schema).withColumn("revision", F.lit(revision))
+            rows = self._one_per_key(self._scan(kept[start:]).unionByName(newest))
+            kept = kept[:start]
+        self._commit(rows, revision, kept)
 
     def replace(self, rows: DataFrame, revision: int) -> None:
         """Make ``rows`` the whole table."""
         self._commit(rows, revision, [])
 
+    def _one_per_key(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.key).agg(*self._merge)
+
+    def _fold_start(self, live: list[int]) -> int:
+        """A revision is rewritten only once those after it are as large, so a big one seldom is."""
+        sizes = [folder_size(self.spark, self._path(number)) for number in live]
+        outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        return next(outgrown, len(live) - 1)
+
     def _live(self) -> list[int]:
         return read_json(self.spark, f"{self.folder}/_revisions.json") or []
 
+    def _path(self, revision: int) -> str:
+        return f"{self.folder}/revision={revision}"
+
     def _scan(self, revisions: list[int]) -> DataFrame:
         schema = StructType([*self.schema, StructField("revision", LONG)])
         if not revisions:
             return small_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        return reader.parquet(*(f"{self.folder}/revision={number}" for number in revisions))
+        return reader.parquet(*map(self._path, revisions))
 
     def _commit(self, rows: DataFrame, revision: int, kept: list[int]) -> None:
         if self.has(revision):
             return
-        rows.to(self.schema).write.parquet(f"{self.folder}/revision={revision}", mode="overwrite")
+        rows.to(self.schema).write.parquet(self._path(revision), mode="overwrite")
         write_json(self.spark, f"{self.folder}/_revisions.json", [*kept, revision])
 
 
 class AppendOnlyTable(KeyedTable):
     """A keyed table whose writer never repeats a key, so reading it needs no shuffle."""
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(self._live())
-        if keys is not None:
-            rows = rows.join(keys.select(*self.key), self.key, "left_semi")
-        return rows.select(*self.schema.names)
+    def _one_per_key(self, rows: DataFrame) -> DataFrame:
+        return rows

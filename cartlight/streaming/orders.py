@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlight.operators.features import MEANS, ORDER_MEANS, user_recency
-from cartlight.operators.purchases import PAIR, order_owners
+from cartlight.operators.features import add_up_features, line_terms, order_terms, user_recency
+from cartlight.operators.purchases import PAIR, purchases
 from cartlight.sources.keyed_table import AppendOnlyTable, KeyedTable
-from cartlight.streaming.upkeep import Upkeep, drop_copies, keep_current, start
+from cartlight.streaming.upkeep import Upkeep, drop_copies, keep_current, start, sum_within_tasks
 
+_LINE = ["order_id", "product_id"]
 _COUNTED = "product_id bigint, purchases bigint, last_loaded_at timestamp"
+_OWNERS = "order_id bigint, user_id bigint"
 
 
 def keep_product_popularity(lines: DataFrame, out_dir: str, every: str | None = None) -> Upkeep:
@@ -33,21 +35,15 @@ def keep_user_features(
     Streams have no exact distinct count, so a user's orders and products are deduplicated first
     and each counts when it is seen for the first time.
     """
-    owners = order_owners(orders, *ORDER_MEANS.values())
-    bought = lines.where("product_id is not null").join(owners, "order_id")
-    sightings = bought.selectExpr(
-        "user_id", "stack(2, 'order', order_id, 'product', product_id) as (kind, id)"
+    baskets = order_terms(sum_within_tasks(line_terms(lines), ["order_id"]), orders)
+    bought = purchases(orders, sum_within_tasks(lines.select(*_LINE), _LINE))
+    sightings = baskets.selectExpr("user_id", "order_id as id", "true as is_order").union(
+        bought.selectExpr("user_id", "product_id", "false")
     )
-    events = bought.selectExpr("user_id", "'line' as kind", *MEANS.values()).unionByName(
-        drop_copies(sightings), allowMissingColumns=True
+    firsts = drop_copies(sightings).selectExpr(
+        "user_id", "bigint(is_order) as n_orders", "bigint(not is_order) as n_unique_items"
     )
-    features = events.groupBy("user_id").agg(
-        F.expr("count_if(kind = 'order') as n_orders"),
-        F.expr("count_if(kind = 'line') as n_items"),
-        F.expr("count_if(kind = 'product') as n_unique_items"),
-        *(F.avg(column).alias(name) for name, column in MEANS.items()),
-    )
-    return keep_current(features, ["user_id"], out_dir, every)
+    return keep_current(add_up_features(baskets, firsts), ["user_id"], out_dir, every)
 
 
 def keep_interaction_counts(
@@ -55,35 +51,34 @@ def keep_interaction_counts(
 ) -> Upkeep:
     """Keep purchase counts current from streams of orders and lines, whichever comes first.
 
-    A stream-stream join without a time limit would hold every line for ever. This job stores who
-    owns each order, and holds in ``waiting`` only the lines whose order has not arrived.
+    A stream-stream join without a time limit would hold every line for ever. This job stores the
+    ``owners`` of the orders, and holds in ``waiting`` only the lines whose order has not arrived.
     """
-    spark, line_key = orders.sparkSession, ["order_id", "product_id"]
-    counts = KeyedTable(spark, f"{out_dir}/table", f"user_id bigint, {_COUNTED}", PAIR)
-    waiting = KeyedTable(spark, f"{out_dir}/waiting", f"order_id bigint, {_COUNTED}", line_key)
-    owners = AppendOnlyTable(
-        spark, f"{out_dir}/owners", "order_id bigint, user_id bigint", ["order_id"]
-    )
+    spark = orders.sparkSession
     sums = [F.sum("purchases").alias("purchases"), F.max("last_loaded_at").alias("last_loaded_at")]
+    counts = KeyedTable(spark, f"{out_dir}/table", f"user_id bigint, {_COUNTED}", PAIR, sums)
+    waiting = KeyedTable(spark, f"{out_dir}/waiting", f"order_id bigint, {_COUNTED}", _LINE)
+    owners = AppendOnlyTable(spark, f"{out_dir}/owners", _OWNERS, ["order_id"])
 
     def apply_batch(arrivals: DataFrame, batch: int) -> None:
         owners.upsert(arrivals.where("product_id is null"), batch)
-        pending = waiting.read()
-        pending = arrivals.where("product_id is not null").select(pending.columns).union(pending)
-        known = owners.read().withColumn("has_arrived", F.lit(True))
-        linked = pending.join(known, "order_id", "left").persist()
+        held = waiting.read()
+        pending = arrivals.where("product_id is not null").select(held.columns).union(held)
+        known = owners.read(keys=pending).withColumn("has_arrived", F.lit(True))
+        # Linked lines are summed per user and the others per order, in one shuffle.
+        awaited_order = F.when(F.isnull("has_arrived"), F.col("order_id")).alias("order_id")
+        linked = pending.join(known, "order_id", "left")
+        summed = linked.groupBy(*PAIR, awaited_order).agg(*sums).persist()
         try:
-            added = linked.where("user_id is not null").groupBy(*PAIR).agg(*sums)
-            counts.accumulate(added, sums, batch)
+            counts.upsert(summed.where("user_id is not null"), batch)
             # Last, so that a replay of this batch finds the same lines waiting.
-            waiting.replace(linked.where("has_arrived is null").groupBy(line_key).agg(*sums), batch)
+            waiting.replace(summed.where("order_id is not null"), batch)
         finally:
-            linked.unpersist()
+            summed.unpersist()
 
-    arrivals = orders.select("order_id", "user_id").unionByName(
-        lines.dropna(subset=line_key).selectExpr(
-            *line_key, "1L as purchases", "loaded_at as last_loaded_at"
-        ),
-        allowMissingColumns=True,
+    counted_lines = lines.dropna(subset=_LINE).selectExpr(
+        *_LINE, "1L as purchases", "loaded_at as last_loaded_at"
     )
+    new_owners = orders.select("order_id", "user_id")
+    arrivals = new_owners.unionByName(counted_lines, allowMissingColumns=True)
     return Upkeep(start(arrivals, apply_batch, out_dir, every), counts)

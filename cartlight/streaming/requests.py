@@ -7,41 +7,48 @@ from pyspark.sql import functions as F
 
 from cartlight.models.stored import StoredModel
 from cartlight.operators.requests import answer, with_status
-from cartlight.sources.keyed_table import AppendOnlyTable
-from cartlight.streaming.upkeep import Upkeep, drop_copies, keep_current, start
+from cartlight.sources.keyed_table import AppendOnlyTable, KeyedTable
+from cartlight.streaming.upkeep import Upkeep, drop_copies, keep_derived
 
 _ANSWERS = (
     "request_id bigint, user_id bigint, status string, n_results bigint, product_ids array<bigint>"
 )
+_OUTCOMES = "hour_start timestamp, status string, n_requests bigint"
 
 
 def keep_answering(
     requests: DataFrame, model: StoredModel, out_dir: str, every: str | None = None
 ) -> Upkeep:
-    """Append one answer per request to a stored table, however often the request is delivered."""
-    answers = AppendOnlyTable(requests.sparkSession, f"{out_dir}/table", _ANSWERS, ["request_id"])
-    catalogue = model.catalogue
+    """Append one answer per request to a stored table, however often the request is delivered.
 
-    def apply_batch(new: DataFrame, batch: int) -> None:
-        checked = with_status(new, model.users).persist()
-        try:
-            # Spark commits the deduplication's state only as the whole batch is read.
-            checked.count()
-            answered = answer(checked, model.users, catalogue)
-            answers.upsert(answered.withColumn("n_results", F.size("product_ids")), batch)
-        finally:
-            checked.unpersist()
+    A batch's new requests are written to ``inbox`` and answered from there. Unlike the stream's own
+    plan, that one runs with adaptive execution, which splits a busy user's requests over tasks.
+    """
+    spark, inbox = requests.sparkSession, f"{out_dir}/inbox"
+    table = AppendOnlyTable(spark, f"{out_dir}/table", _ANSWERS, ["request_id"])
 
-    return Upkeep(start(drop_copies(requests), apply_batch, out_dir, every), answers)
+    def answers(new: DataFrame) -> DataFrame:
+        new.write.parquet(inbox, mode="overwrite")
+        checked = with_status(spark.read.schema(new.schema).parquet(inbox), model.users)
+        answered = answer(checked, model.users, model.catalogue)
+        return answered.withColumn("n_results", F.size("product_ids"))
+
+    return keep_derived(drop_copies(requests), answers, table, out_dir, every)
 
 
 def keep_request_outcomes(
     requests: DataFrame, known_users: DataFrame, out_dir: str, every: str | None = None
 ) -> Upkeep:
-    """Keep the number of distinct requests per UTC hour and status current."""
-    outcomes = (
-        with_status(drop_copies(requests), known_users)
-        .groupBy(F.window("requested_at", "1 hour")["start"].alias("hour_start"), "status")
-        .agg(F.count("*").alias("n_requests"))
-    )
-    return keep_current(outcomes, ["hour_start", "status"], out_dir, every)
+    """Keep the number of distinct requests per UTC hour and status current.
+
+    Requests are counted before their users are looked up, so a busy user is only a few rows.
+    """
+    key, summed = ["hour_start", "status"], F.sum("n_requests").alias("n_requests")
+    table = KeyedTable(requests.sparkSession, f"{out_dir}/table", _OUTCOMES, key, [summed])
+
+    def outcomes(new: DataFrame) -> DataFrame:
+        hour = F.window("requested_at", "1 hour")["start"].alias("hour_start")
+        asked = new.groupBy(hour, "user_id", "k").agg(F.count("*").alias("n_requests"))
+        return with_status(asked, known_users).groupBy(*key).agg(summed)
+
+    return keep_derived(drop_copies(requests), outcomes, table, out_dir, every)

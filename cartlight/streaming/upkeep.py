@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,9 @@ from cartlight.sources.keyed_table import KeyedTable
 from cartlight.sources.schemas import SCHEMAS
 from cartlight.sources.tables import Tables
 
+# At Spark's default batch size a task sums up to 640,000 rows at a time.
+ARROW_BATCHES_AT_ONCE = 64
+
 
 @dataclass(frozen=True)
 class Upkeep:
@@ -42,19 +46,27 @@ def read_stream(
     return reader.parquet(Tables(spark, data_dir).path(table, ("parquet",)))
 
 
-def drop_copies(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, however far apart its copies arrive.
+def sum_within_tasks(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Sum the other columns over the rows of a task that share a ``key``, without any state.
 
-    Streaming deduplication shuffles every row to the task that holds its key. Copies are therefore
-    thinned out first where they are read, so that a much repeated row cannot swamp that task.
+    Joins and deduplication in a stateful stream shuffle every row to the task that holds its key,
+    and adaptive execution does not apply. Summing first keeps a hot key from swamping that task.
     """
+    key = list(key)
+    summed = [name for name in stream.columns if name not in key]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, ARROW_BATCHES_AT_ONCE):
+            groups = pa.Table.from_batches(some).group_by(key, use_threads=False)
+            sums = groups.aggregate([(name, "sum") for name in summed])
+            yield from sums.rename_columns([*key, *summed]).to_batches()
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
+    return stream.mapInArrow(add_up, stream.select(*key, *summed).schema)
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
+
+def drop_copies(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, however many copies it has and however far apart they arrive."""
+    return sum_within_tasks(stream, stream.columns).dropDuplicates()
 
 
 def start(
@@ -74,11 +86,23 @@ def keep_current(
 ) -> Upkeep:
     """Upsert the rows of a streaming aggregate into a stored table as they change."""
     table = KeyedTable(aggregate.sparkSession, f"{out_dir}/table", aggregate.schema, key)
+    return keep_derived(aggregate, lambda changed: changed, table, out_dir, every)
+
+
+def keep_derived(
+    stream: DataFrame,
+    derive: Callable[[DataFrame], DataFrame],
+    table: KeyedTable,
+    out_dir: str,
+    every: str | None = None,
+) -> Upkeep:
+    """Upsert what ``derive`` makes of each micro-batch, which it must read exactly once."""
 
-    def apply_batch(changed: DataFrame, batch: int) -> None:
+    def apply_batch(rows: DataFrame, batch: int) -> None:
         if table.has(batch):
             # Spark commits a batch's state only as the batch is read, on a replay too.
-            changed.write.format("noop").mode("append").save()
-        table.upsert(changed, batch)
+            rows.write.format("noop").mode("append").save()
+        else:
+            table.upsert(derive(rows), batch)
 
-    return Upkeep(start(aggregate, apply_batch, out_dir, every), table)
+    return Upkeep(start(stream, apply_batch, out_dir, every), table)

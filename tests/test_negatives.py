@@ -7,6 +7,7 @@ import pytest
 
 from cartlight.operators import negatives
 from cartlight.operators.negatives import draw_negatives
+from cartlight.plans.interactions import label_last_orders
 from cartlight.plans.preprocess import PreprocessSettings, load_pairs, preprocess_labelled_pairs
 from cartlight.plans.splitting import sample_negative_pairs
 from tests.brute_force import sets_by_user
@@ -93,6 +94,21 @@ def test_labelled_pairs_lead_back_to_the_purchases(spark, folder, out):
     assert_valid(draws, bought, set().union(*bought.values()), 1)
 
 
+def test_last_orders_are_labelled_within_the_earlier_mappings(spark, folder):
+    earlier = sets_by_user(folder, "FROM purchases WHERE source = 'prior'")
+    users, items = sorted(earlier), sorted(set().union(*earlier.values()))
+    bought = {
+        users.index(user): {items.index(product) for product in own if product in items}
+        for user, own in sets_by_user(folder, "FROM purchases WHERE source = 'last'").items()
+        if user in earlier
+    }
+    pairs = tuples(label_last_orders(spark, folder, negatives=2))
+    positives = [(user, item) for user, item, label in pairs if label]
+    assert positives == sorted((user, item) for user, own in bought.items() for item in own)
+    draws = [(user, item) for user, item, label in pairs if not label]
+    assert_valid(draws, bought, set(range(len(items))), 2)
+
+
 def test_a_rerun_with_other_settings_replaces_the_pairs(spark, shop, out):
     pairs = tuples(preprocess_labelled_pairs(spark, shop, out))
     assert pairs.count((2, 0, 0)) == 3 and {(0, 2, 0), (0, 3, 0)} <= set(pairs)

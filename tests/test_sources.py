@@ -104,15 +104,32 @@ def test_upserts_survive_replays_and_folding(spark, out, monkeypatch):
 
 
 def test_a_failed_upsert_changes_nothing(spark, out):
-    table = KeyedTable(spark, out, ROWS, ["id"])
+    table = KeyedTable(spark, out, ROWS, ["id"], merge=[F.sum("n").alias("n")])
     table.upsert(frame(spark, [(1, 1)], ROWS), 0)
     with pytest.raises(Exception, match="stopped"):
         table.upsert(spark.range(4).selectExpr("id", "if(id = 3, raise_error('stopped'), 7L) n"), 1)
     assert tuples(table.read()) == [(1, 1)]
-    table.accumulate(frame(spark, [(1, 2), (1, 3), (2, 4)], ROWS), [F.sum("n").alias("n")], 1)
+    table.upsert(frame(spark, [(1, 2), (1, 3), (2, 4)], ROWS), 1)
     assert tuples(table.read()) == [(1, 6), (2, 4)]
 
 
+def test_a_newer_null_replaces_a_value(spark, out):
+    table = KeyedTable(spark, out, ROWS, ["id"])
+    for revision, value in enumerate([1, None]):
+        table.upsert(frame(spark, [(1, value)], ROWS), revision)
+    assert tuples(table.read()) == [(1, None)]
+
+
+def test_folding_keeps_the_sums_and_leaves_a_large_revision_alone(spark, out, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_LIVE_REVISIONS", 4)
+    table = KeyedTable(spark, out, ROWS, ["id"], merge=[F.sum("n").alias("n")])
+    table.upsert(spark.range(20_000).selectExpr("id", "id as n"), 0)
+    for revision in range(1, 8):
+        table.upsert(frame(spark, [(5, 10)], ROWS), revision)
+    assert read_json(spark, f"{out}/_revisions.json") == [0, 7]
+    assert tuples(table.read(frame(spark, [(5,), (5,), (6,)], "id long"))) == [(5, 75), (6, 6)]
+
+
 def test_merging_the_same_delivery_again_changes_nothing(spark, odd, out):
     first = tuples(merge_interaction_counts(spark, odd, out))
     assert {row[4] for row in first} == {"inserted", "updated", "unchanged"}

@@ -6,7 +6,7 @@ from importlib.resources import files
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cartlight.streaming import jobs, orders, requests, upkeep
+from cartlight.streaming import jobs, orders, upkeep
 from tests.odd_tables import odd_tables
 from tests.support import assert_same, sql, tuples, write_rows
 from tests.test_scoring import expected_answers
@@ -32,7 +32,7 @@ def run_with_stops(spark, tmp_path, out, monkeypatch):
 
         return start(stream, apply_and_crash, *arguments)
 
-    for module in (upkeep, orders, requests):
+    for module in (upkeep, orders):
         monkeypatch.setattr(module, "start", start_crashing)
 
     def run(job, streamed, fixed=(), **options):
