@@ -9,21 +9,23 @@ split over shards, whose partial equations are added up before they are solved.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cartlight.functions.arrow import to_lists, to_matrix, to_vectors
 from cartlight.functions.columns import random_vector, seeded_hash
-from cartlight.operators.purchases import ID_COLUMNS, PAIR
+from cartlight.operators.purchases import ID_COLUMNS, PAIR, SIDED_ID
 from cartlight.operators.sampling import DEFAULT_SEED
 from cartlight.operators.sharding import (
+    by_shard,
+    held_by_shard,
     home_shard,
-    pair_up_shards,
     shard_count,
     sum_over_batches,
     to_shards,
@@ -34,6 +36,7 @@ from cartlight.sources.scratch import materialize
 _OTHER = {"user": "item", "item": "user"}
 _INITIAL_SPREAD = 0.1
 _SOLVED = "original_id bigint, shards array<int>, embedding array<float>"
+_SOLVED_IN_SHARD = f"{_SOLVED}, equations array<double>"
 
 
 @dataclass(frozen=True)
@@ -68,10 +71,11 @@ def fit_factors(
     solver = _Solver(materialize(edges), shard_count(n_pairs), settings, stored)
 
     items = solver.starting_items()
-    for _ in range(settings.sweeps):
-        users = solver.solve("user", items)
-        items = solver.solve("item", users)
-    return users.unionByName(items).select("side", "original_id", "embedding")
+    with solver.holding("user") as by_user, solver.holding("item") as by_item:
+        for _ in range(settings.sweeps):
+            users = solver.solve("user", by_user, items)
+            items = solver.solve("item", by_item, users)
+    return users.unionByName(items).select(*SIDED_ID, "embedding")
 
 
 class _Solver:
@@ -92,14 +96,12 @@ class _Solver:
         items = items.withColumn("bits", seeded_hash(seed, "factors", "original_id"))
         start = random_vector(rank, _INITIAL_SPREAD, "bits")
         if self._stored is not None:
-            items = items.join(self._stored, ["side", "original_id"], "left")
+            items = items.join(self._stored, SIDED_ID, "left")
             start = F.coalesce("embedding", start)
         return materialize(items.withColumn("embedding", start).drop("bits"))
 
-    def solve(self, side: str, fixed: DataFrame) -> DataFrame:
-        """The best vectors of ``side``, given the ``fixed`` ones of the other side."""
-        settings = self._settings
-        shared = _gram(fixed, settings.rank) + settings.regularisation * np.eye(settings.rank)
+    def holding(self, side: str) -> AbstractContextManager[GroupedData]:
+        """The pairs in the shards of ``side``, shuffled once for all sweeps."""
         edges = self._edges.selectExpr(
             f"{side}_shard as shard",
             f"{side}_is_split as is_split",
@@ -107,6 +109,12 @@ class _Solver:
             f"{ID_COLUMNS[_OTHER[side]]} as other_id",
             f"{_OTHER[side]}_shard as other_shard",
         )
+        return held_by_shard(edges, self._shards)
+
+    def solve(self, side: str, edges: GroupedData, fixed: DataFrame) -> DataFrame:
+        """The best vectors of ``side``, given the ``fixed`` ones of the other side."""
+        settings = self._settings
+        shared = _gram(fixed, settings.rank) + settings.regularisation * np.eye(settings.rank)
         vectors = to_shards(fixed)
         if self._stored is not None:
             anchors = self._stored.where(F.col("side") == side)
@@ -119,8 +127,8 @@ class _Solver:
         def solve_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _solve_split_id(batches, shared)
 
-        schema = f"{_SOLVED}, equations array<double>"
-        results = materialize(pair_up_shards(edges, vectors, self._shards, solve_shard, schema))
+        shards = edges.cogroup(by_shard(vectors, self._shards))
+        results = materialize(shards.applyInArrow(solve_shard, _SOLVED_IN_SHARD))
         solved = results.where("equations is null").drop("equations")
         if self._has_split_ids[side]:
             pieces = results.where("equations is not null").groupBy("original_id")

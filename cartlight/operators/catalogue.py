@@ -15,13 +15,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cartlight.functions.arrow import to_lists, to_matrix
 from cartlight.functions.network import Network
 from cartlight.functions.top_k import BlockScorer, block_scorer
-from cartlight.operators.sharding import home_shard, pair_up_shards, spread, task_count
+from cartlight.operators.sharding import by_shard, home_shard, spread, task_count
 
 # With embeddings of 64 floats a block takes 32 MB.
 ITEMS_PER_BLOCK = 1 << 17
@@ -92,8 +92,9 @@ class Catalogue:
             lists = best_lists(block_scorer(vectors, network), product_ids, user_rows, k)
             return pa.Table.from_batches(lists)
 
-        def on_tiles(rows: DataFrame) -> DataFrame:
-            return rows.withColumn("shard", F.col("user_block") * item_blocks + F.col("block"))
+        def by_tile(rows: DataFrame) -> GroupedData:
+            tile = F.col("user_block") * item_blocks + F.col("block")
+            return by_shard(rows.withColumn("shard", tile), user_blocks * item_blocks)
 
         users = users.withColumn("user_block", home_shard("user_id", user_blocks))
         users = users.selectExpr("*", f"explode(sequence(0, {item_blocks - 1})) as block")
@@ -101,8 +102,7 @@ class Catalogue:
             users = users.join(self._seen_by_block(seen), ["user_id", "block"], "left")
         items = self.items.withColumn("block", home_shard("product_id", item_blocks))
         items = items.selectExpr("*", f"explode(sequence(0, {user_blocks - 1})) as user_block")
-        tiles = user_blocks * item_blocks
-        partial = pair_up_shards(on_tiles(users), on_tiles(items), tiles, score, LISTS_SCHEMA)
+        partial = by_tile(users).cogroup(by_tile(items)).applyInArrow(score, LISTS_SCHEMA)
 
         entries = F.expr("zip_with(scores, product_ids, (score, id) -> struct(-score, id, score))")
         best = F.slice(F.sort_array(F.flatten(F.collect_list(entries))), 1, k).alias("best")

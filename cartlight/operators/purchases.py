@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cartlight.sources.scratch import materialize
 
 PAIR = ["user_id", "product_id"]
+SIDED_ID = ["side", "original_id"]
 ID_COLUMNS = {"user": "user_id", "item": "product_id"}
 
 
@@ -61,7 +62,7 @@ def both_sides(users: DataFrame, items: DataFrame) -> DataFrame:
 
 def side_totals(counts: DataFrame) -> DataFrame:
     """The ``total`` purchases of every user and every product in ``counts``."""
-    sides = by_side(counts, "purchases").groupBy("side", "original_id")
+    sides = by_side(counts, "purchases").groupBy(*SIDED_ID)
     return sides.agg(F.sum("purchases").alias("total"))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -68,23 +69,24 @@ def to_shards(rows: DataFrame) -> DataFrame:
     return rows.withColumn("shard", F.explode("shards")).drop("shards")
 
 
-def map_shards(
-    rows: DataFrame, shards: int, work: Callable[[pa.Table], pa.Table], schema: str
-) -> DataFrame:
-    """Run ``work`` on the rows of each ``shard``, one task per shard."""
-    return _by_shard(rows, shards).applyInArrow(lambda own: work(own), schema)
+def by_shard(rows: DataFrame, shards: int) -> GroupedData:
+    """``rows`` grouped by ``shard``, with exactly one task per shard."""
+    return rows.repartitionById(shards, "shard").groupBy("shard")
+
 
+@contextmanager
+def held_by_shard(rows: DataFrame, shards: int) -> Iterator[GroupedData]:
+    """Like ``by_shard``, but shuffled only once, however many passes read the groups.
 
-def pair_up_shards(
-    left: DataFrame,
-    right: DataFrame,
-    shards: int,
-    work: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Run ``work`` on the rows of both tables that share a ``shard``, one task per shard."""
-    both = _by_shard(left, shards).cogroup(_by_shard(right, shards))
-    return both.applyInArrow(lambda a, b: work(a, b), schema)
+    ``rows`` should be a written table, from which Spark rebuilds the shards of a lost executor.
+    """
+    held = rows.repartitionById(shards, "shard").sortWithinPartitions("shard").persist()
+    try:
+        # Spark plans with a cache's partitioning only once the cache is filled.
+        held.count()
+        yield held.groupBy("shard")
+    finally:
+        held.unpersist()
 
 
 def sum_over_batches(
@@ -99,7 +101,3 @@ def sum_over_batches(
     cells = rows.mapInArrow(partial_sums, "cell bigint, value double")
     sums = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     return np.bincount(sums["cell"], sums["value"], size)
-
-
-def _by_shard(rows: DataFrame, shards: int) -> GroupedData:
-    return rows.repartitionById(shards, "shard").groupBy("shard")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cartlight.models.factors import FactorSettings, fit_factors
 from cartlight.models.stored import StoredModel, save_vectors
-from cartlight.operators.purchases import bought_pairs
+from cartlight.operators.purchases import SIDED_ID, bought_pairs
 from cartlight.operators.requests import DEFAULT_K
 from cartlight.sources.files import exists, write_json
 from cartlight.sources.scratch import materialize, scratch_folder
@@ -62,10 +62,10 @@ def retrain_with_new_orders(
 
     status = F.when(F.isnull("old"), "new").when(F.isnull("new"), "kept").otherwise("refreshed")
     both = learned.withColumnRenamed("embedding", "new").join(
-        stored.vectors().withColumnRenamed("embedding", "old"), ["side", "original_id"], "full"
+        stored.vectors().withColumnRenamed("embedding", "old"), SIDED_ID, "full"
     )
     embedding = F.coalesce("new", "old").alias("embedding")
-    vectors = materialize(both.select("side", "original_id", status.alias("status"), embedding))
+    vectors = materialize(both.select(*SIDED_ID, status.alias("status"), embedding))
 
     folders = (f"{out_dir}/version-{number}" for number in count(1))
     folder = next(folder for folder in folders if not exists(spark, folder))

@@ -29,9 +29,8 @@ _NULL_MARKER = f"null-{uuid.uuid4().hex}"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` as a folder of CSV files with a header."""
-    writer = rows.write.options(**_DIALECT, timestampFormat=_MICROSECONDS_WITH_OFFSET)
-    writer.csv(path, mode="overwrite")
+    """Write ``rows`` as a new folder of CSV files with a header."""
+    rows.write.options(**_DIALECT, timestampFormat=_MICROSECONDS_WITH_OFFSET).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:

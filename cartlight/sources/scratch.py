@@ -17,6 +17,9 @@ from cartlight.sources.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# An embedding's numbers hardly ever repeat, so building a dictionary of them only costs time.
+_PLAIN_EMBEDDINGS = {"parquet.enable.dictionary#embedding.list.element": "false"}
+
 _own_folders: dict[str, str] = {}
 
 
@@ -49,7 +52,7 @@ def release_scratch(spark: SparkSession) -> None:
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` as the Parquet table at ``path`` and return them as written."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    rows.write.options(**_PLAIN_EMBEDDINGS).parquet(path, "overwrite", partition_by)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return written.select(*rows.columns) if partition_by else written
 
