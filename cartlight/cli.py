@@ -82,7 +82,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for option, kind, default in _parameters(job):
             _add_option(command, "" if is_dataclass(kind) else option, kind, default)
-        command.add_argument("--save", metavar="PATH", help="a new folder for the result as Parquet")
+        command.add_argument("--save", metavar="PATH", help="write the result to this new folder")
     return parser
 
 

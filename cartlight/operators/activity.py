@@ -35,11 +35,11 @@ def shape_by_threshold(counts: DataFrame, thresholds: Sequence[int]) -> DataFram
     """
     steps = sorted(set(thresholds), reverse=True)
 
-    def level(column: str) -> str:
-        return f"case {' '.join(f'when {column} >= {step} then {step}' for step in steps)} end"
+    def level(column: str) -> Column:
+        return F.coalesce(*(F.when(F.col(column) >= step, step) for step in steps))
 
-    levelled = with_totals(counts).selectExpr(
-        "*", f"{level('user_purchases')} as user_level", f"{level('product_purchases')} as item_level"
+    levelled = with_totals(counts).withColumns(
+        {"user_level": level("user_purchases"), "item_level": level("product_purchases")}
     )
     combinations = ", ".join(f"({user}L, {item}L)" for user in steps for item in steps)
     grid = f"inline(array({combinations})) as (min_user, min_item)"

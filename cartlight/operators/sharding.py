@@ -16,6 +16,8 @@ from cartlight.functions.columns import ColumnOrName
 MAX_SHARD_ROWS = 250_000
 MIN_SHARD_ROWS = 2_048
 MIN_SHARDS = 8
+# A shuffle's bookkeeping grows with the square of its tasks, so further shards share tasks.
+MAX_TASKS = 1 << 15
 
 
 def task_count(spark: SparkSession) -> int:
@@ -70,8 +72,8 @@ def to_shards(rows: DataFrame) -> DataFrame:
 
 
 def by_shard(rows: DataFrame, shards: int) -> GroupedData:
-    """``rows`` grouped by ``shard``, with exactly one task per shard."""
-    return rows.repartitionById(shards, "shard").groupBy("shard")
+    """``rows`` grouped by ``shard``, with the shards dealt evenly to tasks."""
+    return _deal(rows, shards).groupBy("shard")
 
 
 @contextmanager
@@ -80,7 +82,7 @@ def held_by_shard(rows: DataFrame, shards: int) -> Iterator[GroupedData]:
 
     ``rows`` should be a written table, from which Spark rebuilds the shards of a lost executor.
     """
-    held = rows.repartitionById(shards, "shard").sortWithinPartitions("shard").persist()
+    held = _deal(rows, shards).sortWithinPartitions("shard").persist()
     try:
         # Spark plans with a cache's partitioning only once the cache is filled.
         held.count()
@@ -101,3 +103,7 @@ def sum_over_batches(
     cells = rows.mapInArrow(partial_sums, "cell bigint, value double")
     sums = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     return np.bincount(sums["cell"], sums["value"], size)
+
+
+def _deal(rows: DataFrame, shards: int) -> DataFrame:
+    return rows.repartitionById(min(shards, MAX_TASKS), "shard")

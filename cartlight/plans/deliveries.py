@@ -49,12 +49,12 @@ def merge_interaction_counts(
     orders, lines = tables["shop_orders"], tables.all_lines()
     counts = counts_table(spark, f"{out_dir or scratch_folder(spark, 'merge')}/purchase_counts")
     latest = F.unix_micros(F.max("loaded_at"))
-    order_time, line_time = orders.agg(latest).withColumn("line", lines.agg(latest).scalar()).first()
+    order_time, line_time = (rows.agg(latest).first()[0] or 0 for rows in (orders, lines))
 
     if counts.revision is None:
-        merge_delivery(counts, orders, lines, (order_time or 0) - hours * _MICROS_PER_HOUR)
+        merge_delivery(counts, orders, lines, order_time - hours * _MICROS_PER_HOUR)
     before = counts.read().withColumnRenamed("purchases", "old_purchases")
-    merge_delivery(counts, orders, lines, max(order_time or 0, line_time or 0))
+    merge_delivery(counts, orders, lines, max(order_time, line_time))
 
     outcome = (
         F.when(F.col("old_purchases") == 0, "inserted")

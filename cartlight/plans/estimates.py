@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from cartlight.functions.columns import ColumnOrName
 from cartlight.operators import profile
 from cartlight.operators.ordering import top_list
 from cartlight.operators.purchases import PAIR, purchases
@@ -22,6 +21,8 @@ BUYER_SKETCH_BITS = 14
 QUANTILE_ACCURACY = 1000
 # A product's count is off by at most 3.5 lines in this many.
 TRACKED_PRODUCTS = 20_000
+# The tasks' sketches are first merged into this many, so that no one task has to merge them all.
+SKETCH_GROUPS = 512
 
 PERCENTS = (25, 50, 75)
 
@@ -35,8 +36,11 @@ def approx_volume_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "products": "product_id",
         "pairs": F.xxhash64(*PAIR),
     }
-    estimates = purchases(tables["shop_orders"], tables.all_lines()).agg(
-        *(_distinct(value, VOLUME_SKETCH_BITS).alias(name) for name, value in measures.items())
+    sketches = _in_groups(purchases(tables["shop_orders"], tables.all_lines())).agg(
+        *(F.hll_sketch_agg(key, VOLUME_SKETCH_BITS).alias(name) for name, key in measures.items())
+    )
+    estimates = sketches.agg(
+        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in measures)
     )
     return estimates.unpivot([], list(measures), "measure", "estimate")
 
@@ -45,7 +49,8 @@ def approx_buyers_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each product's distinct buyers. A best seller costs one sketch per task."""
     tables = Tables(spark, data_dir)
     count = F.count("*")
-    buyers = F.least(F.greatest(_distinct("user_id", BUYER_SKETCH_BITS), F.lit(1)), count)
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", BUYER_SKETCH_BITS))
+    buyers = F.least(F.greatest(estimate, F.lit(1)), count)
     bought = purchases(tables["shop_orders"], tables.all_lines())
     return bought.groupBy("product_id").agg(count.alias("purchases"), buyers.alias("buyers"))
 
@@ -82,13 +87,16 @@ def approx_best_sellers(spark: SparkSession, data_dir: str, n: int = MAX_K) -> D
     few, they are counted exactly instead.
     """
     lines = Tables(spark, data_dir)["prior_lines"].where("product_id is not null")
-    sketched = materialize(
-        lines.selectExpr(
-            f"approx_top_k(product_id, {n}, {max(n, TRACKED_PRODUCTS)}) as top",
-            "count(*) as total_lines",
-        )
+    tracked = max(n, TRACKED_PRODUCTS)
+    sketches = _in_groups(lines).agg(
+        F.expr(f"approx_top_k_accumulate(product_id, {tracked}) as sketch"),
+        F.count("*").alias("n_lines"),
     )
-    named, total_lines = sketched.select(F.size("top"), "total_lines").first()
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {n}) as top")
+    # Spark cannot combine zero sketches, and with a grouping key an empty task never has to.
+    merged = sketches.groupBy(F.lit(True).alias("all")).agg(top, F.sum("n_lines").alias("n_lines"))
+    sketched = materialize(merged)
+    named, total_lines = sketched.select(F.size("top"), "n_lines").first() or (0, 0)
     if named == n:
         counts = sketched.selectExpr("inline(top) as (product_id, estimate)")
     else:
@@ -97,5 +105,5 @@ def approx_best_sellers(spark: SparkSession, data_dir: str, n: int = MAX_K) -> D
     return ranked.select(F.inline("top"), F.lit(total_lines).cast("long").alias("total_lines"))
 
 
-def _distinct(value: ColumnOrName, bits: int) -> Column:
-    return F.hll_sketch_estimate(F.hll_sketch_agg(value, bits))
+def _in_groups(rows: DataFrame) -> GroupedData:
+    return rows.withColumn("group", F.spark_partition_id() % SKETCH_GROUPS).groupBy("group")

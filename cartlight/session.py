@@ -27,7 +27,7 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lines need no sorting where every partition of orders turns out small enough to hash.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Rows of a few ids compress to a few bytes, so a small file or shuffle is still worth splitting.
+    # Rows of a few ids compress to a few bytes, so even small files and shuffles are split.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
     # The streams' state grows with users and requests, so it is kept on disk and not in the heap.

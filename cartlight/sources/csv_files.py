@@ -48,8 +48,7 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
         nullValue=_NULL_MARKER,
         mode="FAILFAST",
         enforceSchema=False,
-        # Only text can hold a line break. Files without any are split across tasks.
-        multiLine=any(field.dataType == TEXT for field in schema),
+        multiLine=any(field.dataType == TEXT for field in schema) and _has_line_breaks(spark, path),
     )
     return reader.csv(path)
 
@@ -65,3 +64,9 @@ def as_declared(rows: DataFrame, table: str) -> DataFrame:
             for field in SCHEMAS[table]
         )
     )
+
+
+def _has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a line ends inside quotes. Only then must each file be read by a single task."""
+    quotes = F.regexp_count("value", F.lit(_DIALECT["quote"]))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()

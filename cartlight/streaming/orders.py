@@ -37,8 +37,8 @@ def keep_user_features(
     """
     baskets = order_terms(sum_within_tasks(line_terms(lines), ["order_id"]), orders)
     bought = purchases(orders, sum_within_tasks(lines.select(*_LINE), _LINE))
-    sightings = baskets.selectExpr("user_id", "order_id as id", "true as is_order").union(
-        bought.selectExpr("user_id", "product_id", "false")
+    sightings = bought.selectExpr(
+        "user_id", "stack(2, true, order_id, false, product_id) as (is_order, id)"
     )
     firsts = drop_copies(sightings).selectExpr(
         "user_id", "bigint(is_order) as n_orders", "bigint(not is_order) as n_unique_items"
@@ -63,7 +63,9 @@ def keep_interaction_counts(
     def apply_batch(arrivals: DataFrame, batch: int) -> None:
         owners.upsert(arrivals.where("product_id is null"), batch)
         held = waiting.read()
-        pending = arrivals.where("product_id is not null").select(held.columns).union(held)
+        # A plan runs in the session of its first table. The stream's own session would not split
+        # a huge order's lines, because adaptive execution is off there.
+        pending = held.union(arrivals.where("product_id is not null").select(held.columns))
         known = owners.read(keys=pending).withColumn("has_arrived", F.lit(True))
         # Linked lines are summed per user and the others per order, in one shuffle.
         awaited_order = F.when(F.isnull("has_arrived"), F.col("order_id")).alias("order_id")

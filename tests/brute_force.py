@@ -1,4 +1,4 @@
-"""Slow and obvious versions of scoring and ranking metrics, which share no code with the library."""
+"""Slow and obvious versions of scoring and ranking metrics that use none of the library."""
 
 import math
 from collections import defaultdict
@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pandas as pd
 
-from tests.support import sql
+from tests.support import sql, tuples
 
 ACTIVATIONS = {
     "relu": lambda x: np.maximum(x, 0),
@@ -19,7 +19,7 @@ ACTIVATIONS = {
 class Model:
     def __init__(self, folder):
         self.users, self.items = (
-            {row["id"]: np.array(row["vector"]) for row in sql(folder, f"FROM {table} t(id, vector)")}
+            {key: np.array(vector) for key, vector in tuples(sql(folder, f"FROM {table}"))}
             for table in ("user_vectors", "item_vectors")
         )
         self.networks = defaultdict(list)

@@ -93,12 +93,15 @@ def odd_tables():
     last = lines(70, range(66, 86), PRODUCTS) + [(101, None, 1, 0, START), (102, -9, 1, 0, START)]
 
     folds = ["train", "train", "train", "val", "test"]
-    labels = [(user(), pick.choice(PRODUCTS), pick.randrange(2), pick.choice(folds)) for _ in range(330)]
+    labels = [
+        (user(), pick.choice(PRODUCTS), pick.randrange(2), pick.choice(folds)) for _ in range(330)
+    ]
     labels += labels[:12] + [(40, 10, 1, "train"), (500, 10, 1, "train"), (501, 600, 1, "test")]
 
     lengths = [None, None, 1, 3, 10, 50, 0, -1, 51, 2**40]
     requests = [
-        (number, sometimes(user(), None, 500), pick.choice(lengths), moment()) for number in range(60)
+        (number, sometimes(user(), None, 500), pick.choice(lengths), moment())
+        for number in range(60)
     ]
     return {
         "shop_orders": orders,

@@ -27,7 +27,7 @@ def assert_best_sellers(spark, folder):
     assert [row[0] for row in rows] == list(range(1, min(50, len(sold)) + 1))
     assert len(listed) == len(rows)
     assert rows == sorted(rows, key=lambda row: (-row[2], row[1]))
-    best_unlisted = max((count for product, count in sold.items() if product not in listed), default=0)
+    best_unlisted = max((n for product, n in sold.items() if product not in listed), default=0)
     for _, product, estimate, total_lines in rows:
         assert total_lines == n and abs(estimate - sold[product]) <= 0.0005 * n
         assert best_unlisted - sold[product] <= 0.001 * n
@@ -54,7 +54,9 @@ def test_buyers_per_product(spark, folder):
 def test_quartiles(spark, folder):
     measures = {
         "orders_per_user": "count(*) FROM shop_orders WHERE user_id NOTNULL GROUP BY user_id",
-        "basket_size": "count(product_id) FROM prior_lines WHERE order_id NOTNULL GROUP BY order_id",
+        "basket_size": (
+            "count(product_id) FROM prior_lines WHERE order_id NOTNULL GROUP BY order_id"
+        ),
         "order_gap": "days_since_prior_order AS gap FROM shop_orders WHERE isfinite(gap)",
     }
     found = tuples(estimates.approx_profile_quartiles(spark, folder))
@@ -63,7 +65,8 @@ def test_quartiles(spark, folder):
         exact = np.ravel(tuples(sql(folder, f"SELECT {measures[measure]}")))
         assert n == len(exact) and (estimate in exact if n else estimate is None)
         if n:
-            assert 100 * np.mean(exact < estimate) - 1 <= percent <= 100 * np.mean(exact <= estimate) + 1
+            assert 100 * np.mean(exact < estimate) - 1 <= percent
+            assert 100 * np.mean(exact <= estimate) + 1 >= percent
 
 
 def test_best_sellers(spark, folder):
@@ -88,3 +91,9 @@ def test_histogram_edges(spark):
     spread = tuples(histogram(values(spark, [0.0, 1.0, 1.0, 4.0]), 4))
     assert spread == [(0, 0, 1, 1), (1, 1, 2, 2), (2, 2, 3, 0), (3, 3, 4, 1)]
     assert tuples(histogram(values(spark, [3.0, 3.0]), 2)) == [(0, 2.5, 3, 0), (1, 3, 3.5, 2)]
+
+
+def test_sketches_are_merged_even_if_some_tasks_have_none(spark, odd, configured):
+    expected = tuples(estimates.approx_best_sellers(spark, odd, 3))
+    with configured({"spark.sql.adaptive.enabled": "false"}):
+        assert tuples(estimates.approx_best_sellers(spark, odd, 3)) == expected

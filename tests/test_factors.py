@@ -41,10 +41,11 @@ def by_buyers(folder):
     return lambda products: lambda user: buyers
 
 
-@pytest.mark.parametrize("shard_rows", [1000, 12])
-def test_a_sweep_solves_the_weighted_least_squares_exactly(spark, monkeypatch, shard_rows):
+@pytest.mark.parametrize(("shard_rows", "max_tasks"), [(1000, 100), (12, 100), (12, 3)])
+def test_a_sweep_solves_the_least_squares_exactly(spark, monkeypatch, shard_rows, max_tasks):
     """With small shards, product 0 and user 0 are split and their equations must be added up."""
     monkeypatch.setattr(sharding, "MAX_SHARD_ROWS", shard_rows)
+    monkeypatch.setattr(sharding, "MAX_TASKS", max_tasks)
     numbers = np.random.default_rng(1)
     bought = numbers.random((30, 25)) < 0.1
     bought[0] = bought[:, 0] = True
@@ -88,7 +89,8 @@ def test_every_purchased_or_stored_id_gets_a_vector(spark, request, tables, out)
     assert set(by_id(result)) == purchased | set(stored)
     for side, original_id, status, vector in tuples(result):
         key = side, original_id
-        assert status == ("new" if key not in stored else "refreshed" if key in purchased else "kept")
+        if_stored = "refreshed" if key in purchased else "kept"
+        assert status == (if_stored if key in stored else "new")
         assert np.isfinite(vector).all() and (status != "kept" or vector == stored[key].tolist())
     written = StoredModel.load(spark, f"{out}/version-2", network=None).vectors()
     assert tuples(written) == tuples(result.drop("status"))

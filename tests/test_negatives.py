@@ -53,7 +53,8 @@ def assert_even(counts, outcomes):
 @pytest.mark.parametrize("per_positive", [0, 1, 4])
 def test_draws_for_sparse_dense_and_saturated_users(spark, per_positive):
     draws = tuples(draw_negatives(positives(spark), "user_id", N_ITEMS, per_positive))
-    assert_valid([(user, item) for user, _, item in draws], BOUGHT, set(range(N_ITEMS)), per_positive)
+    pairs = [(user, item) for user, _, item in draws]
+    assert_valid(pairs, BOUGHT, set(range(N_ITEMS)), per_positive)
     assert [n for user, n, _ in draws if user == 2] == list(range(1, 4 * per_positive + 1))
 
 

@@ -125,7 +125,8 @@ def test_positions_and_running_totals_span_partitions(spark, configured):
         placed = records(with_position(table, [F.desc("weight"), "id"], "weight"))
     in_order = sorted(values, key=lambda row: (-row[1], row[0]))
     totals = accumulate(weight for _, weight in in_order)
-    expected = [(*row, n, total) for n, (row, total) in enumerate(zip(in_order, totals, strict=True))]
+    numbered = enumerate(zip(in_order, totals, strict=True))
+    expected = [(*row, n, total) for n, (row, total) in numbered]
     assert tuples(placed) == sorted(expected)
 
 

@@ -92,7 +92,8 @@ def test_requests_are_answered_or_refused(spark, folder, out):
 def test_an_empty_catalogue_leaves_every_request_one_row(spark, tmp_path):
     folder = write_tables(tmp_path, odd_tables() | {"item_vectors": []})
     answers = records(serving.serve_recommendation_requests(spark, folder))
-    assert sorted((row["request_id"], row["rank"]) for row in answers) == [(n, 0) for n in range(60)]
+    ranks = sorted((row["request_id"], row["rank"]) for row in answers)
+    assert ranks == [(request, 0) for request in range(60)]
     assert {row["status"] for row in answers} == {"ok", "invalid", "unknown_user"}
 
 

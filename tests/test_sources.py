@@ -16,6 +16,7 @@ from cartlight.sources.files import read_json, write_json
 from cartlight.sources.keyed_table import KeyedTable
 from cartlight.sources.schemas import RAW_TABLES, REQUIRED_COLUMNS
 from cartlight.sources.tables import Tables
+from tests.odd_tables import NAMES
 from tests.support import assert_same, frame, records, tuples
 
 ROWS = "id long, n long"
@@ -46,6 +47,20 @@ def test_csv_columns_are_matched_by_name_and_extra_ones_allowed(spark, tmp_path)
     assert tuples(Tables(spark, tmp_path)["shop_orders"]) == [(1, 7, *[None] * 5), (2, *[None] * 6)]
 
 
+@pytest.mark.parametrize("line_break", ["", "\n", "\r"])
+def test_a_csv_file_is_split_over_tasks_unless_a_value_has_a_line_break(
+    spark, tmp_path, configured, line_break
+):
+    on_one_line = [name for name in NAMES if not {"\n", "\r"} & set(name or "")]
+    rows = list(enumerate([*on_one_line, f'"a"{line_break}"b"']))
+    products = frame(spark, rows, "product_id long, product_name string")
+    write_csv(products.coalesce(1), f"{tmp_path}/products.csv")
+    with configured({"spark.sql.files.maxPartitionBytes": "4000"}):
+        read = Tables(spark, tmp_path)["products"].select(products.columns)
+        assert tuples(read) == rows
+        assert (read.rdd.getNumPartitions() == 1) == bool(line_break)
+
+
 def test_a_value_of_the_wrong_type_fails_the_read(spark, tmp_path):
     # Deliberately corrupted for the test.
     (tmp_path / "prior_lines.csv").write_text("order_id,product_id\n1,two\n")

@@ -69,7 +69,8 @@ def test_interaction_counts_hold_only_the_lines_without_an_order(spark, run_with
 
 
 def test_user_features(run_with_stops, odd):
-    features = run_with_stops(jobs.stream_user_features, ["prior_lines", "last_lines"], ["shop_orders"])
+    lines = ["prior_lines", "last_lines"]
+    features = run_with_stops(jobs.stream_user_features, lines, ["shop_orders"])
     assert_same(features, sql(odd, definition("user_features_raw")))
 
 
