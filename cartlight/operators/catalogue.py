@@ -106,7 +106,8 @@ class Catalogue:
 
         entries = F.expr("zip_with(scores, product_ids, (score, id) -> struct(-score, id, score))")
         best = F.slice(F.sort_array(F.flatten(F.collect_list(entries))), 1, k).alias("best")
-        merged = partial.groupBy("user_id").agg(best)
+        # Spark cannot split a hot user in a join that reuses a shuffle on user_id alone.
+        merged = partial.groupBy("user_id", home_shard("user_id", user_blocks)).agg(best)
         return merged.selectExpr("user_id", "best.id as product_ids", "best.score as scores")
 
     def _seen_by_block(self, seen: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlight.errors import MissingInputError
 from cartlight.operators.activity import core_pairs, shape_by_threshold
 from cartlight.operators.negatives import label_pairs
 from cartlight.operators.purchases import bought_pairs, count_purchases, purchases, with_totals
@@ -30,11 +31,17 @@ def id_vocabularies(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def extend_vocabularies(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Save the mappings of the earlier orders, then append the ids new in the last orders."""
+    """Append the ids that are new in the last orders to the mappings saved in ``out_dir``.
+
+    If there are none yet, those of the earlier orders are saved first.
+    """
     folder = f"{out_dir or scratch_folder(spark, 'vocabulary')}/mappings"
     tables = Tables(spark, data_dir)
-    first = _prior_vocabulary(tables)
-    first.save(folder)
+    try:
+        first = Vocabulary.load(spark, folder)
+    except MissingInputError:
+        first = _prior_vocabulary(tables)
+        first.save(folder)
     extended = Vocabulary.extend(purchases(tables["shop_orders"], tables["last_lines"]), folder)
     old_size = F.when(F.col("side") == "user", first.sizes["user"]).otherwise(first.sizes["item"])
     return extended.ids.withColumn("is_new", F.col("idx") >= old_size)

@@ -63,9 +63,9 @@ def keep_interaction_counts(
     def apply_batch(arrivals: DataFrame, batch: int) -> None:
         owners.upsert(arrivals.where("product_id is null"), batch)
         held = waiting.read()
-        # A plan runs in the session of its first table. The stream's own session would not split
-        # a huge order's lines, because adaptive execution is off there.
-        pending = held.union(arrivals.where("product_id is not null").select(held.columns))
+        new_lines = arrivals.where("product_id is not null").select(held.columns)
+        # Summed first, even a huge order brings the join only one row per product.
+        pending = held.union(new_lines).groupBy(*_LINE).agg(*sums)
         known = owners.read(keys=pending).withColumn("has_arrived", F.lit(True))
         # Linked lines are summed per user and the others per order, in one shuffle.
         awaited_order = F.when(F.isnull("has_arrived"), F.col("order_id")).alias("order_id")

@@ -109,6 +109,17 @@ def test_extending_ignores_a_half_written_attempt_and_can_be_repeated(spark, out
     assert sorted(Path(out).rglob("*")) == files
 
 
+def test_the_extension_job_starts_from_the_saved_mappings(spark, shop, out):
+    Vocabulary.fit(frame(spark, [(99, 70)], PAIRS)).save(f"{out}/mappings")
+    assert tuples(interactions.extend_vocabularies(spark, shop, out)) == [
+        ("item", 50, 1, True),
+        ("item", 60, 2, True),
+        ("item", 70, 0, False),
+        ("user", 9, 1, True),
+        ("user", 99, 0, False),
+    ]
+
+
 def test_activity_core(spark, folder):
     counts = tuples(sql(folder, "SELECT user_id, product_id, count(*) FROM purchases GROUP BY ALL"))
     assert tuples(interactions.activity_core(spark, folder)) == core_by_brute_force(counts, 5)
