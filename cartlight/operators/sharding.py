@@ -15,7 +15,8 @@ from cartlight.functions.columns import ColumnOrName
 
 MAX_SHARD_ROWS = 250_000
 MIN_SHARD_ROWS = 2_048
-MIN_SHARDS = 8
+# Shards come in multiples of this, as cores usually do, so that a last wave is not nearly empty.
+SHARDS_PER_WAVE = 8
 # A shuffle's bookkeeping grows with the square of its tasks, so further shards share tasks.
 MAX_TASKS = 1 << 15
 
@@ -37,7 +38,9 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
 
 def shard_count(rows: int) -> int:
     """How many shards ``rows`` make. It ignores the cluster, so a fit is the same everywhere."""
-    return max(math.ceil(rows / MAX_SHARD_ROWS), min(rows // MIN_SHARD_ROWS, MIN_SHARDS), 1)
+    needed = max(math.ceil(rows / MAX_SHARD_ROWS), 1)
+    rounded = math.ceil(needed / SHARDS_PER_WAVE) * SHARDS_PER_WAVE
+    return max(needed, min(rounded, rows // MIN_SHARD_ROWS))
 
 
 def home_shard(key: ColumnOrName, shards: int) -> Column:

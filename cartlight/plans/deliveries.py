@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlight.errors import MissingColumnError
 from cartlight.operators.purchases import PAIR, purchases
 from cartlight.sources.keyed_table import KeyedTable
 from cartlight.sources.scratch import scratch_folder
@@ -48,8 +49,7 @@ def merge_interaction_counts(
     tables = Tables(spark, data_dir)
     orders, lines = tables["shop_orders"], tables.all_lines()
     counts = counts_table(spark, f"{out_dir or scratch_folder(spark, 'merge')}/purchase_counts")
-    latest = F.unix_micros(F.max("loaded_at"))
-    order_time, line_time = (rows.agg(latest).first()[0] or 0 for rows in (orders, lines))
+    order_time, line_time = _latest_load(orders), _latest_load(lines)
 
     if counts.revision is None:
         merge_delivery(counts, orders, lines, order_time - hours * _MICROS_PER_HOUR)
@@ -65,6 +65,15 @@ def merge_interaction_counts(
     return compared.select(*PAIR, "old_purchases", "purchases", outcome.alias("outcome"))
 
 
+def _latest_load(rows: DataFrame) -> int:
+    latest, undated = rows.selectExpr(
+        "unix_micros(max(loaded_at))", "count_if(loaded_at is null)"
+    ).first()
+    if undated:
+        raise MissingColumnError(f"{undated} rows have no loaded_at, so they are in no delivery")
+    return latest or 0
+
+
 def _loaded_by(micros: int) -> Column:
     return F.col("loaded_at") <= F.timestamp_micros(F.lit(micros))
 

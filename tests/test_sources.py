@@ -150,3 +150,8 @@ def test_merging_the_same_delivery_again_changes_nothing(spark, odd, out):
     assert {row[4] for row in first} == {"inserted", "updated", "unchanged"}
     again = tuples(merge_interaction_counts(spark, odd, out))
     assert again == [(user, product, n, n, "unchanged") for user, product, _, n, _ in first]
+
+
+def test_rows_without_a_load_time_cannot_be_merged(spark, shop):
+    with pytest.raises(MissingColumnError, match="3 rows have no loaded_at"):
+        merge_interaction_counts(spark, shop)
