@@ -158,23 +158,19 @@ def _solve_shard(
     ids, counts = own["own_id"].to_numpy(), own["count_all"].to_numpy()
     starts = np.cumsum(counts) - counts
 
-    vectors, is_own_side = vectors.sort_by("original_id"), pc.field("side") == side
-    fixed = vectors.filter(~is_own_side)
+    fixed = vectors.filter(pc.field("side") != side).sort_by("original_id")
     others = to_matrix(fixed["embedding"]).reshape(-1, settings.rank)
     partners = np.searchsorted(fixed["original_id"].to_numpy(), edges["other_id"].to_numpy())
-    stored = vectors.filter(is_own_side & pc.field("original_id").isin(ids))
-    anchors = np.zeros((len(ids), settings.rank))
-    if len(stored):
-        anchors[np.searchsorted(ids, stored["original_id"])] = to_matrix(stored["embedding"])
-    pulls = settings.regularisation * anchors
+    stored = vectors.filter(pc.field("side") == side)
+    pulls = settings.regularisation * _look_up(stored, ids, settings.rank)
 
     # In this basis the shared part of every id's equations is the identity.
     basis = np.linalg.inv(np.linalg.cholesky(shared)).T
-    others_in_basis, solutions = others @ basis, pulls @ basis
+    others_in_basis, solutions = others @ basis, np.empty_like(pulls)
     for count in np.unique(counts):
         alike = np.flatnonzero(counts == count)
         bought = others_in_basis[partners[starts[alike, None] + np.arange(count)]]
-        solutions[alike] = _solve_alike(bought, solutions[alike], settings.confidence)
+        solutions[alike] = _solve_alike(bought, pulls[alike] @ basis, settings.confidence)
 
     equations = [None] * len(ids)
     for at in np.flatnonzero(own["is_split_any"].to_numpy()):
@@ -191,6 +187,14 @@ def _solve_shard(
     )
 
 
+def _look_up(vectors: pa.Table, ids: np.ndarray, rank: int) -> np.ndarray:
+    """The embedding of each of the ascending ``ids``; zeros where there is none."""
+    known, found = vectors.filter(pc.field("original_id").isin(ids)), np.zeros((len(ids), rank))
+    if len(known):
+        found[np.searchsorted(ids, known["original_id"])] = to_matrix(known["embedding"])
+    return found
+
+
 def _solve_alike(bought: np.ndarray, pulls: np.ndarray, confidence: float) -> np.ndarray:
     """Solve (I + c BᵀB) x = (1 + c) Bᵀ1 + pull for a stack of equally tall matrices B.
 

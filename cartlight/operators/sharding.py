@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from cartlight.functions.columns import ColumnOrName
+from cartlight.sources.scratch import materialize
 
 MAX_SHARD_ROWS = 250_000
 MIN_SHARD_ROWS = 2_048
@@ -19,6 +20,7 @@ MIN_SHARD_ROWS = 2_048
 SHARDS_PER_WAVE = 8
 # A shuffle's bookkeeping grows with the square of its tasks, so further shards share tasks.
 MAX_TASKS = 1 << 15
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def task_count(spark: SparkSession) -> int:
@@ -52,7 +54,7 @@ def with_shard(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
     """Add each row's ``shard``, keeping a key's rows together, and ``is_split`` where they aren't.
 
     A key with more than half a shard's rows is split over several shards by a hash of the whole
-    row. There are at most twice as many such keys as shards, so their list is safe to broadcast.
+    row. There are at most twice as many such keys as shards, which decides if they are broadcast.
     """
     shards = shard_count(n_rows)
     piece_rows = math.ceil(n_rows / shards / 2) or 1
@@ -61,8 +63,9 @@ def with_shard(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
         .agg(F.ceil(F.count("*") / piece_rows).alias("_pieces"))
         .where("_pieces > 1")
     )
+    hot = F.broadcast(hot) if 2 * shards <= MAX_BROADCAST_KEYS else materialize(hot)
     piece = F.coalesce(F.pmod(F.xxhash64(*rows.columns), "_pieces"), F.lit(0))
-    return rows.join(F.broadcast(hot), key, "left").select(
+    return rows.join(hot, key, "left").select(
         *rows.columns,
         ((home_shard(key, shards) + piece) % shards).cast("int").alias("shard"),
         F.col("_pieces").isNotNull().alias("is_split"),

@@ -60,7 +60,9 @@ def test_chosen_users_are_scored_in_many_tasks_when_a_join_turns_out_small(spark
     assert tasks == sharding.task_count(spark)
 
 
-def test_a_hot_key_is_split_over_shards(spark, monkeypatch):
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_a_hot_key_is_split_over_shards(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(sharding, "MAX_BROADCAST_KEYS", broadcast_limit)
     monkeypatch.setattr(sharding, "MAX_SHARD_ROWS", 1000)
     rows = tuples(sharding.with_shard(with_a_hot_key(spark, 30_000), "key", 30_000))
     sizes = Counter(shard for _, _, shard, _ in rows)
@@ -68,6 +70,17 @@ def test_a_hot_key_is_split_over_shards(spark, monkeypatch):
     assert {key for key, _, _, is_split in rows if is_split} == {0}
 
 
+def test_held_shards_are_not_shuffled_again(spark, capsys):
+    def sharded(rows):
+        return spark.range(rows).selectExpr("int(id % 5) as shard", "id")
+
+    with sharding.held_by_shard(sharded(100), 5) as held:
+        both = held.cogroup(sharding.by_shard(sharded(10), 5))
+        paired = both.applyInArrow(lambda left, _: left.select(["id"]), "id long")
+        assert "ENSURE_REQUIREMENTS" not in plan_of(paired, capsys)
+        assert paired.count() == 100
+
+
 def test_a_hot_key_leaves_each_task_as_one_row(spark):
     rows = with_a_hot_key(spark, 3000)
     summed = sum_within_tasks(rows, ["key"])
