@@ -21,6 +21,8 @@ from cartlight.sources.tables import Tables
 
 # At Spark's default batch size a task sums up to 640,000 rows at a time.
 ARROW_BATCHES_AT_ONCE = 64
+# By default Spark skips a file dated a week before the newest, as a delayed delivery may be.
+MAX_FILE_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,7 @@ def read_stream(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The files arriving in the folder ``<table>.parquet``, with the table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(Tables(spark, data_dir).path(table, ("parquet",)))

@@ -1,5 +1,6 @@
 """Each stream ends at the batch result, across a restart and a crash at the worst moment."""
 
+import os
 import random
 from importlib.resources import files
 
@@ -57,6 +58,17 @@ def test_product_popularity(run_with_stops, odd):
     assert_same(run_with_stops(jobs.stream_product_popularity, ["prior_lines"]), sql(odd, expected))
 
 
+def test_a_file_that_arrives_with_an_old_date_still_counts(spark, tmp_path, out):
+    def deliver(name, day):
+        path = f"{tmp_path}/prior_lines.parquet/{name}.parquet"
+        write_rows(path, "prior_lines", [(1, 40, 1, 1)])
+        os.utime(path, (day * 86_400,) * 2)
+        return tuples(jobs.stream_product_popularity(spark, str(tmp_path), out))
+
+    assert deliver("recent", day=100) == [(40, 1, 1.0)]
+    assert deliver("delayed", day=50) == [(40, 2, 1.0)]
+
+
 def test_interaction_counts_hold_only_the_lines_without_an_order(spark, run_with_stops, odd, out):
     expected = """
         SELECT user_id, product_id, count(*) AS purchases, max(l.loaded_at) AS last_loaded_at
