@@ -38,10 +38,10 @@ def with_position(
     )
     weight = F.sum(running_total_of or F.lit(0)).alias("weight")
     sizes = ranges.groupBy("_range").agg(F.count("*").alias("rows"), weight).collect()
-    added = {"position": _before_range(sizes, "rows") + F.col("_row")}
+    added = {"position": before_range(sizes, "rows") + F.col("_row")}
     if running_total_of:
         so_far = F.sum(running_total_of).over(Window.partitionBy("_range").orderBy("_row"))
-        added["running_total"] = _before_range(sizes, "weight") + so_far
+        added["running_total"] = before_range(sizes, "weight") + so_far
     return ranges.withColumns(added).drop("_range", "_row")
 
 
@@ -64,7 +64,8 @@ def top_list(rows: DataFrame, score: str, name: str, n: int) -> DataFrame:
     return best.agg(F.expr(f"transform({in_order}, (entry, at) -> {entry}) as top"))
 
 
-def _before_range(sizes: list[Row], measure: str) -> Column:
+def before_range(sizes: list[Row], measure: str) -> Column:
+    """The sum of ``measure`` over the ranges before a row's ``_range``, given a row per range."""
     by_range = {size["_range"]: size[measure] for size in sizes}
     in_order = (by_range.get(number, 0) for number in range(max(by_range, default=0)))
     return long_array(accumulate(in_order, initial=0))[F.col("_range")]

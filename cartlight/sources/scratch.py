@@ -21,6 +21,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _PLAIN_EMBEDDINGS = {"parquet.enable.dictionary#embedding.list.element": "false"}
 
 _own_folders: dict[str, str] = {}
+_local_folders: list[str] = []
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -30,10 +31,10 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    folder = tempfile.mkdtemp(prefix="cartlight-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+    if not _local_folders:
+        _local_folders.append(tempfile.mkdtemp(prefix="cartlight-"))
+        atexit.register(shutil.rmtree, _local_folders[-1], ignore_errors=True)
+    return f"file://{_local_folders[0]}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -50,13 +51,26 @@ def release_scratch(spark: SparkSession) -> None:
         file_system.delete(own, True)
 
 
-def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def write_table(
+    rows: DataFrame, path: str, partition_by: str | None = None, codec: str | None = None
+) -> DataFrame:
     """Write ``rows`` as the Parquet table at ``path`` and return them as written."""
-    rows.write.options(**_PLAIN_EMBEDDINGS).parquet(path, "overwrite", partition_by)
+    rows.write.options(**_PLAIN_EMBEDDINGS).parquet(path, "overwrite", partition_by, codec)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return written.select(*rows.columns) if partition_by else written
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, codec: str | None = None) -> DataFrame:
     """Compute ``rows`` once, into a scratch table."""
-    return write_table(rows, scratch_folder(rows.sparkSession, "table"))
+    path = scratch_folder(rows.sparkSession, "table")
+    table = write_table(rows, path, codec=codec)
+    table.scratch_path = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` returned and nothing reads any more, and no others."""
+    for table in tables:
+        if path := vars(table).pop("scratch_path", None):
+            file_system, own = locate(table.sparkSession, path)
+            file_system.delete(own, True)

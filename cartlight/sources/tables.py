@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cartlight.errors import MissingInputError
+from cartlight.session import set_defaults
 from cartlight.sources.csv_files import as_declared, read_csv
 from cartlight.sources.files import exists
 from cartlight.sources.schemas import REQUIRED_COLUMNS, SCHEMAS, require_columns
@@ -28,9 +29,12 @@ class Tables:
     """The tables in ``folder``, each a file or folder named ``<table>.parquet`` or ``<table>.csv``.
 
     ``tables["shop_orders"]`` checks the required columns and reads with the declared schema.
+    Every job starts here, so this is also where the session gets the skew and state settings that
+    its owner has not chosen.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        set_defaults(spark)
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._opened: dict[str, DataFrame] = {}
