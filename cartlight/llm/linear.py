@@ -6,9 +6,7 @@ import numpy as np
 
 MAX_STEPS = 60
 TOLERANCE = 1e-3
-RIDGE = 1e-3
-# The lasso drives useless weights towards zero; below this size they are dropped.
-NEGLIGIBLE = 1e-2
+LEAST_RIDGE = 1e-3
 
 
 def sigmoid(logits: np.ndarray | float) -> np.ndarray:
@@ -23,37 +21,28 @@ def soft_targets(labels: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    features: np.ndarray, targets: np.ndarray, lasso: float = 0.0
+    features: np.ndarray, targets: np.ndarray, ridge: np.ndarray | float = LEAST_RIDGE
 ) -> tuple[np.ndarray, float]:
-    """The weights and bias that minimise the log loss plus ``lasso`` times the weights' sizes.
+    """The weights and bias of least log loss plus half of ``ridge`` times the squared weights.
 
-    Newton steps are halved until they lower that objective. The lasso enters each as a ridge term
-    that touches it at the current weights. Without rows, everything is zero.
+    Newton steps are halved until they lower that objective. Without rows, everything is zero.
     """
     design = np.column_stack([np.ones(len(targets)), features])
-    strength = np.r_[0.0, np.full(features.shape[1], lasso)]
-    active = np.arange(design.shape[1])
-    weights, sizes = np.zeros(len(active)), np.ones(len(active))
+    penalty = np.r_[LEAST_RIDGE, np.broadcast_to(ridge, features.shape[1])]
+    weights = np.zeros(len(penalty))
 
     def objective(trial: np.ndarray) -> float:
         logits = design @ trial
-        loss = np.sum(np.logaddexp(0, logits) - targets * logits)
-        return loss + strength[active] @ np.abs(trial) + RIDGE * (trial @ trial) / 2
+        return np.sum(np.logaddexp(0, logits) - targets * logits) + penalty @ trial**2 / 2
 
     for _ in range(MAX_STEPS):
-        ridge = RIDGE + strength[active] / sizes
         predicted = sigmoid(design @ weights)
-        gradient = design.T @ (predicted - targets) + ridge * weights
-        curvature = (design.T * (predicted * (1 - predicted))) @ design + np.diag(ridge)
+        gradient = design.T @ (predicted - targets) + penalty * weights
+        curvature = (design.T * (predicted * (1 - predicted))) @ design + np.diag(penalty)
         step, before = np.linalg.solve(curvature, gradient), objective(weights)
         while np.abs(step).max() > TOLERANCE and objective(weights - step) > before:
             step /= 2
         weights -= step
-        useful = (np.abs(weights) > NEGLIGIBLE) | (strength[active] == 0)
-        active, weights, design = active[useful], weights[useful], design[:, useful]
-        sizes = np.maximum(np.abs(weights), NEGLIGIBLE)
         if np.abs(step).max() <= TOLERANCE:
             break
-    fitted = np.zeros(len(strength))
-    fitted[active] = weights
-    return fitted[1:], float(fitted[0])
+    return weights[1:], float(weights[0])

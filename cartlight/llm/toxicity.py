@@ -21,9 +21,11 @@ from cartlight.llm.linear import fit_logistic, sigmoid
 from cartlight.llm.samples import SampleBound, training_sample
 
 FOLDS = 4
-# Each link picks its words, by the lasso, among this many that are most typical of its category.
-CANDIDATE_WORDS = 200
-LASSO = 0.2
+# Each link weighs at most this many words: those most typical of its category.
+LINK_WORDS = 256
+PRIOR_NEGATIVES = 3
+# The penalty on a perfectly typical word's weight, and how steeply it rises for less typical ones.
+RIDGE, RIDGE_POWER = 1e-3, 8
 
 # Everyday English words of abuse, by kind. They divide a single toxic label into categories.
 SEED_WORDS = {
@@ -54,11 +56,12 @@ class ToxicityChain:
     ) -> ToxicityChain:
         """Learn the 0/1 columns ``categories`` of ``labels``, in that order, on a bounded sample.
 
-        ``seed_words`` puts further categories in front for which there are no labels: a text is
-        taken to be in one if it has any positive label and one of the category's words. Without
-        labelled texts every probability is one half.
+        Toxic texts are rare, so the sample is balanced between the labels. ``seed_words`` puts
+        further categories in front for which there are no labels: a text is taken to be in one if
+        it has any positive label and one of the category's words. Without labelled texts every
+        probability is one half.
         """
-        texts, given = training_sample(docs, labels, categories, bound)
+        texts, given = training_sample(docs, labels, categories, bound, balanced=True)
         sample = _WordTable.of(texts)
         targets = {name: values > 0 for name, values in given.items()}
         flagged = np.any(list(targets.values()), axis=0)
@@ -77,8 +80,7 @@ class ToxicityChain:
             words, weights, biases[link] = _fit_link(sample, earlier, target, fold >= 0)
             chain_weights[:link, link] = weights[:link]
             for word, weight in zip(sample.spell(words), weights[link:], strict=True):
-                if weight:
-                    word_weights.setdefault(word, np.zeros(size))[link] = weight
+                word_weights.setdefault(word, np.zeros(size))[link] = weight
         return cls(tuple(targets), word_weights, chain_weights, biases)
 
     def probabilities(self, text: bytes) -> tuple[float, ...]:
@@ -145,12 +147,12 @@ def _fit_link(
 ) -> tuple[np.ndarray, np.ndarray, float]:
     """Fit one link on the ``used`` texts: its words, its weights (earlier links first), its bias.
 
-    A word is typical if it is in many positive texts and few others, in the sense of an F-measure
-    that stresses precision. A word of a single text is never typical.
+    How typical a word is, is a cautious estimate of the share of its texts that are positive.
     """
     positive, negative = sample.counts(used & target), sample.counts(used & ~target)
-    typical = (positive - 1) / (positive + negative + 0.1 * np.count_nonzero(used & target) + 1)
+    typical = (positive - 1) / (positive + negative + PRIOR_NEGATIVES)
     words = np.flatnonzero(typical > 0)
-    words = words[np.argsort(-typical[words], kind="stable")[:CANDIDATE_WORDS]]
+    words = words[np.argsort(-typical[words], kind="stable")[:LINK_WORDS]]
     features = np.column_stack([earlier, sample.presence(words)])
-    return words, *fit_logistic(features[used], target[used].astype(float), LASSO)
+    ridge = RIDGE / np.r_[np.ones(earlier.shape[1]), typical[words]] ** RIDGE_POWER
+    return words, *fit_logistic(features[used], target[used].astype(float), ridge)
