@@ -10,4 +10,8 @@ class MissingColumnError(ValueError):
 
 
 class NoExamplesError(ValueError):
-    """There is nothing to train a model on."""
+    """A model that had nothing to learn from is to be used as if it were trained."""
+
+
+class WriteConflictError(RuntimeError):
+    """Another writer changed a stored table first. Reading it again and retrying is safe."""

@@ -8,9 +8,13 @@ split over shards, whose partial equations are added up before they are solved.
 
 from __future__ import annotations
 
+import logging
+import math
 from collections.abc import Iterator
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from cartlight.functions.arrow import to_lists, to_matrix, to_vectors
+from cartlight.functions.arrow import to_matrix, to_vectors
 from cartlight.functions.columns import random_vector, seeded_hash
 from cartlight.operators.purchases import ID_COLUMNS, PAIR, SIDED_ID
 from cartlight.operators.sampling import DEFAULT_SEED
@@ -27,24 +31,29 @@ from cartlight.operators.sharding import (
     held_by_shard,
     home_shard,
     shard_count,
-    sum_over_batches,
-    to_shards,
     with_shard,
 )
-from cartlight.sources.scratch import materialize
+from cartlight.sources.scratch import discard, materialize
+
+logger = logging.getLogger(__name__)
 
 _OTHER = {"user": "item", "item": "user"}
 _INITIAL_SPREAD = 0.1
-_SOLVED = "original_id bigint, shards array<int>, embedding array<float>"
-_SOLVED_IN_SHARD = f"{_SOLVED}, equations array<double>"
+# A task's rows: an id's embedding, a part of a split id's equations, or, without an id, a summary.
+_RESULTS = "original_id bigint, embedding array<float>, terms array<double>"
 
 
 @dataclass(frozen=True)
 class FactorSettings:
-    """A bought pair should score 1 with weight 1 + ``confidence``, any other 0 with weight 1."""
+    """A bought pair should score 1 with weight 1 + ``confidence``, any other 0 with weight 1.
+
+    The fit ends when a sweep lowers the objective by less than the share ``tolerance``, and at the
+    latest after ``sweeps``.
+    """
 
     rank: int = 64
-    sweeps: int = 3
+    sweeps: int = 50
+    tolerance: float = 0.005
     confidence: float = 4.0
     regularisation: float = 10.0
     seed: int = DEFAULT_SEED
@@ -60,7 +69,8 @@ def fit_factors(
     """Rows of (side, original_id, embedding) for the users and products of distinct ``pairs``.
 
     ``stored`` vectors, laid out the same way, are the starting point. The penalty then pulls
-    towards them rather than towards zero, so new and untouched vectors stay comparable.
+    towards them rather than towards zero, so new and untouched vectors stay comparable. Each
+    sweep's objective is logged.
     """
     pairs = materialize(pairs.select(*PAIR))
     n_pairs = pairs.count()
@@ -68,18 +78,39 @@ def fit_factors(
     for side, key in ID_COLUMNS.items():
         renamed = {"shard": f"{side}_shard", "is_split": f"{side}_is_split"}
         edges = with_shard(edges, key, n_pairs).withColumnsRenamed(renamed)
-    solver = _Solver(materialize(edges), shard_count(n_pairs), settings, stored)
+    edges = materialize(edges)
+    discard(pairs)
+    solver = _Solver(edges, shard_count(n_pairs), settings, stored)
 
-    items = solver.starting_items()
+    items, users, objective = solver.starting_items(), None, math.inf
     with solver.holding("user") as by_user, solver.holding("item") as by_item:
-        for _ in range(settings.sweeps):
+        for sweep in range(1, settings.sweeps + 1):
+            discard(*(users.tables if users else ()))
             users = solver.solve("user", by_user, items)
+            discard(*items.tables)
             items = solver.solve("item", by_item, users)
-    return users.unionByName(items).select(*SIDED_ID, "embedding")
+            # At the items' optimum the squared errors follow from their equations alone.
+            reached = (1 + settings.confidence) * n_pairs - items.explained + users.penalty
+            logger.info("sweep %d: objective %s", sweep, reached)
+            if objective - reached <= settings.tolerance * reached:
+                break
+            objective = reached
+    discard(edges, solver.routes)
+    return users.vectors.unionByName(items.vectors)
+
+
+class _Side(NamedTuple):
+    """One side's vectors, the tables that hold them, and sums over all of them."""
+
+    vectors: DataFrame
+    tables: list[DataFrame]
+    gram: np.ndarray
+    explained: float
+    penalty: float
 
 
 class _Solver:
-    """Vectors travel with ``shards``: the other side's shards that need them next."""
+    """``routes`` has a row for each id and each shard of the other side that needs its vector."""
 
     def __init__(
         self, edges: DataFrame, shards: int, settings: FactorSettings, stored: DataFrame | None
@@ -87,18 +118,25 @@ class _Solver:
         self._edges, self._shards, self._settings, self._stored = edges, shards, settings, stored
         flags = (F.bool_or(f"{side}_is_split").alias(side) for side in ID_COLUMNS)
         self._has_split_ids = edges.agg(*flags).first()
+        needs = "stack(2, 'user', user_id, item_shard, 'item', product_id, user_shard)"
+        self.routes = materialize(edges.selectExpr(needs).toDF(*SIDED_ID, "shard").distinct())
 
-    def starting_items(self) -> DataFrame:
+    def starting_items(self) -> _Side:
         rank, seed = self._settings.rank, self._settings.seed
-        items = self._edges.groupBy(F.col("product_id").alias("original_id")).agg(
-            F.collect_set("user_shard").alias("shards"), F.lit("item").alias("side")
-        )
+        items = self.routes.where("side = 'item'").select(*SIDED_ID).distinct()
         items = items.withColumn("bits", seeded_hash(seed, "factors", "original_id"))
         start = random_vector(rank, _INITIAL_SPREAD, "bits")
         if self._stored is not None:
             items = items.join(self._stored, SIDED_ID, "left")
             start = F.coalesce("embedding", start)
-        return materialize(items.withColumn("embedding", start).drop("bits"))
+
+        def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                own = to_matrix(batch["embedding"])
+                yield from _results(batch["original_id"], own, own, own, 0.0).to_batches()
+
+        started = items.select("original_id", start.alias("embedding"))
+        return self._side("item", [materialize(started.mapInArrow(summarise, _RESULTS))])
 
     def holding(self, side: str) -> AbstractContextManager[GroupedData]:
         """The pairs in the shards of ``side``, shuffled once for all sweeps."""
@@ -107,15 +145,14 @@ class _Solver:
             f"{side}_is_split as is_split",
             f"{ID_COLUMNS[side]} as own_id",
             f"{ID_COLUMNS[_OTHER[side]]} as other_id",
-            f"{_OTHER[side]}_shard as other_shard",
         )
         return held_by_shard(edges, self._shards)
 
-    def solve(self, side: str, edges: GroupedData, fixed: DataFrame) -> DataFrame:
+    def solve(self, side: str, edges: GroupedData, fixed: _Side) -> _Side:
         """The best vectors of ``side``, given the ``fixed`` ones of the other side."""
         settings = self._settings
-        shared = _gram(fixed, settings.rank) + settings.regularisation * np.eye(settings.rank)
-        vectors = to_shards(fixed)
+        shared = fixed.gram + settings.regularisation * np.eye(settings.rank)
+        vectors = fixed.vectors.join(self.routes.where(F.col("side") != side), SIDED_ID)
         if self._stored is not None:
             anchors = self._stored.where(F.col("side") == side)
             home = home_shard("original_id", self._shards)
@@ -125,25 +162,46 @@ class _Solver:
             return _solve_shard(edge_rows, vector_rows, side, shared, settings)
 
         def solve_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _solve_split_id(batches, shared)
+            for batch in batches:
+                yield from _solve_split_ids(batch, shared, settings).to_batches()
 
         shards = edges.cogroup(by_shard(vectors, self._shards))
-        results = materialize(shards.applyInArrow(solve_shard, _SOLVED_IN_SHARD))
-        solved = results.where("equations is null").drop("equations")
+        tables = [materialize(shards.applyInArrow(solve_shard, _RESULTS))]
         if self._has_split_ids[side]:
-            pieces = results.where("equations is not null").groupBy("original_id")
-            solved = solved.unionByName(materialize(pieces.applyInArrow(solve_split, _SOLVED)))
-        return solved.withColumn("side", F.lit(side))
+            cells = _add_up_terms(tables[0].where("original_id is not null"))
+            in_order = F.expr("sort_array(collect_list(struct(cell, term))).term as terms")
+            equations = cells.groupBy("original_id").agg(in_order)
+            tables.append(materialize(equations.mapInArrow(solve_split, _RESULTS)))
+        return self._side(side, tables)
+
+    def _side(self, side: str, tables: list[DataFrame]) -> _Side:
+        results, rank = reduce(DataFrame.union, tables), self._settings.rank
+        cells = _add_up_terms(results.where("original_id is null")).toArrow()
+        *gram, explained, penalty = np.bincount(cells["cell"], cells["term"], rank * rank + 2)
+        solved = results.where("embedding is not null")
+        vectors = solved.select(F.lit(side).alias("side"), "original_id", "embedding")
+        return _Side(vectors, tables, np.reshape(gram, (rank, rank)), explained, penalty)
 
 
-def _gram(vectors: DataFrame, rank: int) -> np.ndarray:
-    """The sum of the vectors' outer products, which stands for all the unbought pairs."""
+def _add_up_terms(parts: DataFrame) -> DataFrame:
+    """Sum cell by cell, so that an id's parts combine within tasks and no task gets them all."""
+    cells = parts.select("original_id", F.posexplode("terms").alias("cell", "term"))
+    return cells.groupBy("original_id", "cell").agg(F.sum("term").alias("term"))
 
-    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
-        matrix = to_matrix(batch["embedding"])
-        return matrix.T @ matrix
 
-    return sum_over_batches(vectors.select("embedding"), of_batch, rank * rank).reshape(rank, rank)
+def _results(
+    ids: np.ndarray, solved: np.ndarray, rights: np.ndarray, anchors: np.ndarray, strength: float
+) -> pa.Table:
+    """The vectors, and a summary: their outer products and their two parts of the objective."""
+    explained = np.sum(rights * solved) - strength * np.sum(anchors**2)
+    penalty = strength * np.sum((solved - anchors) ** 2)
+    summary = np.r_[(solved.T @ solved).ravel(), explained, penalty]
+    vectors = pa.table({"original_id": ids, "embedding": to_vectors(solved)})
+    return _stack(vectors, pa.table({"terms": [summary]}))
+
+
+def _stack(*tables: pa.Table) -> pa.Table:
+    return pa.concat_tables(tables, promote_options="default")
 
 
 def _solve_shard(
@@ -152,7 +210,7 @@ def _solve_shard(
     """Solve the shard's ids; a split id also gets the shard's part of its ``equations``."""
     edges = edges.sort_by([("own_id", "ascending"), ("other_id", "ascending")])
     own = edges.group_by("own_id", use_threads=False).aggregate(
-        [("other_shard", "distinct"), ("is_split", "any"), ([], "count_all")]
+        [("is_split", "any"), ([], "count_all")]
     )
     own = own.sort_by("own_id")
     ids, counts = own["own_id"].to_numpy(), own["count_all"].to_numpy()
@@ -162,29 +220,27 @@ def _solve_shard(
     others = to_matrix(fixed["embedding"]).reshape(-1, settings.rank)
     partners = np.searchsorted(fixed["original_id"].to_numpy(), edges["other_id"].to_numpy())
     stored = vectors.filter(pc.field("side") == side)
-    pulls = settings.regularisation * _look_up(stored, ids, settings.rank)
+    anchors = _look_up(stored, ids, settings.rank)
 
     # In this basis the shared part of every id's equations is the identity.
-    basis = np.linalg.inv(np.linalg.cholesky(shared)).T
-    others_in_basis, solutions = others @ basis, np.empty_like(pulls)
+    root = np.linalg.cholesky(shared)
+    basis = np.linalg.inv(root).T
+    others_in_basis, rights = others @ basis, settings.regularisation * anchors @ basis
+    solutions = np.empty_like(rights)
     for count in np.unique(counts):
         alike = np.flatnonzero(counts == count)
         bought = others_in_basis[partners[starts[alike, None] + np.arange(count)]]
-        solutions[alike] = _solve_alike(bought, pulls[alike] @ basis, settings.confidence)
+        rights[alike] += (1 + settings.confidence) * bought.sum(axis=1)
+        solutions[alike] = _solve_alike(bought, rights[alike, :, None], settings.confidence)
+    solutions, rights = solutions @ basis.T, rights @ root.T
 
-    equations = [None] * len(ids)
-    for at in np.flatnonzero(own["is_split_any"].to_numpy()):
+    is_split, parts = own["is_split_any"].to_numpy(), []
+    for at in np.flatnonzero(is_split):
         bought = others[partners[starts[at] : starts[at] + counts[at]]]
-        right = (1 + settings.confidence) * bought.sum(axis=0) + pulls[at]
-        equations[at] = np.vstack([settings.confidence * (bought.T @ bought), right]).ravel()
-    return pa.table(
-        {
-            "original_id": ids,
-            "shards": own["other_shard_distinct"],
-            "embedding": to_vectors(solutions @ basis.T),
-            "equations": pa.array(equations, pa.list_(pa.float64())),
-        }
-    )
+        parts.append(np.r_[settings.confidence * (bought.T @ bought).ravel(), rights[at], anchors[at]])
+    whole = (values[~is_split] for values in (ids, solutions, rights, anchors))
+    split = {"original_id": ids[is_split], "terms": pa.array(parts, pa.list_(pa.float64()))}
+    return _stack(_results(*whole, settings.regularisation), pa.table(split))
 
 
 def _look_up(vectors: pa.Table, ids: np.ndarray, rank: int) -> np.ndarray:
@@ -195,30 +251,21 @@ def _look_up(vectors: pa.Table, ids: np.ndarray, rank: int) -> np.ndarray:
     return found
 
 
-def _solve_alike(bought: np.ndarray, pulls: np.ndarray, confidence: float) -> np.ndarray:
-    """Solve (I + c BᵀB) x = (1 + c) Bᵀ1 + pull for a stack of equally tall matrices B.
+def _solve_alike(bought: np.ndarray, right: np.ndarray, confidence: float) -> np.ndarray:
+    """Solve (I + c BᵀB) x = right for a stack of equally tall matrices B.
 
     Most ids have fewer partners than the rank. Woodbury's identity then leaves a smaller system.
     """
     _, count, rank = bought.shape
-    right = ((1 + confidence) * bought.sum(axis=1) + pulls)[:, :, None]
     if count >= rank:
         return np.linalg.solve(np.eye(rank) + confidence * (bought.mT @ bought), right)[:, :, 0]
     inner = np.linalg.solve(np.eye(count) + confidence * (bought @ bought.mT), bought @ right)
     return (right - confidence * (bought.mT @ inner))[:, :, 0]
 
 
-def _solve_split_id(batches: Iterator[pa.RecordBatch], shared: np.ndarray) -> pa.RecordBatch:
-    """Add up the parts of one id's equations and solve them."""
-    equations, shards = 0, np.empty(0, np.int32)
-    for batch in batches:
-        equations += to_matrix(batch["equations"]).sum(axis=0).reshape(-1, len(shared))
-        shards = np.union1d(shards, pc.list_flatten(batch["shards"]))
-    solution = np.linalg.solve(shared + equations[:-1], equations[-1])
-    return pa.record_batch(
-        {
-            "original_id": batch["original_id"][:1],
-            "shards": to_lists(shards, [len(shards)]),
-            "embedding": to_vectors(solution[None]),
-        }
-    )
+def _solve_split_ids(ids: pa.RecordBatch, shared: np.ndarray, settings: FactorSettings) -> pa.Table:
+    """Solve summed equations: a matrix, then a row each for the right side and the anchor."""
+    terms = to_matrix(ids["terms"]).reshape(len(ids), -1, settings.rank)
+    rights, anchors = terms[:, -2], terms[:, -1]
+    solved = np.linalg.solve(shared + terms[:, :-2], rights[:, :, None])[:, :, 0]
+    return _results(ids["original_id"], solved, rights, anchors, settings.regularisation)

@@ -1,12 +1,13 @@
 """Distributed training of user and product embeddings together with a network over them.
 
-Examples are sharded by user. In an epoch every shard receives the parameters it touches, runs
-mini-batch descent on its own examples, and the shards' changes are added up (local SGD). Parameters
-are a table from start to end, and each epoch's table is kept in the run's folder, so a lost
-executor costs its tasks and a stopped run goes on from its last finished epoch.
+Examples are dealt at random into shards of a fixed number of batches. An epoch is a series of
+turns: a fixed number of shards each receive the network and the embeddings they touch, run
+mini-batch descent on their own examples, and their changes are merged (local SGD). More data thus
+means more turns and more steps. Parameters and Adam's moments are a table from start to end, so a
+lost executor costs its tasks and a stopped run goes on from its last finished epoch.
 
-A run's folder holds ``run.json`` (settings, sizes and the log), ``examples``, ``epochs/<n>`` and
-the best epoch's ``model``.
+A run's folder holds ``run.json`` (settings, sizes and the log), ``examples``, ``routes``, the best
+and the last of ``epochs/<n>``, and the best epoch's ``model``.
 """
 
 from cartlight.models.neural.runs import TrainingRun

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +37,7 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
 
 
 def shard_count(rows: int) -> int:
-    """How many shards ``rows`` make. It ignores the cluster, so a fit is the same everywhere."""
+    """How many shards to cut ``rows`` into, for work whose result does not depend on that."""
     needed = max(math.ceil(rows / MAX_SHARD_ROWS), 1)
     rounded = math.ceil(needed / SHARDS_PER_WAVE) * SHARDS_PER_WAVE
     return max(needed, min(rounded, rows // MIN_SHARD_ROWS))
@@ -50,13 +48,13 @@ def home_shard(key: ColumnOrName, shards: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(shards)).cast("int")
 
 
-def with_shard(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
+def with_shard(rows: DataFrame, key: str, n_rows: int, shards: int | None = None) -> DataFrame:
     """Add each row's ``shard``, keeping a key's rows together, and ``is_split`` where they aren't.
 
     A key with more than half a shard's rows is split over several shards by a hash of the whole
     row. There are at most twice as many such keys as shards, which decides if they are broadcast.
     """
-    shards = shard_count(n_rows)
+    shards = shards or shard_count(n_rows)
     piece_rows = math.ceil(n_rows / shards / 2) or 1
     hot = (
         rows.groupBy(key)
@@ -72,11 +70,6 @@ def with_shard(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
     )
 
 
-def to_shards(rows: DataFrame) -> DataFrame:
-    """A copy of each row for every ``shard`` in its list ``shards``."""
-    return rows.withColumn("shard", F.explode("shards")).drop("shards")
-
-
 def by_shard(rows: DataFrame, shards: int) -> GroupedData:
     """``rows`` grouped by ``shard``, with the shards dealt evenly to tasks."""
     return _deal(rows, shards).groupBy("shard")
@@ -97,19 +90,5 @@ def held_by_shard(rows: DataFrame, shards: int) -> Iterator[GroupedData]:
         held.unpersist()
 
 
-def sum_over_batches(
-    rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], size: int
-) -> np.ndarray:
-    """The sum of ``measure``, an array of ``size`` numbers, over all batches of ``rows``."""
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = sum((measure(batch).ravel() for batch in batches), np.zeros(size))
-        yield pa.record_batch({"cell": np.arange(size), "value": sums})
-
-    cells = rows.mapInArrow(partial_sums, "cell bigint, value double")
-    sums = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    return np.bincount(sums["cell"], sums["value"], size)
-
-
 def _deal(rows: DataFrame, shards: int) -> DataFrame:
     return rows.repartitionById(min(shards, MAX_TASKS), "shard")

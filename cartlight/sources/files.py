@@ -6,6 +6,7 @@ import json
 import uuid
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -37,11 +38,30 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
         stream.write(json.dumps(document, indent=2).encode() + b"\n")
     finally:
         stream.close()
-    rename = hadoop.Options.Rename
-    options = spark.sparkContext._gateway.new_array(rename, 1)
-    options[0] = rename.OVERWRITE
-    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
-    context.rename(file_system.makeQualified(draft), file_system.makeQualified(target), options)
+    _rename(spark, file_system, draft, target, "OVERWRITE")
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> bool:
+    """Rename a folder that the caller has just written to ``path``, unless that exists.
+
+    Of several writers exactly one succeeds. The others' drafts are removed.
+    """
+    file_system, target = locate(spark, path)
+    file_system.mkdirs(target.getParent())
+    try:
+        _rename(spark, file_system, locate(spark, draft)[1], target, "NONE")
+    except Py4JJavaError:
+        if not file_system.exists(target):
+            raise
+        remove(spark, draft)
+        return False
+    return True
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself has written."""
+    file_system, target = locate(spark, path)
+    file_system.delete(target, True)
 
 
 def read_json(spark: SparkSession, path: str) -> Any | None:
@@ -54,3 +74,11 @@ def read_json(spark: SparkSession, path: str) -> Any | None:
         return json.loads(bytes(stream.readAllBytes()))
     finally:
         stream.close()
+
+
+def _rename(spark: SparkSession, file_system: Any, source: Any, target: Any, option: str) -> None:
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = getattr(hadoop.Options.Rename, option)
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(file_system.makeQualified(source), file_system.makeQualified(target), options)
