@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartlight.errors import NoExamplesError, WriteConflictError
 from cartlight.models.neural import TrainingRun
 from cartlight.sources.keyed_table import KeyedTable
 from cartlight.sources.schemas import SCHEMAS, TEXT, struct_of
@@ -22,7 +23,11 @@ _SCHEMA = StructType([*SCHEMAS["model_versions"], *struct_of(description=TEXT, m
 
 
 class Registry:
-    """The registry in ``folder``. Each method that changes it changes all of its rows or none."""
+    """The registry in ``folder``.
+
+    Each method that changes it changes all of its rows or none, and fails if another writer has
+    come between its reading and its writing.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -42,6 +47,9 @@ class Registry:
 
     def register(self, run: TrainingRun, model_name: str = DEFAULT_MODEL_NAME) -> int:
         """Add a finished run as its model's next version. A known run keeps its version."""
+        if not run.is_trained:
+            raise NoExamplesError(f"run {run.run_id} learned nothing, so it is not registered")
+        read_at = self._table.revision
         own = self.versions().where(F.col("model_name") == model_name)
         same_run = F.when(F.col("run_id") == run.run_id, F.col("version"))
         highest, known = own.agg(F.max("version"), F.max(same_run)).first()
@@ -57,7 +65,7 @@ class Registry:
             "epochs": run.epochs,
             "model_folder": run.model_folder,
         }
-        self._upsert(small_table(self._spark, [entry], _SCHEMA))
+        self._upsert(small_table(self._spark, [entry], _SCHEMA), read_at)
         return entry["version"]
 
     def promote(
@@ -71,30 +79,34 @@ class Registry:
 
         A move to production archives the model's other production versions.
         """
-        if stage not in TARGET_STAGES:
-            raise ValueError(f"unknown stage {stage!r}; known: {', '.join(TARGET_STAGES)}")
         if version is not None and model_name is None:
             raise ValueError("a version can only be named together with its model")
-        versions = candidates = self.versions()
+        candidates = self.versions()
         if model_name is not None:
-            versions = candidates = versions.where(F.col("model_name") == model_name)
+            candidates = candidates.where(F.col("model_name") == model_name)
             if version is not None:
-                candidates = versions.where(F.col("version") == version)
+                candidates = candidates.where(F.col("version") == version)
             if candidates.isEmpty():
                 wanted = "version" if version is None else f"version {version}"
                 raise LookupError(f"model {model_name!r} has no {wanted} in the registry")
-
         targets = candidates.groupBy("model_name").agg(F.max("version").alias("version"))
-        is_target = F.col("is_target")
+        self.move(targets.withColumn("note", F.lit(description).cast("string")), stage)
+        return targets
+
+    def move(self, targets: DataFrame, stage: str = PRODUCTION) -> None:
+        """Move one version per model to ``stage``, described by its ``note`` if that is not null."""
+        if stage not in TARGET_STAGES:
+            raise ValueError(f"unknown stage {stage!r}; known: {', '.join(TARGET_STAGES)}")
+        read_at, is_target = self._table.revision, F.col("is_target")
         is_replaced = F.lit(stage == PRODUCTION) & (F.col("stage") == PRODUCTION)
-        note = F.lit(description) if description else F.concat(F.lit(f"{stage}: run "), "run_id")
+        note = F.coalesce("note", F.concat(F.lit(f"{stage}: run "), "run_id"))
         changes = {
             "stage": F.when(is_target, stage).otherwise(ARCHIVED),
             "description": F.when(is_target, note).otherwise(F.col("description")),
         }
-        affected = mark_targets(versions, targets).where(is_target | is_replaced)
-        self._upsert(affected.withColumns(changes))
-        return targets
+        affected = mark_targets(self.versions(), targets).where(is_target | is_replaced)
+        affected = affected.join(targets.select("model_name"), "model_name", "left_semi")
+        self._upsert(affected.withColumns(changes), read_at)
 
     def production(self, model_name: str = DEFAULT_MODEL_NAME) -> Row:
         """The model's version that is in production; ``model_folder`` says where it lies."""
@@ -104,8 +116,9 @@ class Registry:
             raise LookupError(f"model {model_name!r} has no version in production")
         return newest
 
-    def _upsert(self, rows: DataFrame) -> None:
-        self._table.upsert(rows, revision=(self._table.revision or 0) + 1)
+    def _upsert(self, rows: DataFrame, read_at: int | None) -> None:
+        if not self._table.upsert(rows, revision=(read_at or 0) + 1):
+            raise WriteConflictError(f"another job changed {self._table.folder} meanwhile: try again")
 
 
 def mark_targets(versions: DataFrame, targets: DataFrame) -> DataFrame:

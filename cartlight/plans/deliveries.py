@@ -1,42 +1,85 @@
-"""Keeping stored purchase counts current, one delivery of exports at a time."""
+"""Keeping stored purchase counts current, one delivery of exports at a time.
+
+A delivery is known by its files, never by its load times, so it may be late, partial or dated like
+an earlier one. Beside each revision of the counts lies a ledger of the files that it covers.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlight.errors import MissingColumnError
-from cartlight.operators.purchases import PAIR, purchases
+from cartlight.operators.purchases import PAIR, count_purchases, purchases
 from cartlight.sources.keyed_table import KeyedTable
-from cartlight.sources.scratch import scratch_folder
+from cartlight.sources.scratch import materialize, scratch_folder, write_table
 from cartlight.sources.tables import Tables
 
 _MICROS_PER_HOUR = 3_600_000_000
-
-
-def counts_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """Stored purchase counts. The revision is the load time they cover, in epoch microseconds."""
-    schema = "user_id bigint, product_id bigint, purchases bigint"
-    return KeyedTable(spark, folder, schema, PAIR, merge=[F.sum("purchases").alias("purchases")])
-
-
-def merge_delivery(counts: KeyedTable, orders: DataFrame, lines: DataFrame, until: int) -> None:
-    """Add the purchases that became complete after the table's revision and up to ``until``.
-
-    A purchase is complete once both its line and its order are loaded, whichever came late.
-    Merging up to a time that the table already covers changes nothing.
-    """
-    if counts.has(until):
-        return
-    orders, lines = orders.where(_loaded_by(until)), lines.where(_loaded_by(until))
-    if counts.revision is None:
-        counts.replace(_count(purchases(orders, lines)), until)
-        return
-    # Two joins with one small side each, instead of one join of the whole history.
-    is_old = _loaded_by(counts.revision)
-    new_lines = purchases(orders, lines.where(~is_old))
-    late_orders = purchases(orders.where(~is_old), lines.where(is_old))
-    counts.upsert(_count(new_lines.unionByName(late_orders)), until)
+_FILE = ["file_path", "file_size", "file_modification_time"]
+
+
+class StoredCounts:
+    """The purchase counts in ``folder``, kept by one writer from tables that are read from files."""
+
+    def __init__(self, folder: str, orders: DataFrame, line_tables: Sequence[DataFrame]):
+        spark, schema = orders.sparkSession, "user_id bigint, product_id bigint, purchases bigint"
+        self.table = KeyedTable(spark, folder, schema, PAIR, [F.sum("purchases").alias("purchases")])
+        self._orders = _with_files(orders)
+        self._lines = reduce(DataFrame.unionByName, map(_with_files, line_tables))
+        self._files = materialize(_ledger(self._orders, True).union(_ledger(self._lines, False)))
+        undated, self.latest_order = self._files.selectExpr(
+            "sum(undated)", "coalesce(max(if(has_orders, covered_until, null)), 0)"
+        ).first()
+        if undated:
+            raise MissingColumnError(f"{undated} rows have no loaded_at, so they are in no delivery")
+
+    def start(self, until: int) -> None:
+        """Count the purchases whose line and order were loaded by ``until``, in microseconds."""
+        old = count_purchases(*(rows.where(_loaded_by(until)) for rows in (self._orders, self._lines)))
+        covered = F.least("covered_until", F.lit(until))
+        write_table(self._files.withColumn("covered_until", covered), self._ledger_path(0))
+        self.table.replace(old, 0)
+
+    def merge(self) -> None:
+        """Add every purchase whose line or order the counts do not cover yet.
+
+        Merging the same files again changes nothing. If a merged file has been rewritten or
+        removed, nothing tells what it held, and everything is counted anew.
+        """
+        revision = self.table.revision + 1
+        merged = self.table.spark.read.parquet(self._ledger_path(revision - 1))
+        is_intact = merged.join(self._files, _FILE, "left_anti").isEmpty()
+        progress = merged.select(*_FILE, F.col("covered_until").alias("merged_until"))
+        unfinished = (
+            self._files.join(progress, _FILE, "left")
+            .where("merged_until is distinct from covered_until")
+            .groupBy("merged_until")
+            .agg(F.collect_list("file_path"))
+            .collect()
+        )
+        if is_intact and not unfinished:
+            return
+        write_table(self._files, self._ledger_path(revision))
+        if not is_intact:
+            self.table.replace(count_purchases(self._orders, self._lines), revision)
+            return
+
+        is_new = F.lit(False)
+        for until, paths in unfinished:
+            in_files = F.col("file_path").isin(paths)
+            is_new |= in_files if until is None else in_files & ~_loaded_by(until)
+        # Two joins with one small side each, instead of one join of the whole history.
+        new_lines = purchases(self._orders, self._lines.where(is_new))
+        late_orders = purchases(self._orders.where(is_new), self._lines.where(~is_new))
+        added = new_lines.unionByName(late_orders).groupBy(*PAIR)
+        self.table.upsert(added.agg(F.count("*").alias("purchases")), revision)
+
+    def _ledger_path(self, revision: int) -> str:
+        return f"{self.table.folder}/ledger/{revision}"
 
 
 def merge_interaction_counts(
@@ -45,38 +88,36 @@ def merge_interaction_counts(
     """Merge the latest deliveries into stored purchase counts, and show what that changed.
 
     If ``out_dir`` has no counts yet, they are first built from all but the last ``hours``.
+    Afterwards they always equal a full recount.
     """
-    tables = Tables(spark, data_dir)
-    orders, lines = tables["shop_orders"], tables.all_lines()
-    counts = counts_table(spark, f"{out_dir or scratch_folder(spark, 'merge')}/purchase_counts")
-    order_time, line_time = _latest_load(orders), _latest_load(lines)
-
-    if counts.revision is None:
-        merge_delivery(counts, orders, lines, order_time - hours * _MICROS_PER_HOUR)
-    before = counts.read().withColumnRenamed("purchases", "old_purchases")
-    merge_delivery(counts, orders, lines, max(order_time, line_time))
+    tables, folder = Tables(spark, data_dir), out_dir or scratch_folder(spark, "merge")
+    lines = tables["prior_lines"], tables["last_lines"]
+    counts = StoredCounts(f"{folder}/purchase_counts", tables["shop_orders"], lines)
+    if counts.table.revision is None:
+        counts.start(counts.latest_order - hours * _MICROS_PER_HOUR)
+    before = counts.table.read().withColumnRenamed("purchases", "old_purchases")
+    counts.merge()
 
     outcome = (
         F.when(F.col("old_purchases") == 0, "inserted")
         .when(F.col("old_purchases") == F.col("purchases"), "unchanged")
         .otherwise("updated")
     )
-    compared = counts.read().join(before, PAIR, "left").fillna(0, "old_purchases")
+    compared = counts.table.read().join(before, PAIR, "left").fillna(0, "old_purchases")
     return compared.select(*PAIR, "old_purchases", "purchases", outcome.alias("outcome"))
 
 
-def _latest_load(rows: DataFrame) -> int:
-    latest, undated = rows.selectExpr(
-        "unix_micros(max(loaded_at))", "count_if(loaded_at is null)"
-    ).first()
-    if undated:
-        raise MissingColumnError(f"{undated} rows have no loaded_at, so they are in no delivery")
-    return latest or 0
+def _with_files(rows: DataFrame) -> DataFrame:
+    return rows.select("*", *(F.col(f"_metadata.{name}") for name in _FILE))
 
 
-def _loaded_by(micros: int) -> Column:
-    return F.col("loaded_at") <= F.timestamp_micros(F.lit(micros))
+def _ledger(rows: DataFrame, has_orders: bool) -> DataFrame:
+    return rows.groupBy(*_FILE).agg(
+        F.expr("unix_micros(max(loaded_at)) as covered_until"),
+        F.expr("count_if(loaded_at is null) as undated"),
+        F.lit(has_orders).alias("has_orders"),
+    )
 
 
-def _count(bought: DataFrame) -> DataFrame:
-    return bought.groupBy(*PAIR).agg(F.count("*").alias("purchases"))
+def _loaded_by(micros: int) -> Column:
+    return F.col("loaded_at") <= F.timestamp_micros(F.lit(micros))

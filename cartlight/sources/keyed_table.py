@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from cartlight.sources.files import folder_size, read_json, write_json
+from cartlight.sources.files import folder_size, publish, read_json, remove, write_json
 from cartlight.sources.schemas import LONG
 from cartlight.sources.tables import small_table
 
@@ -16,15 +17,16 @@ MAX_LIVE_REVISIONS = 16
 
 
 class KeyedTable:
-    """Rows with a unique ``key``, changed by one writer in numbered revisions.
+    """Rows with a unique ``key``, changed in numbered revisions.
 
-    A revision writes only its own rows, to a folder of its own, and counts once ``_revisions.json``
-    lists it: a writer that dies midway changes nothing. A revision number that the table has
-    already reached is ignored, so a delivery or micro-batch can safely be replayed.
+    A revision writes only its own rows, claims its number by renaming their folder, and counts once
+    ``_revisions.json`` lists it: a writer that dies midway changes nothing. A number that is taken
+    is refused, so a replayed micro-batch changes nothing and a second writer can tell that it lost.
 
     Readers get each key's newest row or, with ``merge``, those aggregates over all of its rows,
-    such as sums of counts. Either way an upsert costs what its rows cost, not what the table does.
-    Revisions are folded together now and then; folders that are no longer listed can be expired.
+    such as sums of counts; keys that then fail ``keep`` are gone. Either way an upsert costs what
+    its rows cost, not what the table does. Revisions are folded together now and then, and a writer
+    removes those of its own that an earlier commit has folded.
     """
 
     def __init__(
@@ -34,6 +36,7 @@ class KeyedTable:
         schema: StructType | str,
         key: Sequence[str],
         merge: Sequence[Column] = (),
+        keep: str = "true",
     ):
         self.spark = spark
         self.folder = folder
@@ -41,6 +44,8 @@ class KeyedTable:
         self.key = list(key)
         values = [name for name in self.schema.names if name not in key]
         self._merge = merge or [F.max_by(name, "revision").alias(name) for name in values]
+        self._keep = keep
+        self._written: set[int] = set()
 
     @property
     def revision(self) -> int | None:
@@ -52,29 +57,32 @@ class KeyedTable:
         return any(number >= revision for number in self._live())
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those with one of ``keys``. Later revisions leave it unchanged."""
+        """The current rows, or those with one of ``keys``. The next revision leaves it unchanged."""
         live = self._live()
         rows = self._scan(live)
         if keys is not None:
             rows = rows.join(keys.select(*self.key).distinct(), self.key, "left_semi")
         return (self._one_per_key(rows) if len(live) > 1 else rows).select(*self.schema.names)
 
-    def upsert(self, rows: DataFrame, revision: int) -> None:
-        """Insert ``rows``, one per key, or merge them with the stored rows that have their keys."""
+    def upsert(self, rows: DataFrame, revision: int) -> bool:
+        """Insert ``rows``, one per key, or merge them with the stored rows that have their keys.
+
+        Returns False, having changed nothing, if ``revision`` was taken.
+        """
         kept = self._live()
         if len(kept) >= MAX_LIVE_REVISIONS:
             start = self._fold_start(kept)
             newest = rows.to(self.schema).withColumn("revision", F.lit(revision))
             rows = self._one_per_key(self._scan(kept[start:]).unionByName(newest))
-            kept = kept[:start]
-        self._commit(rows, revision, kept)
+            rows, kept = rows.sort(*self.key), kept[:start]
+        return self._commit(rows, revision, kept)
 
-    def replace(self, rows: DataFrame, revision: int) -> None:
-        """Make ``rows`` the whole table."""
-        self._commit(rows, revision, [])
+    def replace(self, rows: DataFrame, revision: int) -> bool:
+        """Make ``rows`` the whole table, unless ``revision`` was taken."""
+        return self._commit(rows, revision, [])
 
     def _one_per_key(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.key).agg(*self._merge)
+        return rows.groupBy(*self.key).agg(*self._merge).where(self._keep)
 
     def _fold_start(self, live: list[int]) -> int:
         """A revision is rewritten only once those after it are as large, so a big one seldom is."""
@@ -95,11 +103,21 @@ class KeyedTable:
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
         return reader.parquet(*map(self._path, revisions))
 
-    def _commit(self, rows: DataFrame, revision: int, kept: list[int]) -> None:
+    def _commit(self, rows: DataFrame, revision: int, kept: list[int]) -> bool:
         if self.has(revision):
-            return
-        rows.to(self.schema).write.parquet(self._path(revision), mode="overwrite")
-        write_json(self.spark, f"{self.folder}/_revisions.json", [*kept, revision])
+            return False
+        draft = f"{self.folder}/draft-{uuid.uuid4().hex}"
+        rows.to(self.schema).write.parquet(draft)
+        write_json(self.spark, f"{draft}/_revisions.json", [*kept, revision])
+        is_own, folded = publish(self.spark, draft, self._path(revision)), self._written - {*self._live()}
+        if not self.has(revision):
+            # Whoever claimed the number may have died before listing it.
+            listed = read_json(self.spark, f"{self._path(revision)}/_revisions.json")
+            write_json(self.spark, f"{self.folder}/_revisions.json", listed)
+        for number in folded:
+            remove(self.spark, self._path(number))
+        self._written = self._written - folded | ({revision} if is_own else set())
+        return is_own
 
 
 class AppendOnlyTable(KeyedTable):
