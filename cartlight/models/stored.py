@@ -27,6 +27,8 @@ SERVING = "serving"
 # Networks are sent to every task, so their total number of weights is checked on loading.
 MAX_WEIGHTS = 1 << 24
 
+_WEIGHTS = "sum(size(flatten(weights)))"
+
 
 @dataclass(frozen=True)
 class StoredModel:
@@ -42,6 +44,13 @@ class StoredModel:
         users, items = (_model_table(spark, folder, f"{side}_vectors") for side in ID_COLUMNS)
         return cls(users, items, network and load_networks(spark, folder, [network])[network])
 
+    @classmethod
+    def load_kept(cls, spark: SparkSession, folder: str, model_id: int, network: str) -> StoredModel:
+        """Read one of the several models whose vectors share the tables of ``folder``."""
+        tables = (_model_table(spark, folder, f"stored_{side}_vectors") for side in ID_COLUMNS)
+        users, items = (own.where(F.col("model_id") == model_id).drop("model_id") for own in tables)
+        return cls(users, items, load_networks(spark, folder, [network])[network])
+
     @cached_property
     def catalogue(self) -> Catalogue:
         """The products, prepared once for all the lists asked of this model."""
@@ -80,19 +89,28 @@ class StoredModel:
 
     def logits(self, pairs: DataFrame, networks: Mapping[str, Network]) -> DataFrame:
         """A row with ``network`` and ``logit`` per network and pair that has both embeddings."""
-        return score_pairs(pairs, self.users, self.catalogue.joinable(), networks)
-
-
-def load_networks(
-    spark: SparkSession, folder: str, names: Sequence[str] | None = None
-) -> dict[str, Network]:
-    """The named networks of a model folder, or all of them, shaped as they are stored."""
-    layers = _model_table(spark, folder, "net_layers")
-    if names is not None:
-        layers = layers.where(F.col("network").isin(list(names)))
-    weights = layers.agg(F.sum(F.size(F.flatten("weights")))).first()[0] or 0
+        return score_pairs(pairs, self.users, self.items, networks)
+
+
+def network_groups(spark: SparkSession, folder: str) -> list[list[str]]:
+    """The names of all networks of a model folder, in groups that can be loaded together."""
+    sizes = _model_table(spark, folder, "net_layers").groupBy("network").agg(F.expr(_WEIGHTS))
+    groups, room = [[]], MAX_WEIGHTS
+    for name, weights in sorted(sizes.collect()):
+        if weights > room and groups[-1]:
+            groups.append([])
+            room = MAX_WEIGHTS
+        groups[-1].append(name)
+        room -= weights
+    return groups
+
+
+def load_networks(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, Network]:
+    """The named networks of a model folder, shaped as they are stored."""
+    layers = _model_table(spark, folder, "net_layers").where(F.col("network").isin(list(names)))
+    weights = layers.selectExpr(_WEIGHTS).first()[0] or 0
     if weights > MAX_WEIGHTS:
-        raise ValueError(f"{weights} weights exceed {MAX_WEIGHTS}: load fewer networks at a time")
+        raise ValueError(f"{weights} weights exceed the {MAX_WEIGHTS} that a task can be sent")
 
     networks: dict[str, dict[int, Layer]] = {}
     for row in layers.toArrow().sort_by("layer").to_pylist():

@@ -2,21 +2,32 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlight.functions.arrow import to_lists
 from cartlight.functions.columns import ratio, total
-from cartlight.operators.purchases import PAIR, by_side, one_side, side_totals, with_totals
-from cartlight.sources.scratch import materialize
-
-PAIRS_PER_PEELING_TASK = 2_000_000
-
-_WIDENING = 2
+from cartlight.operators.components import connected_components
+from cartlight.operators.ordering import with_position
+from cartlight.operators.purchases import (
+    ID_COLUMNS,
+    PAIR,
+    SIDED_ID,
+    by_side,
+    one_side,
+    side_totals,
+    with_totals,
+)
+from cartlight.sources.scratch import discard, materialize
+
+PAIRS_PER_PEELING_TASK = 250_000
+# An id is fragile if, without its heaviest pair, it has less than this many times the minimum.
+FRAGILE_BELOW = 2
 
 
 def active_pairs(counts: DataFrame, min_user: int, min_item: int) -> DataFrame:
@@ -70,32 +81,55 @@ def shape_by_threshold(counts: DataFrame, thresholds: Sequence[int]) -> DataFram
 def core_pairs(counts: DataFrame, minimum: int) -> DataFrame:
     """The largest set of pairs in which every user and product has ``minimum`` purchases.
 
-    Removing an id can doom its partners, in chains of any length. To avoid a pass over the table
-    per link, each pass hands the pairs of ids close to the minimum to tasks that follow chains
-    locally. What counts as close widens with every pass.
+    The pairs are written once. What shrinks is the table of the remaining ids' totals: each pass
+    finds doomed ids and subtracts just their pairs from their partners.
     """
-    close = minimum
-    while True:
-        counts = materialize(counts)
-        totals = materialize(side_totals(counts))
-        close *= _WIDENING
-        is_close = F.col("total") < float(close)
-        lowest, pairs_at_most = totals.where(is_close).agg(F.min("total"), F.sum("total")).first()
-        if lowest is None or lowest >= minimum:
-            return counts
-        tasks = math.ceil(pairs_at_most / PAIRS_PER_PEELING_TASK)
-        doomed = (
-            with_totals(counts, totals)
-            .where(F.least("user_purchases", "product_purchases") < float(close))
-            .withColumn("task", F.pmod(F.xxhash64(*PAIR), F.lit(tasks)))
-            .groupBy("task")
-            .applyInArrow(lambda pairs: _peel(pairs, minimum), "side string, original_id bigint")
+    counts = materialize(counts)
+    sides = by_side(counts, "purchases").groupBy(*SIDED_ID)
+    totals = sides.agg(F.sum("purchases").alias("total"), F.max("purchases").alias("heaviest"))
+    totals = materialize(totals)
+    while not totals.where(F.col("total") < minimum).isEmpty():
+        doomed = _doomed_ids(counts, totals, minimum)
+        gone = (counts.join(one_side(doomed, side), key, "left_semi") for side, key in ID_COLUMNS.items())
+        losses = by_side(reduce(DataFrame.unionByName, gone), "-purchases as total")
+        left = (
+            totals.unionByName(losses, allowMissingColumns=True)
+            .groupBy(*SIDED_ID)
+            .agg(F.sum("total").alias("total"), F.max("heaviest").alias("heaviest"))
+            .where("heaviest is not null")
         )
-        counts = _without(counts, materialize(doomed))
+        totals, earlier = materialize(left.join(doomed, SIDED_ID, "left_anti")), totals
+        discard(earlier, doomed)
+    users, items = (one_side(totals, side) for side in ID_COLUMNS)
+    kept = counts.join(users, "user_id", "left_semi").join(items, "product_id", "left_semi")
+    return kept.select(*counts.columns)
+
+
+def _doomed_ids(counts: DataFrame, totals: DataFrame, minimum: int) -> DataFrame:
+    """The ids below ``minimum``, and those that chains of removals lead to from them.
+
+    A chain runs through fragile ids, which the loss of a pair or two would doom. Pairs between such
+    ids are ordered by connected component and cut into tasks, so that one task follows a chain to
+    its end however large the table is. A component too large for a task is cut by user.
+    """
+    fragile = totals.where(F.col("total") - F.col("heaviest") < FRAGILE_BELOW * minimum)
+    pairs = materialize(with_totals(counts, fragile.drop("heaviest")))
+    # A collision of these hashes would only join two components.
+    user, item = (F.xxhash64(F.lit(side), key).alias(side) for side, key in ID_COLUMNS.items())
+    rooted = pairs.withColumn("node", user).join(connected_components(pairs.select(user, item)), "node", "left")
+    peeled = (
+        with_position(rooted, [F.coalesce("root", "node"), *PAIR])
+        .groupBy(F.expr(f"position div {PAIRS_PER_PEELING_TASK}"))
+        .applyInArrow(lambda own: _peel(own, minimum), "side string, original_id bigint")
+    )
+    below = totals.where(F.col("total") < minimum).select(*SIDED_ID)
+    doomed = materialize(below.union(peeled).distinct())
+    discard(pairs)
+    return doomed
 
 
 def _peel(pairs: pa.Table, minimum: int) -> pa.Table:
-    """The ids that fall below ``minimum`` through removals among these pairs alone.
+    """The ids that fall below ``minimum`` through removals among these pairs alone, wave by wave.
 
     Pairs held by other tasks can only lower a total further, so every id found is truly doomed.
     """
@@ -106,20 +140,18 @@ def _peel(pairs: pa.Table, minimum: int) -> pa.Table:
     left[ends] = np.concatenate([pairs["user_purchases"], pairs["product_purchases"]])
 
     by_end = np.argsort(ends)
-    partners = np.roll(ends, len(pairs))[by_end]
-    purchases = np.tile(pairs["purchases"].to_numpy(), 2)[by_end]
-    starts = np.searchsorted(ends[by_end], np.arange(len(left) + 1))
+    partners = np.roll(ends, len(pairs))
+    purchases = np.tile(pairs["purchases"].to_numpy(), 2)
+    pairs_of = to_lists(by_end, np.bincount(ends))
 
     is_doomed = left < minimum
-    waiting = np.flatnonzero(is_doomed).tolist()
-    while waiting:
-        node = waiting.pop()
-        own = slice(starts[node], starts[node + 1])
-        hit = partners[own]
-        left[hit] -= purchases[own]
-        fallen = hit[(left[hit] < minimum) & ~is_doomed[hit]]
-        is_doomed[fallen] = True
-        waiting.extend(fallen)
+    wave = np.flatnonzero(is_doomed)
+    while len(wave):
+        lost = pairs_of.take(wave).flatten().to_numpy()
+        np.subtract.at(left, partners[lost], purchases[lost])
+        hit = np.unique(partners[lost])
+        wave = hit[(left[hit] < minimum) & ~is_doomed[hit]]
+        is_doomed[wave] = True
     sides = np.repeat(["user", "item"], [len(users), len(items)])
     return pa.table({"side": sides, "original_id": np.r_[users, items]}).filter(is_doomed)
 

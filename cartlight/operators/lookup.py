@@ -2,22 +2,58 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlight.sources.scratch import materialize
+
 HOT_KEYS = 1_024
 
+# A few keys are located to within this many bits, and then described by so many ranges at most.
+CELL_BITS = 10
+MAX_CELLS = 1 << 18
+MAX_RANGES = 64
+
 
 def look_up(
-    rows: DataFrame, table: DataFrame, key: str, frequency: str, how: str = "inner"
+    rows: DataFrame, table: DataFrame, key: str, frequency: str | None = None, how: str = "inner"
 ) -> DataFrame:
     """An inner or left join of ``rows`` with ``table``, which has one row per ``key``.
 
-    The column ``frequency`` of ``table`` tells how often each key occurs in ``rows``. The
-    ``HOT_KEYS`` most frequent are broadcast, so their rows stay where they are, and every key that
-    is shuffled holds under a thousandth of the rows. Both inputs are read twice and should be
-    written tables.
+    The ``HOT_KEYS`` most frequent keys are broadcast, so their rows stay where they are, and every
+    key that is shuffled holds under a thousandth of the rows. The keys of ``rows`` are counted for
+    this, unless the column ``frequency`` of ``table`` already tells how often each occurs. Both
+    inputs are read more than once and should be written tables.
+    """
+    if frequency:
+        hot = table.orderBy(F.desc(frequency), key).limit(HOT_KEYS)
+    else:
+        counted = rows.groupBy(key).agg(F.count("*").alias("_rows"))
+        keys = materialize(counted.orderBy(F.desc("_rows"), key).limit(HOT_KEYS).select(key))
+        found = table.join(F.broadcast(keys), key, "left_semi")
+        hot = keys.join(F.broadcast(found), key, how)
+    hot = F.broadcast(hot.withColumnRenamed(key, "_hot"))
+    is_hot = F.col(key).eqNullSafe(F.col("_hot"))
+    others = rows.join(hot, is_hot, "left_anti").join(table, key, how)
+    return others.unionByName(rows.join(hot, is_hot).drop("_hot"))
+
+
+def near_keys(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """``table`` without the ranges of the integer ``key`` in which ``keys`` has no row.
+
+    The ranges reach the scan, so of a table that is sorted by the key only the pages around the
+    wanted keys are read. Keys in more than ``MAX_CELLS`` places are not worth describing.
     """
-    hot = F.broadcast(table.orderBy(F.desc(frequency), key).limit(HOT_KEYS))
-    others = rows.join(hot, key, "left_anti").join(table, key, how)
-    return rows.join(hot, key).unionByName(others)
+    cell = F.shiftright(F.col(key).cast("bigint"), CELL_BITS).alias("cell")
+    cells = keys.select(cell).dropna().distinct().orderBy("cell").limit(MAX_CELLS)
+    cells = cells.toArrow()["cell"].to_numpy()
+    if len(cells) == MAX_CELLS:
+        return table
+    widest_gaps = np.sort(np.argsort(-np.diff(cells))[: MAX_RANGES - 1])
+    ranges = [
+        f"{key} between {int(own[0]) << CELL_BITS} and {(int(own[-1]) + 1 << CELL_BITS) - 1}"
+        for own in np.split(cells, widest_gaps + 1)
+        if len(own)
+    ]
+    return table.where(" or ".join(ranges) or "false")

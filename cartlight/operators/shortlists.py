@@ -1,44 +1,55 @@
 """Approximate top-k lists for catalogues too large to score in full for every user.
 
-A sample of users, the scouts, is scored against the whole catalogue. Users are grouped into
-neighbourhoods by their embeddings, and each neighbourhood shortlists what its nearest scouts liked.
-Everyone is then scored exactly, but only against their shortlist. A second sample measures how long
-shortlists must be to reach the wanted recall. If no length does, more scouts are sent, and in the
-end the whole catalogue is scored after all.
+Users with similar embeddings form small neighbourhoods. Only a neighbourhood's centre is scored
+against the whole catalogue, and its best products are the shortlist against which the neighbours
+are scored exactly. A sample of users, also scored in full, tells how long shortlists must be to
+reach the wanted recall. The less alike neighbours' tastes are, the longer they get.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cartlight.functions.arrow import to_matrix
+from cartlight.functions.arrow import to_matrix, to_vectors
 from cartlight.functions.columns import seeded_hash
+from cartlight.functions.descent import sum_by_key
 from cartlight.functions.top_k import block_scorer
-from cartlight.operators.catalogue import LISTS_SCHEMA, Catalogue, best_lists, item_block
+from cartlight.operators.catalogue import (
+    LISTS_SCHEMA,
+    Catalogue,
+    best_lists,
+    explode_lists,
+    item_block,
+)
 from cartlight.operators.sampling import DEFAULT_SEED
-from cartlight.operators.sharding import spread
+from cartlight.operators.sharding import by_shard, home_shard, task_count
+from cartlight.sources.scratch import discard, materialize
 
 DEFAULT_RECALL = 0.98
 
-SCOUT_COUNTS = (128, 1024, 4096)
-AUDITED_USERS = 128
-SCOUTS_PER_NEIGHBOURHOOD = 16
-# Scouts list this many products, so all shortlists together hold at most 4096 * 64.
-SCOUTED_DEPTH = 64
+USERS_PER_NEIGHBOURHOOD = 32
+# Users are dealt at random to tasks of this size, and each task clusters its own.
+USERS_PER_CLUSTERING = 1 << 14
+# The audit estimates a share, so its error depends on its own size and not on that of the table.
+AUDITED_USERS = 512
+# Shortlists are first tried at this many times k, and then grow by this factor.
+GROWTH = 8
 
 _CLUSTERING_PASSES = 5
 
 
 class Shortlists(NamedTuple):
-    """Row i of ``product_ids`` is the shortlist of the users nearest to ``centres[i]``."""
+    """Users with their ``neighbourhood``, and its ``length`` rows of (neighbourhood, product_id)."""
 
-    centres: np.ndarray
-    product_ids: np.ndarray
+    users: DataFrame
+    products: DataFrame
+    length: int
 
 
 def approximate_top_k(
@@ -49,71 +60,59 @@ def approximate_top_k(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Like ``catalogue.top_k``, with true scores, but finding about ``recall`` of the entries."""
-    shortlists = find_shortlists(catalogue, users, k, recall, seed)
-    if shortlists is None:
-        return catalogue.top_k(users, k)
+    shortlists, network = find_shortlists(catalogue, users, k, recall, seed), catalogue.network
+    if not shortlists.length:
+        return users.sparkSession.createDataFrame([], LISTS_SCHEMA)
 
-    spark, network = users.sparkSession, catalogue.network
-    wanted = spark.createDataFrame(pa.table({"product_id": np.unique(shortlists.product_ids)}))
-    pool = item_block(catalogue.items.join(wanted, "product_id", "left_semi").toArrow())
-    shared = spark.sparkContext.broadcast((*shortlists, *pool))
+    def score(neighbours: pa.Table, listed: pa.Table) -> pa.Table:
+        product_ids, vectors = item_block(listed)
+        lists = best_lists(block_scorer(vectors, network), product_ids, neighbours, k)
+        return pa.Table.from_batches(lists)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centres, listed, pool_ids, pool_vectors = shared.value
-        for batch in batches:
-            homes = _distances(to_matrix(batch["embedding"]), centres).argmin(axis=1)
-            for home in np.unique(homes):
-                vectors = pool_vectors[np.searchsorted(pool_ids, listed[home])]
-                neighbours = batch.filter(homes == home)
-                yield from best_lists(block_scorer(vectors, network), listed[home], neighbours, k)
-
-    return spread(users.select("user_id", "embedding"), "user_id").mapInArrow(score, LISTS_SCHEMA)
+    neighbours, listed = (
+        rows.repartition(task_count(users.sparkSession), "neighbourhood").groupBy("neighbourhood")
+        for rows in (shortlists.users, shortlists.products.join(catalogue.joinable(), "product_id"))
+    )
+    return neighbours.cogroup(listed).applyInArrow(score, LISTS_SCHEMA)
 
 
 def find_shortlists(
     catalogue: Catalogue, users: DataFrame, k: int, recall: float, seed: int
-) -> Shortlists | None:
-    """The shortest shortlists that reach ``recall`` on the audited users, if there are any."""
-    if not k <= SCOUTED_DEPTH < catalogue.size:
-        return None
-    in_random_order = users.orderBy(seeded_hash(seed, "scouts", "user_id"), "user_id")
-    for n_scouts in SCOUT_COUNTS:
-        sample = in_random_order.limit(n_scouts + AUDITED_USERS)
-        scored = catalogue.top_k(sample, SCOUTED_DEPTH).join(sample, "user_id")
-        rows = scored.withColumn("lot", seeded_hash(seed, "audit", "user_id")).toArrow()
-        if len(rows) < n_scouts + AUDITED_USERS:
-            return None
-        rows = rows.sort_by("lot")
-        scouts, audited = np.split(to_matrix(rows["embedding"]), [n_scouts])
-        scouted, truth = np.split(to_matrix(rows["product_ids"], np.int64), [n_scouts])
-
-        centres = _cluster(scouts, n_scouts // SCOUTS_PER_NEIGHBOURHOOD)
-        ranked = np.stack([_by_promise(scouted, row) for row in _distances(centres, scouts)])
-        homes = _distances(audited, centres).argmin(axis=1)
-        found = [np.isin(ranked[home], own[:k]) for home, own in zip(homes, truth, strict=True)]
-        length = np.searchsorted(np.sum(found, axis=0).cumsum(), recall * k * len(audited)) + 1
-        if length <= ranked.shape[1]:
-            return Shortlists(centres, np.sort(ranked[:, : max(length, k)], axis=1))
-    return None
-
-
-def _by_promise(scouted: np.ndarray, distances: np.ndarray) -> np.ndarray:
-    """The scouted products, those first that near scouts ranked high."""
-    nearness = 1 / (1 + np.argsort(np.argsort(distances)))
-    votes = np.outer(nearness, 1 / np.arange(1, scouted.shape[1] + 1) ** 2)
-    product_ids, entry = np.unique(scouted.ravel(), return_inverse=True)
-    return product_ids[np.argsort(-np.bincount(entry, votes.ravel()), kind="stable")]
-
-
-def _cluster(points: np.ndarray, count: int) -> np.ndarray:
-    centres = points[:count].copy()
+) -> Shortlists:
+    """The shortest shortlists that hold ``recall`` of the audited users' exact lists."""
+    users = users.select("user_id", "embedding", seeded_hash(seed, "audit", "user_id").alias("lot"))
+    tasks = math.ceil(users.count() / USERS_PER_CLUSTERING) or 1
+    schema = "user_id bigint, embedding array<float>, lot bigint, neighbourhood bigint"
+    dealt = by_shard(users.withColumn("shard", home_shard("user_id", tasks)), tasks)
+    clustered = materialize(dealt.applyInArrow(_cluster, schema))
+    users = clustered.where("user_id is not null")
+    centres = clustered.where("user_id is null").selectExpr("neighbourhood as user_id", "embedding")
+
+    audited = users.orderBy("lot", "user_id").limit(AUDITED_USERS)
+    exact = explode_lists(catalogue.top_k(audited, k)).join(F.broadcast(audited), "user_id")
+    exact = materialize(exact.select("neighbourhood", "product_id"))
+    wanted, depth = math.ceil(recall * exact.count()), k * GROWTH
+    while True:
+        ranked = explode_lists(catalogue.top_k(centres, depth))
+        ranked = materialize(ranked.selectExpr("user_id as neighbourhood", "product_id", "rank"))
+        found = ranked.join(F.broadcast(exact), exact.columns).select("rank").toArrow()["rank"]
+        if len(found) >= wanted or depth >= catalogue.size:
+            length = int(np.sort(found)[:wanted].max(initial=0))
+            return Shortlists(users, ranked.where(F.col("rank") <= length), length)
+        discard(ranked)
+        depth *= GROWTH
+
+
+def _cluster(users: pa.Table) -> pa.Table:
+    """The users with their neighbourhood by k-means, then each centre as a row without a user."""
+    users = users.drop_columns("shard").sort_by([("lot", "descending"), ("user_id", "ascending")])
+    points = to_matrix(users["embedding"])
+    centres = points[: math.ceil(len(points) / USERS_PER_NEIGHBOURHOOD)]
     for _ in range(_CLUSTERING_PASSES):
-        homes = _distances(points, centres).argmin(axis=1)
-        for home in np.unique(homes):
-            centres[home] = points[homes == home].mean(axis=0)
-    return centres
-
-
-def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Squared distances up to a constant per point, which is enough to find its nearest."""
-    return (others * others).sum(axis=1) - 2 * points @ others.T
+        nearest = ((centres * centres).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
+        _, founders, homes, sizes = np.unique(nearest, True, True, True)
+        centres = sum_by_key(homes, points)[1] / sizes[:, None]
+    names = users["user_id"].take(founders)
+    centre_rows = pa.table({"embedding": to_vectors(centres), "neighbourhood": names})
+    placed = users.append_column("neighbourhood", names.take(homes))
+    return pa.concat_tables([placed, centre_rows], promote_options="permissive")

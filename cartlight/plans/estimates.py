@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +23,9 @@ VOLUME_SKETCH_BITS = 16
 BUYER_SKETCH_BITS = 14
 # A quantile's rank is off by at most one in this many values.
 QUANTILE_ACCURACY = 1000
-# A product's count is off by at most 3.5 lines in this many.
-TRACKED_PRODUCTS = 20_000
+# A product's count is off by at most one line in this many.
+TRACKED_PRODUCTS = 4_000
+BATCHES_PER_MERGE = 32
 # The tasks' sketches are first merged into this many, so that no one task has to merge them all.
 SKETCH_GROUPS = 512
 
@@ -81,28 +86,34 @@ def approx_profile_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_best_sellers(spark: SparkSession, data_dir: str, n: int = MAX_K) -> DataFrame:
-    """Find the best sellers with a frequent-items sketch, whose size ignores the catalogue's.
+    """Find the best sellers in one pass, with a summary whose size ignores the catalogue's.
 
-    The sketch names only products that clearly stand out. If sales are so even that it names too
-    few, they are counted exactly instead.
+    Each task keeps the Misra-Gries summary of its lines, and the summaries are added up. A summary
+    keeps its products even at count 0, so there are ``n`` rows however even the sales are.
     """
-    lines = Tables(spark, data_dir)["prior_lines"].where("product_id is not null")
-    tracked = max(n, TRACKED_PRODUCTS)
-    sketches = _in_groups(lines).agg(
-        F.expr(f"approx_top_k_accumulate(product_id, {tracked}) as sketch"),
-        F.count("*").alias("n_lines"),
-    )
-    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {n}) as top")
-    # Spark cannot combine zero sketches, and with a grouping key an empty task never has to.
-    merged = sketches.groupBy(F.lit(True).alias("all")).agg(top, F.sum("n_lines").alias("n_lines"))
-    sketched = materialize(merged)
-    named, total_lines = sketched.select(F.size("top"), "n_lines").first() or (0, 0)
-    if named == n:
-        counts = sketched.selectExpr("inline(top) as (product_id, estimate)")
-    else:
-        counts = lines.groupBy("product_id").agg(F.count("*").alias("estimate"))
-    ranked = top_list(counts, "estimate", "product_id", n)
-    return ranked.select(F.inline("top"), F.lit(total_lines).cast("long").alias("total_lines"))
+    lines = Tables(spark, data_dir)["prior_lines"].select("product_id").dropna()
+    summarise = partial(_frequent_products, max(n, TRACKED_PRODUCTS))
+    summaries = lines.mapInArrow(summarise, "product_id bigint, estimate bigint")
+    counts = summaries.groupBy("product_id").agg(F.sum("estimate").alias("estimate"))
+    counts = materialize(counts)
+    named = counts.dropna().withColumn("estimate", F.greatest("estimate", F.lit(1)))
+    total_lines = counts.agg(F.sum("estimate")).scalar().alias("total_lines")
+    return top_list(named, "estimate", "product_id", n).select(F.inline("top"), total_lines)
+
+
+def _frequent_products(tracked: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``tracked`` products with their lowered counts, and all other lines under a null id."""
+    products, counts, n_lines = np.empty(0, np.int64), np.empty(0, np.int64), 0
+    for some in batched(batches, BATCHES_PER_MERGE):
+        sold = np.concatenate([batch["product_id"] for batch in some])
+        n_lines += len(sold)
+        products, entry = np.unique(np.r_[products, sold], return_inverse=True)
+        counts = np.bincount(entry, np.r_[counts, np.ones(len(sold))]).astype(np.int64)
+        kept, dropped = np.split(np.argsort(-counts, kind="stable"), [tracked])
+        products, counts = products[kept], counts[kept] - counts[dropped].max(initial=0)
+    estimates = np.r_[counts, n_lines - counts.sum()]
+    ids = pa.array([*products.tolist(), None], pa.int64())
+    yield pa.record_batch({"product_id": ids, "estimate": estimates})
 
 
 def _in_groups(rows: DataFrame) -> GroupedData:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlight.functions.columns import log_loss, ratio, sigmoid, total
-from cartlight.models.stored import StoredModel, load_networks
+from cartlight.models.stored import StoredModel, load_networks, network_groups
 from cartlight.operators import profile
 from cartlight.operators.features import orders_per_user
 from cartlight.operators.ordering import with_position
@@ -152,4 +154,6 @@ def recommendation_popularity_bias(
 
 def _score_with_all_networks(pairs: DataFrame, model_dir: str) -> DataFrame:
     model = StoredModel.load(pairs.sparkSession, model_dir, network=None)
-    return model.logits(pairs, load_networks(pairs.sparkSession, model_dir))
+    groups = network_groups(pairs.sparkSession, model_dir)
+    scored = (model.logits(pairs, load_networks(pairs.sparkSession, model_dir, own)) for own in groups)
+    return reduce(DataFrame.union, scored)

@@ -57,6 +57,9 @@ SCHEMAS = {
         norm=struct_of(mean=FLOATS, variance=FLOATS, gain=FLOATS, shift=FLOATS),
         activation=TEXT,
     ),
+    "stored_models": struct_of(model_id=LONG, run_id=TEXT, network=TEXT),
+    "stored_user_vectors": struct_of(user_id=LONG, model_id=LONG, embedding=FLOATS),
+    "stored_item_vectors": struct_of(product_id=LONG, model_id=LONG, embedding=FLOATS),
     "rec_requests": struct_of(request_id=LONG, user_id=LONG, k=LONG, requested_at=TIME),
     "model_versions": struct_of(
         run_id=TEXT,
