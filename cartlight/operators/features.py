@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlight.functions.columns import finite, ratio
-from cartlight.operators.purchases import bought_pairs, order_owners
+from cartlight.functions.columns import finite
+from cartlight.operators.purchases import order_owners
 
 LINE_MEANS = {"reorder_rate": "reordered", "avg_add_to_cart": "add_to_cart_order"}
 ORDER_MEANS = {"avg_order_dow": "order_dow", "avg_order_hour": "order_hour_of_day"}
@@ -17,46 +17,21 @@ FEATURES = (*COUNTS, *MEANS)
 ACTIVE_WITHIN_DAYS = 30
 
 
-def user_features(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The seven ``FEATURES`` of each user with a purchase.
+def user_features(orders: DataFrame, lines: DataFrame, *more: Column) -> DataFrame:
+    """The seven ``FEATURES`` of each user with a purchase, and ``more`` aggregates of their lines.
 
-    Means weigh each purchase equally and skip nulls. Lines are summed per order before they are
-    shuffled, which also makes the number of orders a plain count rather than a distinct one.
+    Means weigh each purchase equally and skip nulls. Lines and orders are read and linked once. The
+    distinct counts combine per order and per product first, so a busy user is spread over tasks.
     """
-    terms = line_terms(lines)
-    sums = [F.sum(name).alias(name) for name in terms.columns if name != "order_id"]
-    baskets = order_terms(terms.groupBy("order_id").agg(*sums), orders)
-    products = bought_pairs(orders, lines).selectExpr("user_id", "1L as n_unique_items")
-    return add_up_features(baskets.selectExpr("*", "1L as n_orders"), products)
-
-
-def line_terms(lines: DataFrame) -> DataFrame:
-    """The order_id of each line with a product, and what the line adds to its user's sums."""
-    terms = ["1L as n_items"]
-    for column in LINE_MEANS.values():
-        terms.append(f"double({column}) as sum_{column}")
-        terms.append(f"bigint({column} is not null) as n_{column}")
-    return lines.where("product_id is not null").selectExpr("order_id", *terms)
-
-
-def order_terms(baskets: DataFrame, orders: DataFrame) -> DataFrame:
-    """Add to summed ``line_terms`` their user, and their order's weekday and hour once per line."""
-    terms = []
-    for column in ORDER_MEANS.values():
-        terms.append(f"double({column}) * n_items as sum_{column}")
-        terms.append(f"if({column} is null, 0, n_items) as n_{column}")
-    linked = baskets.join(order_owners(orders, *ORDER_MEANS.values()), "order_id")
-    return linked.selectExpr("user_id", *baskets.columns, *terms)
-
-
-def add_up_features(baskets: DataFrame, distinct_counts: DataFrame) -> DataFrame:
-    """Each user's ``FEATURES`` from ``order_terms`` and rows that count orders or products."""
-    means = [
-        ratio(F.sum(f"sum_{column}"), F.sum(f"n_{column}")).alias(name)
-        for name, column in MEANS.items()
-    ]
-    terms = baskets.unionByName(distinct_counts, allowMissingColumns=True)
-    return terms.groupBy("user_id").agg(*(F.sum(name).alias(name) for name in COUNTS), *means)
+    owners = order_owners(orders, *ORDER_MEANS.values())
+    linked = lines.where("product_id is not null").join(owners, "order_id")
+    return linked.groupBy("user_id").agg(
+        F.count_distinct("order_id").alias("n_orders"),
+        F.count("*").alias("n_items"),
+        F.count_distinct("product_id").alias("n_unique_items"),
+        *(F.avg(column).alias(name) for name, column in MEANS.items()),
+        *more,
+    )
 
 
 def orders_per_user(orders: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlight.models.stored import StoredModel
-from cartlight.sources.tables import Tables
 from cartlight.streaming import orders, requests
 from cartlight.streaming.upkeep import read_stream
 
@@ -45,11 +44,11 @@ def stream_interaction_counts(
 def stream_user_features(
     spark: SparkSession, data_dir: str, out_dir: str, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep the seven user features current as the lines of known orders arrive."""
+    """Keep the seven user features current as orders and lines arrive, in any order."""
     prior = read_stream(spark, data_dir, "prior_lines", pace.files_per_batch)
     last = read_stream(spark, data_dir, "last_lines", pace.files_per_batch)
-    known = Tables(spark, data_dir)["shop_orders"]
-    return orders.keep_user_features(prior.union(last), known, out_dir, pace.every).wait()
+    arriving = read_stream(spark, data_dir, "shop_orders", pace.files_per_batch)
+    return orders.keep_user_features(arriving, prior.union(last), out_dir, pace.every).wait()
 
 
 def stream_active_users(

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import uuid
+from dataclasses import replace
 
-from cartlight.operators.features import add_up_features, line_terms, order_terms, user_recency
-from cartlight.operators.purchases import PAIR, purchases
-from cartlight.sources.keyed_table import AppendOnlyTable, KeyedTable
-from cartlight.streaming.upkeep import Upkeep, drop_copies, keep_current, start, sum_within_tasks
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-_LINE = ["order_id", "product_id"]
-_COUNTED = "product_id bigint, purchases bigint, last_loaded_at timestamp"
-_OWNERS = "order_id bigint, user_id bigint"
+from cartlight.functions.columns import ratio
+from cartlight.operators.features import COUNTS, LINE_MEANS, MEANS, ORDER_MEANS, user_recency
+from cartlight.operators.purchases import PAIR
+from cartlight.sources.files import exists, publish
+from cartlight.sources.keyed_table import KeyedTable
+from cartlight.streaming.linking import LINE, link_lines
+from cartlight.streaming.upkeep import MAX_FILE_AGE, Upkeep, drop_copies, keep_current
 
 
 def keep_product_popularity(lines: DataFrame, out_dir: str, every: str | None = None) -> Upkeep:
@@ -27,60 +29,75 @@ def keep_active_users(orders: DataFrame, out_dir: str, every: str | None = None)
     return keep_current(user_recency(orders), ["user_id"], out_dir, every)
 
 
+def keep_interaction_counts(
+    orders: DataFrame, lines: DataFrame, out_dir: str, every: str | None = None
+) -> Upkeep:
+    """Keep purchase counts current from streams of orders and lines, whichever comes first."""
+    schema = "user_id bigint, product_id bigint, purchases bigint, last_loaded_at timestamp"
+    sums = [F.sum("purchases").alias("purchases"), F.max("last_loaded_at").alias("last_loaded_at")]
+    counts = KeyedTable(orders.sparkSession, f"{out_dir}/table", schema, PAIR, sums)
+    query = link_lines(
+        orders.select("order_id", "user_id"),
+        lines.withColumnRenamed("loaded_at", "last_loaded_at"),
+        {"last_loaded_at": "max"},
+        lambda bought, batch: counts.upsert(bought.groupBy(*PAIR).agg(*sums), batch),
+        out_dir,
+        every,
+    )
+    return Upkeep(query, counts)
+
+
 def keep_user_features(
-    lines: DataFrame, orders: DataFrame, out_dir: str, every: str | None = None
+    orders: DataFrame, lines: DataFrame, out_dir: str, every: str | None = None
 ) -> Upkeep:
-    """Keep the seven user features current from a stream of lines and a table of ``orders``.
+    """Keep the seven user features current from streams of orders and lines, in any order.
 
-    Streams have no exact distinct count, so a user's orders and products are deduplicated first
-    and each counts when it is seen for the first time.
+    One query links the lines and publishes each batch under ``purchases``. A second reads those and
+    keeps every user's sums in its state. Streams have no exact distinct count, so a user's orders
+    and products are deduplicated first and each counts when it is seen for the first time.
     """
-    baskets = order_terms(sum_within_tasks(line_terms(lines), ["order_id"]), orders)
-    bought = purchases(orders, sum_within_tasks(lines.select(*_LINE), _LINE))
+    spark, feed = orders.sparkSession, f"{out_dir}/purchases"
+
+    def terms(columns: dict[str, str], times: str) -> dict[str, Column]:
+        sums = {f"sum_{name}": f"double({name}) * {times}" for name in columns.values()}
+        counts = {f"n_{name}": f"if({name} is null, 0, {times})" for name in columns.values()}
+        return {name: F.expr(term) for name, term in (sums | counts).items()}
+
+    def deliver(bought: DataFrame, batch: int) -> None:
+        draft, path = f"{out_dir}/draft-{uuid.uuid4().hex}", f"{feed}/{batch}"
+        if not exists(spark, path):
+            bought.withColumns(terms(ORDER_MEANS, "purchases")).write.parquet(draft)
+            publish(spark, draft, path)
+
+    line_terms = terms(LINE_MEANS, "1L")
+    linker = link_lines(
+        orders.select("order_id", "user_id", *ORDER_MEANS.values()),
+        lines.withColumns(line_terms),
+        dict.fromkeys(line_terms, "sum"),
+        deliver,
+        f"{out_dir}/linking",
+        every,
+    )
+    if not every:
+        linker.awaitTermination()
+
+    counted = ["user_id", *LINE, "purchases", *(f"n_{name}" for name in MEANS.values())]
+    schema = [f"{name} bigint" for name in counted] + [f"sum_{own} double" for own in MEANS.values()]
+    reader = spark.readStream.schema(", ".join(schema)).option("maxFileAge", MAX_FILE_AGE)
+    features = _add_up_features(reader.parquet(f"{feed}/*"))
+    return replace(keep_current(features, ["user_id"], out_dir, every), feeder=linker)
+
+
+def _add_up_features(bought: DataFrame) -> DataFrame:
     sightings = bought.selectExpr(
         "user_id", "stack(2, true, order_id, false, product_id) as (is_order, id)"
     )
     firsts = drop_copies(sightings).selectExpr(
         "user_id", "bigint(is_order) as n_orders", "bigint(not is_order) as n_unique_items"
     )
-    return keep_current(add_up_features(baskets, firsts), ["user_id"], out_dir, every)
-
-
-def keep_interaction_counts(
-    orders: DataFrame, lines: DataFrame, out_dir: str, every: str | None = None
-) -> Upkeep:
-    """Keep purchase counts current from streams of orders and lines, whichever comes first.
-
-    A stream-stream join without a time limit would hold every line for ever. This job stores the
-    ``owners`` of the orders, and holds in ``waiting`` only the lines whose order has not arrived.
-    """
-    spark = orders.sparkSession
-    sums = [F.sum("purchases").alias("purchases"), F.max("last_loaded_at").alias("last_loaded_at")]
-    counts = KeyedTable(spark, f"{out_dir}/table", f"user_id bigint, {_COUNTED}", PAIR, sums)
-    waiting = KeyedTable(spark, f"{out_dir}/waiting", f"order_id bigint, {_COUNTED}", _LINE)
-    owners = AppendOnlyTable(spark, f"{out_dir}/owners", _OWNERS, ["order_id"])
-
-    def apply_batch(arrivals: DataFrame, batch: int) -> None:
-        owners.upsert(arrivals.where("product_id is null"), batch)
-        held = waiting.read()
-        new_lines = arrivals.where("product_id is not null").select(held.columns)
-        # Summed first, even a huge order brings the join only one row per product.
-        pending = held.union(new_lines).groupBy(*_LINE).agg(*sums)
-        known = owners.read(keys=pending).withColumn("has_arrived", F.lit(True))
-        # Linked lines are summed per user and the others per order, in one shuffle.
-        awaited_order = F.when(F.isnull("has_arrived"), F.col("order_id")).alias("order_id")
-        linked = pending.join(known, "order_id", "left")
-        summed = linked.groupBy(*PAIR, awaited_order).agg(*sums).persist()
-        try:
-            counts.upsert(summed.where("user_id is not null"), batch)
-            # Last, so that a replay of this batch finds the same lines waiting.
-            waiting.replace(summed.where("order_id is not null"), batch)
-        finally:
-            summed.unpersist()
-
-    counted_lines = lines.dropna(subset=_LINE).selectExpr(
-        *_LINE, "1L as purchases", "loaded_at as last_loaded_at"
-    )
-    new_owners = orders.select("order_id", "user_id")
-    arrivals = new_owners.unionByName(counted_lines, allowMissingColumns=True)
-    return Upkeep(start(arrivals, apply_batch, out_dir, every), counts)
+    terms = bought.withColumnRenamed("purchases", "n_items").unionByName(firsts, True)
+    means = [
+        ratio(F.sum(f"sum_{column}"), F.sum(f"n_{column}")).alias(name)
+        for name, column in MEANS.items()
+    ]
+    return terms.groupBy("user_id").agg(*(F.sum(name).alias(name) for name in COUNTS), *means)

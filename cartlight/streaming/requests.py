@@ -1,4 +1,7 @@
-"""Answering and counting requests for recommendations as they arrive."""
+"""Answering and counting requests for recommendations as they arrive.
+
+The known users are sorted once, when a job starts, and a batch reads only the ranges around its own.
+"""
 
 from __future__ import annotations
 
@@ -6,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlight.models.stored import StoredModel
+from cartlight.operators.lookup import near_keys
 from cartlight.operators.requests import answer, with_status
 from cartlight.sources.keyed_table import AppendOnlyTable, KeyedTable
+from cartlight.sources.scratch import materialize, write_table
 from cartlight.streaming.upkeep import Upkeep, drop_copies, keep_derived
 
 _ANSWERS = (
@@ -24,16 +29,17 @@ def keep_answering(
     A batch's new requests are written to ``inbox`` and answered from there. Unlike the stream's own
     plan, that one runs with adaptive execution, which splits a busy user's requests over tasks.
     """
-    spark, inbox = requests.sparkSession, f"{out_dir}/inbox"
-    table = AppendOnlyTable(spark, f"{out_dir}/table", _ANSWERS, ["request_id"])
+    users = materialize(model.users.sort("user_id"))
+    table = AppendOnlyTable(requests.sparkSession, f"{out_dir}/table", _ANSWERS, ["request_id"])
 
     def answers(new: DataFrame) -> DataFrame:
-        new.write.parquet(inbox, mode="overwrite")
-        checked = with_status(spark.read.schema(new.schema).parquet(inbox), model.users)
-        answered = answer(checked, model.users, model.catalogue)
+        new = write_table(new, f"{out_dir}/inbox")
+        asking = near_keys(users, new, "user_id").join(new.select("user_id").distinct(), "user_id")
+        asking = write_table(asking, f"{out_dir}/asking")
+        answered = answer(with_status(new, asking), asking, model.catalogue)
         return answered.withColumn("n_results", F.size("product_ids"))
 
-    return keep_derived(drop_copies(requests), answers, table, out_dir, every)
+    return keep_derived(drop_copies(requests, ["request_id"]), answers, table, out_dir, every)
 
 
 def keep_request_outcomes(
@@ -44,11 +50,13 @@ def keep_request_outcomes(
     Requests are counted before their users are looked up, so a busy user is only a few rows.
     """
     key, summed = ["hour_start", "status"], F.sum("n_requests").alias("n_requests")
+    users = materialize(known_users.select("user_id").sort("user_id"))
     table = KeyedTable(requests.sparkSession, f"{out_dir}/table", _OUTCOMES, key, [summed])
 
     def outcomes(new: DataFrame) -> DataFrame:
         hour = F.window("requested_at", "1 hour")["start"].alias("hour_start")
         asked = new.groupBy(hour, "user_id", "k").agg(F.count("*").alias("n_requests"))
-        return with_status(asked, known_users).groupBy(*key).agg(summed)
+        asked = write_table(asked, f"{out_dir}/inbox")
+        return with_status(asked, near_keys(users, asked, "user_id")).groupBy(*key).agg(summed)
 
-    return keep_derived(drop_copies(requests), outcomes, table, out_dir, every)
+    return keep_derived(drop_copies(requests, ["request_id"]), outcomes, table, out_dir, every)

@@ -23,29 +23,43 @@ from cartlight.sources.tables import Tables
 ARROW_BATCHES_AT_ONCE = 64
 # By default Spark skips a file dated a week before the newest, as a delayed delivery may be.
 MAX_FILE_AGE = "36500d"
+WATCH_SECONDS = 5
 
 
 @dataclass(frozen=True)
 class Upkeep:
-    """A running query and the table that it keeps current."""
+    """A running query, the table that it keeps current, and any query that writes its input."""
 
     query: StreamingQuery
     table: KeyedTable
+    feeder: StreamingQuery | None = None
 
     def wait(self) -> DataFrame:
-        """Wait for the query to end and return the table."""
-        self.query.awaitTermination()
+        """Wait for the query to end, or either to fail, and return the table."""
+        try:
+            while not self.query.awaitTermination(WATCH_SECONDS):
+                if self.feeder and (failure := self.feeder.exception()):
+                    raise failure
+        finally:
+            self.stop()
         return self.table.read()
 
+    def stop(self) -> None:
+        """Stop the queries. The next start on the same folder goes on from here."""
+        for query in filter(None, (self.feeder, self.query)):
+            query.stop()
+
 
 def read_stream(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The files arriving in the folder ``<table>.parquet``, with the table's declared schema."""
+    """The file ``<table>.parquet`` or those arriving in such a folder, with the declared schema."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(Tables(spark, data_dir).path(table, ("parquet",)))
+    # Spark takes a plain path for a folder. As a pattern it may be a single file too.
+    path = Tables(spark, data_dir).path(table, ("parquet",))
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def sum_within_tasks(stream: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -66,9 +80,9 @@ def sum_within_tasks(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(add_up, stream.select(*key, *summed).schema)
 
 
-def drop_copies(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, however many copies it has and however far apart they arrive."""
-    return sum_within_tasks(stream, stream.columns).dropDuplicates()
+def drop_copies(stream: DataFrame, key: list[str] | None = None) -> DataFrame:
+    """Each distinct row once, however far apart its copies arrive. Only ``key`` is remembered."""
+    return sum_within_tasks(stream, stream.columns).dropDuplicates(key)
 
 
 def start(
