@@ -1,4 +1,7 @@
-"""Exact summaries and histograms of a column called ``value``."""
+"""Exact summaries and histograms of a column called ``value``.
+
+In ``describe`` and ``histogram`` a row counts as often as its column ``times`` says, if it has one.
+"""
 
 from __future__ import annotations
 
@@ -89,8 +92,9 @@ def histogram(values: DataFrame, bins: int, edge_slack: float = 0.0) -> DataFram
 
 
 def _frequencies(values: DataFrame) -> DataFrame:
+    n = F.sum("times") if "times" in values.columns else F.count("*")
     present = values.where("value is not null")
-    return present.groupBy(F.col("value").cast("double").alias("value")).agg(F.expr("count(*) n"))
+    return present.groupBy(F.col("value").cast("double").alias("value")).agg(n.alias("n"))
 
 
 def _shares(conditions: dict[str, Column], times: Column) -> list[Column]:

@@ -43,13 +43,16 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, (of_table(name, rows) for name, rows in tables.items()))
 
 
-def volumes(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
-    """One row of table sizes, and of lines per cell of the user-product matrix."""
-    sizes = orders.agg(F.count_distinct("user_id").alias("n_users"), F.count("*").alias("n_orders"))
+def volumes(users: DataFrame, timings: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:
+    """One row of table sizes, from their summaries, and of lines per user-product cell."""
+    sizes = {
+        "n_orders": timings.agg(total("times")).scalar(),
+        "n_products": row_count(products),
+        "n_lines": sales.agg(total("purchases")).scalar(),
+    }
     density = ratio("n_lines", F.col("n_users").cast("double") * F.col("n_products"))
-    return sizes.withColumns(
-        {"n_products": row_count(products), "n_lines": row_count(lines)}
-    ).withColumns({"density": density, "sparsity": 1 - density})
+    counted = users.agg(F.count("*").alias("n_users")).withColumns(sizes)
+    return counted.withColumns({"density": density, "sparsity": 1 - density})
 
 
 def row_count(rows: DataFrame) -> Column:
@@ -57,9 +60,15 @@ def row_count(rows: DataFrame) -> Column:
     return rows.agg(F.count("*")).scalar()
 
 
-def count_orders_by(orders: DataFrame, column: str) -> DataFrame:
-    """``n_orders`` for each non-null value of ``column``."""
-    return orders.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("n_orders"))
+def order_timings(orders: DataFrame) -> DataFrame:
+    """How many ``times`` each weekday and hour occurs with each finite gap, its ``value``."""
+    gap = finite("days_since_prior_order").alias("value")
+    return orders.groupBy("order_dow", "order_hour_of_day", gap).agg(F.count("*").alias("times"))
+
+
+def count_orders_by(timings: DataFrame, column: str) -> DataFrame:
+    """``n_orders`` for each non-null value of a ``column`` of ``order_timings``."""
+    return timings.where(F.isnotnull(column)).groupBy(column).agg(total("times").alias("n_orders"))
 
 
 def order_counts(orders: DataFrame) -> DataFrame:

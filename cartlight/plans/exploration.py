@@ -27,7 +27,7 @@ _LOGARITHM_SLACK = 1e-11
 
 
 class Study:
-    """Each public method is a section. They share three tables, so a report builds those once."""
+    """Each public method is a section. They share the tables that are properties here."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.tables = Tables(spark, data_dir)
@@ -41,24 +41,28 @@ class Study:
         return profile.basket_sizes(self.tables["prior_lines"]).select("value")
 
     @cached_property
-    def order_counts(self) -> DataFrame:
-        return profile.order_counts(self.tables["shop_orders"]).select("value")
+    def users(self) -> DataFrame:
+        recency = user_recency(self.tables["shop_orders"])
+        return recency.selectExpr("n_orders as value", "is_active")
+
+    @cached_property
+    def timings(self) -> DataFrame:
+        return profile.order_timings(self.tables["shop_orders"])
 
     def nulls(self) -> DataFrame:
         return profile.null_profile({name: self.tables[name] for name in RAW_TABLES})
 
     def volumes(self) -> DataFrame:
-        tables = self.tables
-        return profile.volumes(tables["shop_orders"], tables["prior_lines"], tables["products"])
+        return profile.volumes(self.users, self.timings, self.sales, self.tables["products"])
 
     def orders_per_user(self) -> DataFrame:
-        return _describe_with_frequent(self.order_counts)
+        return _describe_with_frequent(self.users)
 
     def orders_per_user_bins(self) -> DataFrame:
-        few = self.order_counts.where(F.col("value") <= FEW_ORDERS)
+        few = self.users.where(F.col("value") <= FEW_ORDERS)
         whole, close_up = run_together(
             self.tables.spark,
-            partial(histogram, self.order_counts, WIDE_BINS),
+            partial(histogram, self.users, WIDE_BINS),
             partial(histogram, few, FEW_ORDERS),
         )
         return whole.select(F.lit("all").alias("scope"), "*").union(
@@ -84,14 +88,14 @@ class Study:
 
     def order_gaps(self) -> DataFrame:
         is_short = {f"within_{ACTIVE_WITHIN_DAYS}": F.col("value") <= ACTIVE_WITHIN_DAYS}
-        return describe(profile.order_gaps(self.tables["shop_orders"]), **is_short)
+        return describe(self.timings, **is_short)
 
     def order_gap_bins(self) -> DataFrame:
-        return histogram(profile.order_gaps(self.tables["shop_orders"]), GAP_BINS)
+        return histogram(self.timings, GAP_BINS)
 
     def active_users(self) -> DataFrame:
         users, active = F.count("*"), F.count_if("is_active")
-        return user_recency(self.tables["shop_orders"]).agg(
+        return self.users.agg(
             users.alias("n_users"),
             active.alias("active_users"),
             ratio(active, users).alias("active_share"),
@@ -116,11 +120,11 @@ class Study:
         return histogram(values, WIDE_BINS, _LOGARITHM_SLACK)
 
     def weekdays(self) -> DataFrame:
-        counts = profile.count_orders_by(self.tables["shop_orders"], "order_dow")
+        counts = profile.count_orders_by(self.timings, "order_dow")
         return counts.select("order_dow", weekday_name("order_dow").alias("weekday"), "n_orders")
 
     def hours(self) -> DataFrame:
-        return profile.count_orders_by(self.tables["shop_orders"], "order_hour_of_day")
+        return profile.count_orders_by(self.timings, "order_hour_of_day")
 
     def departments(self, n: int = LISTED_DEPARTMENTS) -> DataFrame:
         enriched = products_enriched(self.tables.spark, self.tables.folder)
@@ -168,8 +172,8 @@ def exploration_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Write every section of the study as a table, and return the one-row ``summary``."""
     out_dir = out_dir or scratch_folder(spark, "exploration")
     study = Study(spark, data_dir)
-    shared = (study.sales, study.baskets, study.order_counts)
-    study.sales, study.baskets, study.order_counts = run_together(
+    shared = (study.sales, study.baskets, study.users, study.timings)
+    study.sales, study.baskets, study.users, study.timings = run_together(
         spark, *(partial(materialize, table) for table in shared)
     )
 
