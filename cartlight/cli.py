@@ -26,6 +26,8 @@ from cartlight.plans import (
     interactions,
     monitoring,
     preprocess,
+    production,
+    representations,
     serving,
     splitting,
     training,
@@ -43,6 +45,7 @@ JOB_MODULES = (
     exploration,
     estimates,
     preprocess,
+    representations,
     interactions,
     deliveries,
     features,
@@ -53,6 +56,7 @@ JOB_MODULES = (
     evaluation,
     versions,
     serving,
+    production,
     monitoring,
     streaming,
 )

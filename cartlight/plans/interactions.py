@@ -1,4 +1,8 @@
-"""Jobs on the user-product matrix: counts, id mappings, sparse rows and activity filters."""
+"""Jobs on the user-product matrix: counts, id mappings, sparse rows and activity filters.
+
+The jobs on the last orders fit their mappings on the earlier orders, or with ``fitted_dir`` use
+those that were saved there.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +14,7 @@ from cartlight.operators.activity import core_pairs, shape_by_threshold
 from cartlight.operators.negatives import label_pairs
 from cartlight.operators.purchases import bought_pairs, count_purchases, purchases, with_totals
 from cartlight.operators.sampling import DEFAULT_SEED
-from cartlight.operators.vocabulary import Vocabulary
+from cartlight.operators.vocabulary import Vocabulary, saved_ids
 from cartlight.sources.scratch import materialize, scratch_folder
 from cartlight.sources.tables import Tables
 
@@ -33,29 +37,34 @@ def extend_vocabularies(
 ) -> DataFrame:
     """Append the ids that are new in the last orders to the mappings saved in ``out_dir``.
 
-    If there are none yet, those of the earlier orders are saved first.
+    If there are none yet, those of the earlier orders are saved first. ``is_new`` marks every id
+    that an extension has added, in this call or an earlier one.
     """
     folder = f"{out_dir or scratch_folder(spark, 'vocabulary')}/mappings"
     tables = Tables(spark, data_dir)
     try:
-        first = Vocabulary.load(spark, folder)
+        Vocabulary.load(spark, folder)
     except MissingInputError:
-        first = _prior_vocabulary(tables)
-        first.save(folder)
-    extended = Vocabulary.extend(purchases(tables["shop_orders"], tables["last_lines"]), folder)
-    old_size = F.when(F.col("side") == "user", first.sizes["user"]).otherwise(first.sizes["item"])
-    return extended.ids.withColumn("is_new", F.col("idx") >= old_size)
+        _prior_vocabulary(tables).save(folder)
+    Vocabulary.extend(purchases(tables["shop_orders"], tables["last_lines"]), folder)
+    return saved_ids(spark, folder).selectExpr("side", "original_id", "idx", "part > 0 as is_new")
 
 
-def encode_last_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_last_orders(
+    spark: SparkSession, data_dir: str, fitted_dir: str | None = None
+) -> DataFrame:
     """Index the last orders' pairs by the earlier orders' mappings; a new id gets null."""
     tables = Tables(spark, data_dir)
     pairs = bought_pairs(tables["shop_orders"], tables["last_lines"])
-    return _prior_vocabulary(tables).encode(pairs, keep_unknown=True)
+    return _prior_vocabulary(tables, fitted_dir).encode(pairs, keep_unknown=True)
 
 
 def label_last_orders(
-    spark: SparkSession, data_dir: str, negatives: int = 1, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    negatives: int = 1,
+    seed: int = DEFAULT_SEED,
+    fitted_dir: str | None = None,
 ) -> DataFrame:
     """Make labelled pairs of the last orders under the earlier orders' mappings.
 
@@ -64,14 +73,16 @@ def label_last_orders(
     """
     tables = Tables(spark, data_dir)
     bought = materialize(bought_pairs(tables["shop_orders"], tables["last_lines"]))
-    return label_pairs(bought, _prior_vocabulary(tables), negatives, seed)
+    return label_pairs(bought, _prior_vocabulary(tables, fitted_dir), negatives, seed)
 
 
-def matrix_of_last_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def matrix_of_last_orders(
+    spark: SparkSession, data_dir: str, fitted_dir: str | None = None
+) -> DataFrame:
     """Place the last orders' purchases in the earlier orders' matrix, dropping new ids."""
     tables = Tables(spark, data_dir)
     counts = count_purchases(tables["shop_orders"], tables["last_lines"])
-    return _prior_vocabulary(tables).encode(counts).select("user_idx", "item_idx", "purchases")
+    return _prior_vocabulary(tables, fitted_dir).encode(counts).select("user_idx", "item_idx", "purchases")
 
 
 def binary_user_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,5 +122,7 @@ def _all_counts(tables: Tables) -> DataFrame:
     return count_purchases(tables["shop_orders"], tables.all_lines())
 
 
-def _prior_vocabulary(tables: Tables) -> Vocabulary:
+def _prior_vocabulary(tables: Tables, fitted_dir: str | None = None) -> Vocabulary:
+    if fitted_dir:
+        return Vocabulary.load(tables.spark, f"{fitted_dir}/mappings")
     return Vocabulary.fit(purchases(tables["shop_orders"], tables["prior_lines"]))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlight.functions.columns import finite
 from cartlight.models.early_stopping import follow_column
 from cartlight.models.registry import PRODUCTION, VERSION_KEY, Registry, mark_targets
 from cartlight.operators.ordering import with_rank_in_group
-from cartlight.sources.scratch import scratch_folder
+from cartlight.sources.scratch import materialize, scratch_folder
 from cartlight.sources.tables import Tables
 
 
@@ -36,6 +36,39 @@ def promote_model_version(
     return after.selectExpr(*VERSION_KEY, "run_id", "old_stage", "stage as new_stage", "is_target")
 
 
+def model_version_history(
+    spark: SparkSession, data_dir: str, model_name: str | None = None, stage: str | None = None
+) -> DataFrame:
+    """Number each model's versions, and mark its latest overall, per stage and in production.
+
+    Reads the ``registry`` in ``data_dir`` or else model_versions, and changes neither. ``stage``
+    only picks rows: positions and marks still refer to the model's whole history.
+    """
+    registry = Registry(spark, f"{data_dir}/registry")
+    versions = registry.versions() if registry.exists() else Tables(spark, data_dir)["model_versions"]
+    if model_name is not None:
+        versions = versions.where(F.col("model_name") == model_name)
+    versions = versions.select(*VERSION_KEY, "run_id", "stage")
+    by_stage = versions.groupBy("model_name", "stage").agg(F.max("version").alias("in_stage"))
+    model, in_production = Window.partitionBy("model_name"), F.col("stage") == PRODUCTION
+    latest = by_stage.withColumns(
+        {
+            "in_model": F.max("in_stage").over(model),
+            "production_version": F.max(F.when(in_production, F.col("in_stage"))).over(model),
+        }
+    )
+    if stage is not None:
+        latest = latest.where(F.col("stage") == stage)
+    numbered = with_rank_in_group(versions, "model_name", ["version"])
+    return numbered.join(materialize(latest), ["model_name", "stage"]).selectExpr(
+        *versions.columns,
+        "rank as position",
+        "version = in_model as is_latest",
+        "version = in_stage as is_latest_in_stage",
+        "production_version",
+    )
+
+
 def early_stop_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, for every logged run, where early stopping would end it and which epoch it keeps."""
     progress = follow_column(F.col("epochs.val_loss"), F.col("patience"), F.col("min_delta"))

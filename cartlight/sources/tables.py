@@ -54,9 +54,11 @@ class Tables:
                 return f"{self.folder}/{name}"
         raise MissingInputError(f"{self.folder} has no table {table} ({' or '.join(names)})")
 
-    def all_lines(self) -> DataFrame:
+    def all_lines(self, with_last_orders: bool = True) -> DataFrame:
         """Both line tables in one, repeats kept, with ``source`` 'prior' or 'last'."""
         prior = self["prior_lines"].withColumn("source", F.lit("prior"))
+        if not with_last_orders:
+            return prior
         return prior.unionByName(self["last_lines"].withColumn("source", F.lit("last")))
 
     def fold(self, name: str) -> DataFrame:
