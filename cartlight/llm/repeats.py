@@ -17,7 +17,7 @@ Hashes only route the suffixes; windows are compared byte by byte.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -53,43 +53,47 @@ def mark_repeats(docs: DataFrame, length: int = 200, sort_bytes: int = SORT_BYTE
     documents. A text shorter than ``length`` is always kept, and a repeated row is a copy like any
     other.
     """
+    marked = _cut_repeats(docs, length, sort_bytes, "kept binary", b"".join)
+    return marked.withColumn("kept", F.coalesce("kept", text_bytes()))
+
+
+def remove_repeats(docs: DataFrame, length: int = 200, sort_bytes: int = SORT_BYTES) -> DataFrame:
+    """``docs`` with the spans of ``mark_repeats`` cut out of ``text``, and with those ``repeats``.
+
+    A character of which a span takes only some bytes goes whole. A null text stays null.
+    """
+
+    def as_text(parts: Iterator[bytes]) -> str:
+        return "".join(part.decode(errors="ignore") for part in parts)
+
+    shorter = spare_name()
+    marked = _cut_repeats(docs, length, sort_bytes, f"{shorter} string", as_text)
+    return marked.withColumn("text", F.coalesce(shorter, "text")).drop(shorter)
+
+
+def _cut_repeats(
+    docs: DataFrame, length: int, sort_bytes: int, field: str, join: Callable[..., bytes | str]
+) -> DataFrame:
+    """Add ``repeats`` and, for texts that have any, the ``field`` that ``join`` makes of the rest."""
     if length < 1:
         raise ValueError(f"length must be positive, not {length}")
     set_defaults(docs.sparkSession)
-    key, runs = spare_name(), spare_name()
-    texts = docs.select(row_key().alias("key"), text_bytes().alias("data"), F.lit(1).alias("copies"))
+    key, runs, once = spare_name(), spare_name(), F.lit(1).alias("copies")
+    texts = docs.select(row_key().alias("key"), text_bytes().alias("data"), once)
     found = _repeated_windows(texts, length, max(2 * length // 3, 1), sort_bytes)
-    by_text = stage(found.groupBy("key").agg(F.collect_set(F.array("start", "stop"))).toDF(key, runs))
+    by_text = stage(found.groupBy("key").agg(F.collect_set(F.array("start", "stop")).alias(runs)))
 
     def cut(text: bytes | None, windows: list[list[int]] | None) -> tuple:
         if text is None:
             return [], None
         spans = _merge_spans([(start, stop + length - 1) for start, stop in windows])
-        return spans, b"".join(_between(text, spans))
+        return spans, join(_between(text, spans))
 
     # Only the texts that lose something are sent to Python.
     touched = F.when(F.col(runs).isNotNull(), text_bytes())
-    joined = docs.withColumn(key, row_key()).join(by_text, key, "left")
-    marked = with_fields(joined, f"repeats {SPANS}, kept binary", cut, touched, F.col(runs))
-    return marked.withColumn("kept", F.coalesce("kept", text_bytes())).drop(key, runs)
-
-
-def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
-    """``docs`` with the spans of ``mark_repeats`` cut out of ``text``, and with those ``repeats``.
-
-    A character of which a span takes only some bytes goes whole. A null text stays null.
-    """
-
-    def shorten(text: bytes | None, spans: list[dict[str, int]]) -> tuple:
-        if text is None:
-            return (None,)
-        parts = _between(text, [(span["start"], span["stop"]) for span in spans])
-        return ("".join(part.decode(errors="ignore") for part in parts),)
-
-    shorter, touched = spare_name(), F.when(F.size("repeats") > 0, text_bytes())
-    marked = mark_repeats(docs, length).drop("kept")
-    marked = with_fields(marked, f"{shorter} string", shorten, touched, F.col("repeats"))
-    return marked.withColumn("text", F.coalesce(shorter, "text")).drop(shorter)
+    joined = docs.withColumn(key, row_key()).join(by_text.toDF(key, runs), key, "left")
+    marked = with_fields(joined, f"repeats {SPANS}, {field}", cut, touched, F.col(runs))
+    return marked.drop(key, runs)
 
 
 def _repeated_windows(texts: DataFrame, length: int, choices: int, sort_bytes: int) -> DataFrame:
