@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
-from struct import pack
 
 import ahocorasick
 import numpy as np
@@ -57,8 +56,7 @@ class BytePairCodec:
         set_defaults(docs.sparkSession)
 
         def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = BacktrackingEncoder(self.ranks)
-            cache = WordCache(lambda words: map(encoder.encode_packed, words))
+            cache = WordCache(BacktrackingEncoder(self.ranks).encode_words)
             for texts in batches:
                 data, offsets = flatten(cache.encode(texts))
                 yield pa.ListArray.from_arrays((offsets // 4).astype(np.int32), data.view("<i4"))
@@ -104,10 +102,11 @@ class BacktrackingEncoder:
             tokens += [piece] if piece in self._ranks else self._tokens(piece)
         return list(map(self._ranks.__getitem__, tokens))
 
-    def encode_packed(self, text: str) -> bytes:
-        """The ids of a text as little-endian 32-bit numbers."""
-        ids = self.encode(text)
-        return pack(f"<{len(ids)}i", *ids)
+    def encode_words(self, words: list[bytes]) -> pa.Array:
+        """The ids of each word as little-endian 32-bit numbers."""
+        encoded = (self.encode(word.decode(errors="replace")) for word in words)
+        lists = pa.array(encoded, pa.list_(pa.int32()))
+        return to_binary(lists.values.to_numpy(), lists.offsets.to_numpy())
 
     def _tokens(self, piece: str) -> list[str]:
         # Bit n of an entry is set while a token of n bytes starts there and has not been tried.

@@ -138,9 +138,9 @@ class _SentenceMarks:
 
     @classmethod
     def of(cls, vocabulary: Vocabulary) -> _SentenceMarks:
-        tokenizer = vocabulary.tokenizer()
-        size = max(vocabulary.end_id, *tokenizer.get_vocab().values()) + 1
-        texts = [tokenizer.decode([number]) for number in range(size)]
+        texts = [""] * (max(vocabulary.end_id, *vocabulary.ids.values()) + 1)
+        for token, number in vocabulary.ids.items():
+            texts[number] = token.decode(errors="replace")
         tests = _SENTENCE_MARK.search, _HARD_STOP.search, lambda text: text[:1].isspace()
         return cls(*(np.array([bool(test(text)) for text in texts]) for test in tests))
 

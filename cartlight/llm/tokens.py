@@ -9,61 +9,68 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from cartlight.llm.batches import flatten, to_binary
 from cartlight.llm.corpus import stage, text_bytes
-from cartlight.llm.word_cache import WordCache
+from cartlight.llm.word_cache import SPLIT_PATTERN, WordCache
 from cartlight.operators.ordering import before_range
 from cartlight.operators.sharding import task_count
 from cartlight.session import set_defaults
 
-WORDS_PER_CALL = 256
+# Separates the words of one call to the encoder. Words are cut after a letter, so none contains it.
+_SEPARATOR = "Z\0"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A byte-level tokenizer of the ``tokenizers`` library, and the id that ends a document."""
+    """A byte-level BPE vocabulary whose ids are the order of its merges, and a document's end id."""
 
-    definition: str
+    ids: dict[bytes, int]
     end_id: int
     id_type: np.dtype
 
     @classmethod
     def load(cls, path: str, end_id: int) -> Vocabulary:
-        """Read a tokenizer's JSON file. It travels with the tasks, so executors need no copy."""
-        definition = Path(path).read_text(encoding="utf-8")
-        parts = json.loads(definition)
-        splitter = parts["pre_tokenizer"] or {}
+        """Read a JSON file of the ``tokenizers`` library. Executors need no copy of it.
+
+        Texts get the ids that this library gives them, with the names of special tokens as ordinary
+        text. The merges themselves are run by ``tiktoken``, which is several times as fast.
+        """
+        parts = json.loads(Path(path).read_text(encoding="utf-8"))
+        model, splitter = parts["model"], parts["pre_tokenizer"] or {}
+        special = {token["content"] for token in parts["added_tokens"] if token["special"]}
         plain = splitter.get("use_regex", True) and not splitter.get("add_prefix_space")
         if parts["normalizer"] or splitter.get("type") != "ByteLevel" or not plain:
             raise ValueError(f"{path} is not a plain byte-level tokenizer")
-        if not all(token["special"] for token in parts["added_tokens"]):
-            raise ValueError(f"{path} has added tokens that may span words")
-        largest = max(end_id, *parts["model"]["vocab"].values())
-        return cls(definition, end_id, np.dtype("<u2" if largest < 1 << 16 else "<u4"))
-
-    def tokenizer(self) -> Tokenizer:
-        """The tokenizer, for whole texts in which the names of special tokens are ordinary text."""
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    def word_encoder(self) -> Callable[[list[str]], Iterator[bytes]]:
+        merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+        if merged != sorted(merged) or len(special) < len(parts["added_tokens"]):
+            raise ValueError(f"the ids of {path} do not follow from the order of its merges")
+        spelling = _byte_spelling()
+        ids = {
+            token.translate(spelling).encode("latin-1"): number
+            for token, number in model["vocab"].items()
+            if token not in special
+        }
+        return cls(ids, end_id, np.dtype("<u2" if max(end_id, *ids.values()) < 1 << 16 else "<u4"))
+
+    def word_encoder(self) -> Callable[[list[bytes]], pa.Array]:
         """A function from words to the packed ids of each."""
-        tokenizer = self.tokenizer()
-
-        def encode_words(words: list[str]) -> Iterator[bytes]:
-            for start in range(0, len(words), WORDS_PER_CALL):
-                some = words[start : start + WORDS_PER_CALL]
-                encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-                offsets = np.searchsorted(encoded.word_ids, np.arange(len(some) + 1))
-                packed = to_binary(np.array(encoded.ids, self.id_type), offsets)
-                yield from packed.to_numpy(zero_copy_only=False)
+        separator = max(self.ids.values()) + 1
+        encoding = tiktoken.Encoding(
+            "words",
+            pat_str=SPLIT_PATTERN,
+            mergeable_ranks=self.ids,
+            special_tokens={_SEPARATOR: separator},
+        )
+
+        def encode_words(words: list[bytes]) -> pa.Array:
+            joined = _SEPARATOR.encode().join([b"", *words, b""]).decode(errors="replace")
+            ids = encoding.encode_to_numpy(joined, allowed_special="all")
+            gaps = np.flatnonzero(ids == separator)
+            return to_binary(np.delete(ids, gaps).astype(self.id_type), gaps - np.arange(len(gaps)))
 
         return encode_words
 
@@ -116,3 +123,9 @@ def tokenise(docs: DataFrame, vocabulary: Vocabulary) -> TokenStream:
     position = before_range(sizes, "tokens") + F.col("before")
     documents = ranges.select("doc_id", position.alias("position"), "doc_tokens", "ids")
     return TokenStream(documents, sum(size["tokens"] for size in sizes), vocabulary)
+
+
+def _byte_spelling() -> dict[int, int]:
+    """The files spell a visible Latin-1 byte as itself, and the others in order from U+0100."""
+    hidden = (byte for byte in range(256) if chr(byte).isspace() or not chr(byte).isprintable())
+    return dict(enumerate(hidden, start=256))

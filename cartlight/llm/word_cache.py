@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from cartlight.llm.batches import flatten, slices, to_binary
 
 # How byte-level BPE vocabularies split a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-SLICE_BYTES = 4 << 20
-MAX_CACHE_BYTES = 64 << 20
-# What Python needs for a dictionary entry beside the bytes of its key and value.
-ENTRY_BYTES = 110
+SLICE_BYTES = 8 << 20
+MAX_CACHE_BYTES = 24 << 20
 
 
 class WordCache:
@@ -25,11 +24,10 @@ class WordCache:
     equal those of the whole text. The cache is emptied whenever it outgrows ``MAX_CACHE_BYTES``.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]]):
+    def __init__(self, encode_words: Callable[[list[bytes]], pa.Array]):
         self._encode_words = encode_words
         self._is_cut = _sure_cuts()
-        self._known: dict[bytes, bytes] = {}
-        self._size = 0
+        self._words = self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text of a binary column."""
@@ -46,18 +44,19 @@ class WordCache:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = to_binary(data, cuts).dictionary_encode()
-        encoded = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, word_offsets = flatten(pa.array(encoded, pa.large_binary()).take(words.indices))
+        ids, word_offsets = flatten(self._look_up(words.dictionary).take(words.indices))
         return to_binary(ids, word_offsets[np.searchsorted(cuts, offsets)])
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if self._size > MAX_CACHE_BYTES:
-            self._known, self._size = {}, 0
-        new = [word for word in words if word not in self._known]
-        encoded = list(self._encode_words([word.decode(errors="replace") for word in new]))
-        self._known.update(zip(new, encoded, strict=True))
-        self._size += ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, encoded))
-        return list(map(self._known.__getitem__, words))
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        if self._words.nbytes + self._ids.nbytes > MAX_CACHE_BYTES:
+            self._words = self._ids = pa.array([], pa.binary())
+        entries = np.array(pc.index_in(words, self._words).fill_null(-1))
+        new = words.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        encoded = self._encode_words(new.to_numpy(zero_copy_only=False).tolist())
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, encoded])
+        return self._ids.take(entries)
 
 
 def _sure_cuts() -> np.ndarray:

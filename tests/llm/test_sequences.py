@@ -11,7 +11,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from cartlight.llm.corpus import tokenizer_file
 from cartlight.llm.jobs import pack_documents, packing_vocabulary, write_training_shards
 from cartlight.llm.packing import PackingSettings, cheapest_cuts, pack, padded_sequences
 from cartlight.llm.tokens import tokenise
@@ -27,8 +29,14 @@ def vocabulary():
 
 
 @pytest.fixture(scope="module")
-def plain_ids(vocabulary):
-    tokenizer = vocabulary.tokenizer()
+def tokenizer():
+    loaded = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    loaded.encode_special_tokens = True
+    return loaded
+
+
+@pytest.fixture(scope="module")
+def plain_ids(tokenizer):
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -38,7 +46,7 @@ def cache(vocabulary):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text("aresT '\n\t\x1c\x85  　.,1éà日", max_size=30), max_size=4))
+@given(st.lists(st.text("aresZ\0 '\n\t\x1c\x85  　.,1éà日", max_size=30), max_size=4))
 def test_encoding_word_by_word_changes_no_id(cache, plain_ids, texts):
     packed = cache.encode(pa.array([text.encode() for text in texts], pa.binary())).to_pylist()
     assert [np.frombuffer(own, "<u2").tolist() for own in packed] == list(map(plain_ids, texts))
@@ -82,11 +90,11 @@ def test_every_token_is_packed_once_and_in_order(spark, corpus, plain_ids):
     assert named == sorted(named)
 
 
-def test_cuts_fall_after_sentences_whatever_the_partitioning(spark, vocabulary, configured):
+def test_cuts_follow_sentences_in_any_partitioning(spark, vocabulary, tokenizer, configured):
     rows = [(n, " ".join(["One short sentence here."] * (3 + n % 40))) for n in range(60)]
     small = PackingSettings(sequence_length=64, segment_sequences=8)
     pieces = pack(tokenise(documents(spark, rows), vocabulary), small)
-    decode = vocabulary.tokenizer().decode
+    decode = tokenizer.decode
     inner = records(pieces.where("start + length < doc_tokens"))
     assert {decode(np.frombuffer(piece["ids"], "<u4")[-1:].tolist()) for piece in inner} == {"."}
     with configured({"spark.sql.shuffle.partitions": "7"}):
