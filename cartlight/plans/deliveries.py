@@ -31,11 +31,13 @@ class StoredCounts:
         self._orders = _with_files(orders)
         self._lines = reduce(DataFrame.unionByName, map(_with_files, line_tables))
         self._files = materialize(_ledger(self._orders, True).union(_ledger(self._lines, False)))
-        undated, self.latest_order = self._files.selectExpr(
-            "sum(undated)", "coalesce(max(if(has_orders, covered_until, null)), 0)"
+        undated, path, self.latest_order = self._files.selectExpr(
+            "max(undated)",
+            "max_by(file_path, undated)",
+            "coalesce(max(if(has_orders, covered_until, null)), 0)",
         ).first()
         if undated:
-            raise MissingColumnError(f"{undated} rows have no loaded_at, so they are in no delivery")
+            raise MissingColumnError(f"{undated} rows have no loaded_at in {path}")
 
     def start(self, until: int) -> None:
         """Count the purchases whose line and order were loaded by ``until``, in microseconds."""

@@ -35,6 +35,10 @@ def by_dot_product(vectors):
     return score
 
 
+def objectives(caplog):
+    return [record.args[1] for record in caplog.records if record.name.endswith("factors")]
+
+
 def by_buyers(folder):
     query = "SELECT product_id, count(DISTINCT user_id) FROM purchases GROUP BY 1"
     buyers = [count for _, count in tuples(sql(folder, query))]
@@ -42,10 +46,11 @@ def by_buyers(folder):
 
 
 @pytest.mark.parametrize(("shard_rows", "max_tasks"), [(1000, 100), (12, 100), (12, 3)])
-def test_a_sweep_solves_the_least_squares_exactly(spark, monkeypatch, shard_rows, max_tasks):
+def test_a_sweep_solves_the_least_squares_exactly(spark, monkeypatch, caplog, shard_rows, max_tasks):
     """With small shards, product 0 and user 0 are split and their equations must be added up."""
     monkeypatch.setattr(sharding, "MAX_SHARD_ROWS", shard_rows)
     monkeypatch.setattr(sharding, "MAX_TASKS", max_tasks)
+    caplog.set_level("INFO", "cartlight")
     numbers = np.random.default_rng(1)
     bought = numbers.random((30, 25)) < 0.1
     bought[0] = bought[:, 0] = True
@@ -74,6 +79,9 @@ def test_a_sweep_solves_the_least_squares_exactly(spark, monkeypatch, shard_rows
     assert len(found) == 55
     for (side, number), vector in found.items():
         assert vector == pytest.approx(expected[side][number], abs=1e-5)
+    errors = (1 + settings.confidence * bought) * (bought - expected["user"] @ expected["item"].T) ** 2
+    moves = sum(((expected[side] - start[side]) ** 2).sum() for side in start)
+    assert objectives(caplog) == [pytest.approx(errors.sum() + settings.regularisation * moves)]
 
 
 @pytest.mark.parametrize("tables", ["odd", "empty"])
@@ -96,9 +104,12 @@ def test_every_purchased_or_stored_id_gets_a_vector(spark, request, tables, out)
     assert tuples(written) == tuples(result.drop("status"))
 
 
-def test_factors_rank_purchases_better_than_popularity(spark, medium):
+def test_factors_rank_purchases_better_than_popularity(spark, medium, caplog):
+    caplog.set_level("INFO", "cartlight")
     bought = sets_by_user(medium, "FROM purchases")
     vectors = by_id(factors.fit_latent_factors(spark, medium))
+    *gains, last_gain = -np.diff(objectives(caplog)) / objectives(caplog)[1:]
+    assert min(gains) > FactorSettings().tolerance >= last_gain >= 0
     assert {len(vector) for vector in vectors.values()} == {64}
     learned = quality(bought, bought, by_dot_product(vectors))
     assert learned > quality(bought, bought, by_buyers(medium))

@@ -118,6 +118,7 @@ def test_the_extension_job_starts_from_the_saved_mappings(spark, shop, out):
         ("user", 9, 1, True),
         ("user", 99, 0, False),
     ]
+    assert interactions.extend_vocabularies(spark, shop, out).where("is_new").count() == 3
 
 
 def test_activity_core(spark, folder):
@@ -126,12 +127,17 @@ def test_activity_core(spark, folder):
 
 
 def test_a_long_chain_of_removals_takes_few_passes(spark, monkeypatch):
-    """User n and product n have exactly five purchases until their neighbour in the chain goes."""
-    chain = [(n, n, 2) for n in range(1500)] + [(n + 1, n, 3) for n in range(1500)]
-    passes, side_totals = [], activity.side_totals
-    monkeypatch.setattr(activity, "side_totals", lambda rows: passes.append(1) or side_totals(rows))
-    core = activity.core_pairs(frame(spark, [*chain, (1500, -1, 5)], COUNTS), 5)
-    assert tuples(core) == [(1500, -1, 5)]
+    """User n and product n have exactly five purchases until their neighbour in the chain goes.
+
+    Their ids are scattered among other fragile pairs, enough to fill several tasks.
+    """
+    ids = random.Random(1).sample(range(10**6), 40_000)
+    chain = [(ids[n], ids[n], 2) for n in range(1500)] + [(ids[n + 1], ids[n], 3) for n in range(1500)]
+    stable = [(ids[1500], -1, 5), *((own, own, 5) for own in ids[1501:])]
+    passes, doomed_ids = [], activity._doomed_ids
+    monkeypatch.setattr(activity, "_doomed_ids", lambda *own: passes.append(1) or doomed_ids(*own))
+    monkeypatch.setattr(activity, "PAIRS_PER_PEELING_TASK", 4_000)
+    assert tuples(activity.core_pairs(frame(spark, chain + stable, COUNTS), 5)) == sorted(stable)
     assert len(passes) <= 2
 
 

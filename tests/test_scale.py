@@ -1,17 +1,21 @@
 """Properties of the plans and of the partitioning that decide whether a job survives large data."""
 
+import random
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from cartlight.models.stored import StoredModel
-from cartlight.operators import sharding
-from cartlight.plans import baselines, evaluation, exploration, interactions, splitting, versions
+from cartlight.operators import lookup, pair_scores, sharding
+from cartlight.operators.components import connected_components
+from cartlight.plans import baselines, evaluation, exploration, features, interactions, monitoring, splitting, versions
 from cartlight.session import set_defaults
+from cartlight.sources.scratch import materialize
 from cartlight.sources.tables import Tables
 from cartlight.streaming.upkeep import sum_within_tasks
-from tests.support import tuples
+from tests.support import assert_same, frame, tuples
 
 NEVER_PLANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
@@ -94,3 +98,47 @@ def test_defaults_leave_a_chosen_setting_alone(spark, configured):
     with configured({name: "false"}):
         set_defaults(spark)
         assert spark.conf.get(name) == "false"
+
+
+def test_features_scan_and_link_each_table_once(spark, small, capsys, configured):
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(features.user_features_raw(spark, small), capsys)
+    steps = Counter(re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE))
+    assert (steps["Scan"], steps["SortMergeJoin"], steps["Exchange"]) == (3, 1, 4)
+
+
+def test_pairs_of_many_users_are_shuffled_only_by_their_join(spark, small, capsys, configured, monkeypatch):
+    monkeypatch.setattr(pair_scores, "MAX_BROADCAST_VECTORS", 0)
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(monitoring.score_pairs_by_network(spark, small), capsys)
+    assert "REPARTITION" not in plan and plan.count("ENSURE_REQUIREMENTS") == 2
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_look_up_joins_like_a_join_and_gathers_no_hot_key(spark, configured, monkeypatch, how):
+    monkeypatch.setattr(lookup, "HOT_KEYS", 3)
+    rows = with_a_hot_key(spark, 6_000).withColumn("key", F.expr("if(id % 3 = 1, null, key)"))
+    table = spark.range(0, 600, 2).selectExpr("id as key", "-id as value")
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        joined = lookup.look_up(rows, table, "key", how=how)
+        assert_same(joined, rows.join(table, "key", how))
+        assert max(n for _, n in tuples(joined.groupBy(F.spark_partition_id()).count())) <= 1_010
+
+
+def test_a_few_keys_read_only_their_pages_of_a_sorted_table(spark):
+    table = materialize(spark.range(-(10**6), 10**6).toDF("key").sort("key"))
+    wanted = [-999_999, 5, 700_000, 2**63 - 1, -(2**63), None]
+    near = lookup.near_keys(table, frame(spark, [(key,) for key in wanted], "key long"), "key")
+    assert set(wanted[:3]) <= {row["key"] for row in near.collect()}
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 0.05 * 2 * 10**6
+    scattered = table.where("key % 9973 = 0")
+    assert scattered.subtract(lookup.near_keys(table, scattered, "key")).isEmpty()
+
+
+def test_components_of_long_paths_and_stars(spark):
+    ids = random.Random(2).sample(range(-500, 500), 400)
+    path, star = ids[:200], ids[200:]
+    links = [*zip(path, path[1:]), *((star[0], node) for node in star), (999, 999)]
+    expected = sorted((node, min(own)) for own in (path, star) for node in own if node != min(own))
+    assert tuples(connected_components(frame(spark, links, "a long, b long"))) == expected

@@ -12,7 +12,7 @@ from cartlight.functions.network import Layer, forward, normal_cdf
 from cartlight.functions.top_k import block_scorer
 from cartlight.models import stored
 from cartlight.models.stored import StoredModel
-from cartlight.operators import catalogue, shortlists
+from cartlight.operators import catalogue, pair_scores, shortlists
 from cartlight.plans import monitoring, serving
 from tests.brute_force import ACTIVATIONS, Model, sets_by_user, sigmoid
 from tests.odd_tables import odd_tables
@@ -168,16 +168,40 @@ def test_shortlists_follow_distinct_tastes(spark, tmp_path):
     tables = {"user_vectors": near_tastes(2000), "item_vectors": near_tastes(6000)}
     model = StoredModel.load(spark, write_tables(tmp_path, tables), network=None)
     found = shortlists.find_shortlists(model.catalogue, model.users, 10, 0.98, seed=1)
-    assert found.product_ids.shape[1] < 600
+    assert found.length < 600
 
     rough = model.ranked_rows(shortlists.approximate_top_k(model.catalogue, model.users, 10))
     right = rough.join(model.recommend(10), ["user_id", "product_id"], "left_semi").count()
     assert right >= 0.93 * 2000 * 10
 
 
-def test_too_few_users_to_sample_are_scored_exactly(spark, folder):
+def test_varied_tastes_reach_the_recall_on_a_small_share_of_the_pairs(spark, tmp_path):
+    numbers = np.random.default_rng(4)
+    tables = {
+        f"{side}_vectors": list(enumerate(numbers.normal(size=(count, 6)).tolist()))
+        for side, count in (("user", 4_000), ("item", 20_000))
+    }
+    model = StoredModel.load(spark, write_tables(tmp_path, tables), network=None)
+    found = shortlists.find_shortlists(model.catalogue, model.users, 10, 0.95, seed=42)
+    assert found.length < 0.1 * 20_000
+    assert found.users.select("neighbourhood").distinct().count() <= 4_000 / 32
+
+    rough = model.ranked_rows(shortlists.approximate_top_k(model.catalogue, model.users, 10, 0.95))
+    right = rough.join(model.recommend(10), ["user_id", "product_id"], "left_semi").count()
+    assert right >= 0.9 * 4_000 * 10
+
+
+def test_few_users_are_all_audited_so_a_full_recall_is_exact(spark, folder):
     exact = serving.catalogue_top_k_by_network(spark, folder)
-    assert tuples(serving.approx_catalogue_top_k(spark, folder)) == tuples(exact)
+    assert tuples(serving.approx_catalogue_top_k(spark, folder, recall=1.0)) == tuples(exact)
+
+
+def test_many_networks_and_many_users_give_the_same_scores(spark, odd, monkeypatch):
+    at_once = tuples(monitoring.score_pairs_by_network(spark, odd))
+    monkeypatch.setattr(stored, "MAX_WEIGHTS", 110)
+    monkeypatch.setattr(pair_scores, "MAX_BROADCAST_VECTORS", 5)
+    assert len(stored.network_groups(spark, odd)) > 1
+    assert tuples(monitoring.score_pairs_by_network(spark, odd)) == at_once
 
 
 @pytest.mark.parametrize("k", [0, 51])

@@ -1,6 +1,8 @@
 """CSV, column checks, scratch space and the updatable table."""
 
 import re
+from datetime import UTC, datetime
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -17,7 +19,7 @@ from cartlight.sources.keyed_table import KeyedTable
 from cartlight.sources.schemas import RAW_TABLES, REQUIRED_COLUMNS
 from cartlight.sources.tables import Tables
 from tests.odd_tables import NAMES
-from tests.support import assert_same, frame, records, tuples
+from tests.support import assert_same, frame, records, sql, tuples, write_rows
 
 ROWS = "id long, n long"
 
@@ -152,6 +154,47 @@ def test_merging_the_same_delivery_again_changes_nothing(spark, odd, out):
     assert again == [(user, product, n, n, "unchanged") for user, product, _, n, _ in first]
 
 
+def test_the_counts_equal_a_recount_after_every_delivery(spark, tmp_path, out):
+    def deliver(name, orders, lines):
+        day = partial(datetime, 2025, 1, tzinfo=UTC)
+        rows = {
+            "shop_orders": [(order, user, 1, 0, 0, 0.0, day(at)) for order, user, at in orders],
+            "prior_lines": [(order, product, 1, 0, day(at)) for order, product, at in lines],
+            "last_lines": [],
+        }
+        for table, own in rows.items():
+            write_rows(f"{tmp_path}/{table}.parquet/{name}.parquet", table, own)
+        merged = tuples(merge_interaction_counts(spark, str(tmp_path), out))
+        recount = sql(tmp_path, "SELECT user_id, product_id, count(*) FROM purchases GROUP BY ALL")
+        assert [(user, product, n) for user, product, _, n, _ in merged] == tuples(recount)
+        return [row[4] for row in merged]
+
+    early_line, early_order = (2, 50, 12), (3, 7, 10)
+    assert deliver("a", [(1, 5, 1), early_order], [(1, 40, 1), early_line]) == ["unchanged"]
+    assert deliver("b", [(2, 6, 11)], [(3, 60, 2)]) == ["unchanged", "inserted", "inserted"]
+    assert deliver("c", [(4, 5, 11)], [(4, 40, 12), early_line])[:2] == ["updated", "updated"]
+    assert deliver("d", [], []) == ["unchanged"] * 3
+    rewritten = deliver("b", [(2, 6, 11), (9, 9, 1)], [(3, 60, 2), (9, 40, 1)])
+    assert rewritten == [*["unchanged"] * 3, "inserted"]
+
+
+def test_folded_revisions_are_freed(spark, out, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_LIVE_REVISIONS", 4)
+    table = KeyedTable(spark, out, ROWS, ["id"], merge=[F.sum("n").alias("n")])
+    for revision in range(40):
+        table.upsert(frame(spark, [(revision % 2, 1)], ROWS), revision)
+        assert sum(path.is_dir() for path in Path(out).iterdir()) <= 6
+    assert tuples(table.read()) == [(0, 20), (1, 20)]
+
+
+def test_a_revision_that_was_claimed_but_not_listed_is_kept(spark, out):
+    first, second = (KeyedTable(spark, out, ROWS, ["id"]) for _ in range(2))
+    assert first.upsert(frame(spark, [(1, 1)], ROWS), 0)
+    write_json(spark, f"{out}/_revisions.json", [])
+    assert not second.upsert(frame(spark, [(2, 2)], ROWS), 0)
+    assert tuples(second.read()) == [(1, 1)] and not list(Path(out).glob("draft*"))
+
+
 def test_rows_without_a_load_time_cannot_be_merged(spark, shop):
     with pytest.raises(MissingColumnError, match="3 rows have no loaded_at"):
         merge_interaction_counts(spark, shop)

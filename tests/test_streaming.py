@@ -33,8 +33,7 @@ def run_with_stops(spark, tmp_path, out, monkeypatch):
 
         return start(stream, apply_and_crash, *arguments)
 
-    for module in (upkeep, orders):
-        monkeypatch.setattr(module, "start", start_crashing)
+    monkeypatch.setattr(upkeep, "start", start_crashing)
 
     def run(job, streamed, fixed=(), **options):
         def deliver(part):
@@ -76,8 +75,8 @@ def test_interaction_counts_hold_only_the_lines_without_an_order(spark, run_with
         WHERE user_id IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL"""
     counts = run_with_stops(jobs.stream_interaction_counts, ["shop_orders", "prior_lines"])
     assert_same(counts, sql(odd, expected))
-    waiting = spark.read.parquet(f"{out}/waiting/revision=2")
-    assert tuples(waiting.select("order_id").distinct()) == [(999,)]
+    waiting = spark.read.parquet(f"{out}/waiting").groupBy("order_id").sum("purchases")
+    assert [order for order, n_lines in tuples(waiting) if n_lines] == [999]
 
 
 def test_user_features(run_with_stops, odd):
@@ -86,6 +85,26 @@ def test_user_features(run_with_stops, odd):
     assert_same(features, sql(odd, definition("user_features_raw")))
 
 
+def test_user_features_hold_the_lines_that_come_before_their_order(run_with_stops, odd):
+    features = run_with_stops(jobs.stream_user_features, ["shop_orders", "prior_lines", "last_lines"])
+    assert_same(features, sql(odd, definition("user_features_raw")))
+
+
+def test_running_features_follow_new_files(spark, tmp_path, out):
+    write_rows(f"{tmp_path}/shop_orders.parquet/0.parquet", "shop_orders", [])
+    write_rows(f"{tmp_path}/prior_lines.parquet/0.parquet", "prior_lines", [(1, 40, 2, 1)])
+    streams = (upkeep.read_stream(spark, str(tmp_path), name) for name in ("shop_orders", "prior_lines"))
+    running = orders.keep_user_features(*streams, out, every="1 second")
+    try:
+        write_rows(f"{tmp_path}/late.parquet", "shop_orders", [(1, 5, 1, 3, 9)])
+        os.rename(f"{tmp_path}/late.parquet", f"{tmp_path}/shop_orders.parquet/1.parquet")
+        for query in (running.feeder, running.query):
+            query.processAllAvailable()
+    finally:
+        running.stop()
+    assert tuples(running.wait()) == [(5, 1, 1, 1, 1.0, 2.0, 3.0, 9.0)]
+
+
 def test_active_users(run_with_stops, odd):
     users = run_with_stops(jobs.stream_active_users, ["shop_orders"])
     assert_same(users, sql(odd, definition("user_last_gap")))
