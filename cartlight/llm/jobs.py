@@ -134,10 +134,11 @@ def round_trip_byte_pairs(
 ) -> DataFrame:
     """Encode every document and decode it again, giving the digests of its ids and its bytes."""
     codec = BytePairCodec.load(tokenizer_file(MULTILINGUAL_RANKS, tokenizer_dir))
+    listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return codec.decode(codec.encode(read_table(spark, data_dir, "documents"))).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -31,7 +31,7 @@ from cartlight.llm.corpus import digest, row_key, stage, text_bytes
 from cartlight.llm.grams import changes, gram_hashes, sliding_min
 from cartlight.llm.suffix_sort import equal_to_next, sort_suffixes
 from cartlight.operators.lookup import look_up
-from cartlight.operators.sharding import task_count
+from cartlight.operators.sharding import home_shard, task_count
 from cartlight.session import set_defaults
 from cartlight.sources.scratch import discard
 
@@ -74,7 +74,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, sort_bytes: int = SORT_BY
 def _cut_repeats(
     docs: DataFrame, length: int, sort_bytes: int, field: str, join: Callable[..., bytes | str]
 ) -> DataFrame:
-    """Add ``repeats`` and, for texts that have any, the ``field`` that ``join`` makes of the rest."""
+    """Add ``repeats`` and, where there are any, the ``field`` that ``join`` makes of the rest."""
     if length < 1:
         raise ValueError(f"length must be positive, not {length}")
     set_defaults(docs.sparkSession)
@@ -115,7 +115,7 @@ def _repeated_windows(texts: DataFrame, length: int, choices: int, sort_bytes: i
         large = stage(sizes.where(F.col("bucket_bytes") > sort_bytes))
         sized = look_up(excerpts, large, "bucket", "bucket_bytes", "left")
         sortable = sized.where("bucket_bytes is null")
-        rest = sized.where("bucket_bytes is not null").selectExpr("excerpt as key", "data", "copies")
+        rest = sized.where("bucket_bytes > 0").selectExpr("excerpt as key", "data", "copies")
         divided = (
             _repeated_windows(rest, length, max(choices // NARROWING, 1), sort_bytes)
             .groupBy(F.col("key").alias("excerpt"))
@@ -123,7 +123,7 @@ def _repeated_windows(texts: DataFrame, length: int, choices: int, sort_bytes: i
             .join(excerpts.select("excerpt", "uses"), "excerpt")
         )
     repeated = (
-        sortable.withColumn("sort", F.pmod(F.xxhash64("bucket"), F.lit(all_bytes // sort_bytes + 1)))
+        sortable.withColumn("sort", home_shard("bucket", all_bytes // sort_bytes + 1))
         .select("sort", "excerpt", "data", "copies", "uses")
         .repartition(task_count(texts.sparkSession), "sort")
         .groupBy("sort")
@@ -140,7 +140,7 @@ def _repeated_windows(texts: DataFrame, length: int, choices: int, sort_bytes: i
 
 
 def _shared_excerpts(texts: DataFrame, length: int, choices: int) -> DataFrame:
-    """The ``data`` at ``offset`` in text ``key`` for each run of suffixes in an unfinished bucket."""
+    """The ``data`` at ``offset`` in text ``key`` for each run in an unfinished bucket."""
     texts = texts.where(F.length("data") >= length)
     schema = "key binary, offset int, windows int, bucket bigint, occurrences bigint"
     runs = stage(texts.mapInArrow(partial(_bucket_batches, length, choices), schema))
@@ -203,7 +203,8 @@ def _bucket_runs(
     starts += base
     owners = np.searchsorted(bounds, starts, "right") - 1
     windows = np.minimum(base + stops, bounds[owners + 1] - length + 1) - starts
-    owners, starts, buckets, windows = (own[windows > 0] for own in (owners, starts, buckets, windows))
+    whole = windows > 0
+    owners, starts, buckets, windows = owners[whole], starts[whole], buckets[whole], windows[whole]
 
     new = changes(buckets) | changes(owners)
     into_stretch = starts - np.maximum.accumulate(np.where(new, starts, 0))

@@ -97,9 +97,10 @@ def hamming_components(
         .groupBy("mask", F.expr(f"position div {page_leaves}").alias("page"))
         .agg(F.min("trie").alias("first"), F.max("trie").alias("last"), in_order.alias("leaves"))
     )
-    later = pages.selectExpr("mask", "first as last", "page as later_page", "leaves as later_leaves")
+    later = pages.selectExpr("mask", "first as last", "page as later_page", "leaves as later")
     spanned = pages.join(later, ["mask", "last"]).where("page < later_page")
-    joins = spread(pages.unionByName(spanned, allowMissingColumns=True), "mask", "page", "later_page")
+    joins = pages.unionByName(spanned, allowMissingColumns=True)
+    joins = spread(joins, "mask", "page", "later_page")
     links = joins.mapInArrow(partial(_join_pages, max_distance), "one bigint, other bigint")
     components = connected_components(links)
     discard(pages)
@@ -161,7 +162,7 @@ def _agreement_masks(n_fingerprints: int, max_distance: int, page_leaves: int) -
 def _join_pages(budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join each page with itself, or its last trie with that trie's leaves in a later page."""
     for batch in batches:
-        for mask, page, later in zip(*batch.select(["mask", "leaves", "later_leaves"]), strict=True):
+        for mask, page, later in zip(*batch.select(["mask", "leaves", "later"]), strict=True):
             leaves = page.values.to_numpy()
             tries = leaves & mask.as_py()
             if later.is_valid:

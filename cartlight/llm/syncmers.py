@@ -2,8 +2,8 @@
 
 A k-mer, here a string of k bytes, is a closed syncmer if the least of its inner s-mers, by hash, is
 its first or its last. That depends on the k-mer alone, so two texts that share a passage pick the
-same anchors in it whatever surrounds it. At least one in any ``k - s`` consecutive k-mers is picked,
-so no shared passage of ``2k - s - 1`` bytes is missed.
+same anchors in it whatever surrounds it. At least one in any ``k - s`` consecutive k-mers is
+picked, so no shared passage of ``2k - s - 1`` bytes is missed.
 
 A fingerprint lists all of a text's anchors, in Base64: for each, one byte for its distance from the
 previous one and four of its hash. Fingerprints alone tell how alike two texts are, and where.
@@ -64,9 +64,9 @@ class Syncmers:
         """The likeness of two fingerprints, and the passages that they share.
 
         The n-th occurrence of an anchor matches its n-th occurrence in the other text. Likeness is
-        the Jaccard share of matched anchors. Matches that overlap and keep the same distance between
-        the texts make a passage: (start, start in the other text, length), in bytes. The only anchor
-        of a very short text counts as k bytes.
+        the Jaccard share of matched anchors. Matches that overlap and keep the same distance
+        between the texts make a passage: (start, start in the other text, length), in bytes. The
+        only anchor of a very short text counts as k bytes.
         """
         (keys, places), (other_keys, other_places) = _occurrences(one), _occurrences(other)
         partner = np.searchsorted(other_keys, keys).clip(max=len(other_keys) - 1)

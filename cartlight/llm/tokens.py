@@ -26,7 +26,7 @@ _SEPARATOR = "Z\0"
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A byte-level BPE vocabulary whose ids are the order of its merges, and a document's end id."""
+    """A byte-level BPE vocabulary numbered in the order of its merges, and the end id."""
 
     ids: dict[bytes, int]
     end_id: int

@@ -67,7 +67,7 @@ def exact_top_k(
 
 @dataclass(frozen=True)
 class _Search:
-    """Queries, each with the box of scores and ids in which it still has ``needed`` rows to find."""
+    """Queries, each with the box of scores and ids in which ``needed`` rows are still to find."""
 
     ids: np.ndarray
     vectors: np.ndarray

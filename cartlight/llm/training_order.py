@@ -149,8 +149,10 @@ def _slotted_pieces(stream: TokenStream, layout: ShardLayout) -> DataFrame:
     """Each document's part of each sequence that it touches, with the sequence's slot and shard."""
     length, width = layout.sequence_length, np.dtype(layout.id_type).itemsize
 
-    def slots(sequence_ids: pa.Array) -> pa.Array:
-        return pa.array(permute(sequence_ids.to_numpy(), layout.n_sequences, layout.key))
+    def add_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = permute(batch["sequence_id"].to_numpy(), layout.n_sequences, layout.key)
+            yield batch.append_column("slot", pa.array(slots))
 
     touched = F.expr(f"sequence(position div {length}, (position + doc_tokens - 1) div {length})")
     lead = F.col("position") - F.col("sequence_id") * length
@@ -160,8 +162,7 @@ def _slotted_pieces(stream: TokenStream, layout: ShardLayout) -> DataFrame:
         stream.documents.withColumn("sequence_id", F.explode(touched))
         .select("doc_id", "sequence_id", offset.alias("offset"), ids.alias("ids"))
         .mapInArrow(
-            lambda batches: (own.append_column("slot", slots(own["sequence_id"])) for own in batches),
-            "doc_id bigint, sequence_id bigint, offset bigint, ids binary, slot bigint",
+            add_slots, "doc_id bigint, sequence_id bigint, offset bigint, ids binary, slot bigint",
         )
         .withColumn("shard", F.expr(f"slot div {layout.shard_sequences}"))
     )

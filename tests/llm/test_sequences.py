@@ -19,7 +19,7 @@ from cartlight.llm.packing import PackingSettings, cheapest_cuts, pack, padded_s
 from cartlight.llm.tokens import tokenise
 from cartlight.llm.training_order import permute, read_sequences, write_shards
 from cartlight.llm.word_cache import WordCache
-from tests.llm.texts import documents, odd_rows, prose, read_rows
+from tests.llm.texts import documents, odd_rows, read_rows
 from tests.support import frame, records, tuples
 
 
