@@ -78,5 +78,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """What the operators read, beside the whole row, so that no result replaces one of its columns."""
+    """What the operators read, beside the whole row, so that no result replaces a column."""
     return docs.select("doc_id", "text", F.struct("*").alias("document"))
