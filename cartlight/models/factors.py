@@ -237,7 +237,8 @@ def _solve_shard(
     is_split, parts = own["is_split_any"].to_numpy(), []
     for at in np.flatnonzero(is_split):
         bought = others[partners[starts[at] : starts[at] + counts[at]]]
-        parts.append(np.r_[settings.confidence * (bought.T @ bought).ravel(), rights[at], anchors[at]])
+        matrix = settings.confidence * (bought.T @ bought)
+        parts.append(np.r_[matrix.ravel(), rights[at], anchors[at]])
     whole = (values[~is_split] for values in (ids, solutions, rights, anchors))
     split = {"original_id": ids[is_split], "terms": pa.array(parts, pa.list_(pa.float64()))}
     return _stack(_results(*whole, settings.regularisation), pa.table(split))

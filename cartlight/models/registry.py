@@ -94,7 +94,7 @@ class Registry:
         return targets
 
     def move(self, targets: DataFrame, stage: str = PRODUCTION) -> None:
-        """Move one version per model to ``stage``, described by its ``note`` if that is not null."""
+        """Move one version per model to ``stage``, described by its ``note`` if it has one."""
         if stage not in TARGET_STAGES:
             raise ValueError(f"unknown stage {stage!r}; known: {', '.join(TARGET_STAGES)}")
         read_at, is_target = self._table.revision, F.col("is_target")
@@ -118,7 +118,7 @@ class Registry:
 
     def _upsert(self, rows: DataFrame, read_at: int | None) -> None:
         if not self._table.upsert(rows, revision=(read_at or 0) + 1):
-            raise WriteConflictError(f"another job changed {self._table.folder} meanwhile: try again")
+            raise WriteConflictError(f"another job has changed {self._table.folder}: try again")
 
 
 def mark_targets(versions: DataFrame, targets: DataFrame) -> DataFrame:

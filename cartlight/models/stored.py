@@ -45,7 +45,9 @@ class StoredModel:
         return cls(users, items, network and load_networks(spark, folder, [network])[network])
 
     @classmethod
-    def load_kept(cls, spark: SparkSession, folder: str, model_id: int, network: str) -> StoredModel:
+    def load_kept(
+        cls, spark: SparkSession, folder: str, model_id: int, network: str
+    ) -> StoredModel:
         """Read one of the several models whose vectors share the tables of ``folder``."""
         tables = (_model_table(spark, folder, f"stored_{side}_vectors") for side in ID_COLUMNS)
         users, items = (own.where(F.col("model_id") == model_id).drop("model_id") for own in tables)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -90,8 +89,9 @@ def core_pairs(counts: DataFrame, minimum: int) -> DataFrame:
     totals = materialize(totals)
     while not totals.where(F.col("total") < minimum).isEmpty():
         doomed = _doomed_ids(counts, totals, minimum)
-        gone = (counts.join(one_side(doomed, side), key, "left_semi") for side, key in ID_COLUMNS.items())
-        losses = by_side(reduce(DataFrame.unionByName, gone), "-purchases as total")
+        of_users = counts.join(one_side(doomed, "user"), "user_id", "left_semi")
+        of_items = counts.join(one_side(doomed, "item"), "product_id", "left_semi")
+        losses = by_side(of_users.unionByName(of_items), "-purchases as total")
         left = (
             totals.unionByName(losses, allowMissingColumns=True)
             .groupBy(*SIDED_ID)
@@ -116,7 +116,8 @@ def _doomed_ids(counts: DataFrame, totals: DataFrame, minimum: int) -> DataFrame
     pairs = materialize(with_totals(counts, fragile.drop("heaviest")))
     # A collision of these hashes would only join two components.
     user, item = (F.xxhash64(F.lit(side), key).alias(side) for side, key in ID_COLUMNS.items())
-    rooted = pairs.withColumn("node", user).join(connected_components(pairs.select(user, item)), "node", "left")
+    roots = connected_components(pairs.select(user, item))
+    rooted = pairs.withColumn("node", user).join(roots, "node", "left")
     peeled = (
         with_position(rooted, [F.coalesce("root", "node"), *PAIR])
         .groupBy(F.expr(f"position div {PAIRS_PER_PEELING_TASK}"))

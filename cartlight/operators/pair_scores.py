@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cartlight.functions.arrow import to_matrix, to_vectors
 from cartlight.functions.network import Network, forward
 from cartlight.operators.lookup import look_up
-from cartlight.operators.purchases import ID_COLUMNS, PAIR
+from cartlight.operators.purchases import PAIR
 from cartlight.operators.sharding import spread
 from cartlight.sources.scratch import materialize
 
@@ -38,15 +38,17 @@ def score_pairs(
             yield batch.drop_columns(["user", "item"]).append_column("logits", by_pair)
 
     # A shuffled join spreads the pairs by itself, and would undo any earlier spreading.
-    sides = {"user": users, "item": items}
-    vectors = {side: own.selectExpr(ID_COLUMNS[side], f"embedding as {side}") for side, own in sides.items()}
-    large = [side for side in sides if sides[side].count() > MAX_BROADCAST_VECTORS]
+    vectors = {
+        "user_id": users.selectExpr("user_id", "embedding as user"),
+        "product_id": items.selectExpr("product_id", "embedding as item"),
+    }
+    large = [key for key, own in vectors.items() if own.count() > MAX_BROADCAST_VECTORS]
     joined = pairs if large else spread(pairs, *PAIR)
-    for side in large:
-        joined = look_up(materialize(joined), vectors.pop(side), ID_COLUMNS[side])
-    for side, own in vectors.items():
-        joined = joined.join(F.broadcast(own), ID_COLUMNS[side])
+    for key in large:
+        joined = look_up(materialize(joined), vectors.pop(key), key)
+    for key, own in vectors.items():
+        joined = joined.join(F.broadcast(own), key)
     schema = f"{pairs.schema.toDDL()}, logits array<double>"
-    scored = joined.select(*pairs.columns, *sides).mapInArrow(score, schema)
+    scored = joined.select(*pairs.columns, "user", "item").mapInArrow(score, schema)
     named = F.map_from_arrays(F.lit(names).cast("array<string>"), "logits")
     return scored.select(F.explode(named).alias("network", "logit"), *pairs.columns)

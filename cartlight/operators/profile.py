@@ -43,7 +43,9 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, (of_table(name, rows) for name, rows in tables.items()))
 
 
-def volumes(users: DataFrame, timings: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:
+def volumes(
+    users: DataFrame, timings: DataFrame, sales: DataFrame, products: DataFrame
+) -> DataFrame:
     """One row of table sizes, from their summaries, and of lines per user-product cell."""
     sizes = {
         "n_orders": timings.agg(total("times")).scalar(),

@@ -45,7 +45,7 @@ _CLUSTERING_PASSES = 5
 
 
 class Shortlists(NamedTuple):
-    """Users with their ``neighbourhood``, and its ``length`` rows of (neighbourhood, product_id)."""
+    """Users with their ``neighbourhood``, and ``length`` rows of products for each."""
 
     users: DataFrame
     products: DataFrame

@@ -23,11 +23,12 @@ _FILE = ["file_path", "file_size", "file_modification_time"]
 
 
 class StoredCounts:
-    """The purchase counts in ``folder``, kept by one writer from tables that are read from files."""
+    """The purchase counts in ``folder``, kept by one writer from tables read from files."""
 
     def __init__(self, folder: str, orders: DataFrame, line_tables: Sequence[DataFrame]):
         spark, schema = orders.sparkSession, "user_id bigint, product_id bigint, purchases bigint"
-        self.table = KeyedTable(spark, folder, schema, PAIR, [F.sum("purchases").alias("purchases")])
+        summed = F.sum("purchases").alias("purchases")
+        self.table = KeyedTable(spark, folder, schema, PAIR, [summed])
         self._orders = _with_files(orders)
         self._lines = reduce(DataFrame.unionByName, map(_with_files, line_tables))
         self._files = materialize(_ledger(self._orders, True).union(_ledger(self._lines, False)))
@@ -41,7 +42,8 @@ class StoredCounts:
 
     def start(self, until: int) -> None:
         """Count the purchases whose line and order were loaded by ``until``, in microseconds."""
-        old = count_purchases(*(rows.where(_loaded_by(until)) for rows in (self._orders, self._lines)))
+        is_old = _loaded_by(until)
+        old = count_purchases(self._orders.where(is_old), self._lines.where(is_old))
         covered = F.least("covered_until", F.lit(until))
         write_table(self._files.withColumn("covered_until", covered), self._ledger_path(0))
         self.table.replace(old, 0)

@@ -82,7 +82,8 @@ def matrix_of_last_orders(
     """Place the last orders' purchases in the earlier orders' matrix, dropping new ids."""
     tables = Tables(spark, data_dir)
     counts = count_purchases(tables["shop_orders"], tables["last_lines"])
-    return _prior_vocabulary(tables, fitted_dir).encode(counts).select("user_idx", "item_idx", "purchases")
+    cells = _prior_vocabulary(tables, fitted_dir).encode(counts)
+    return cells.select("user_idx", "item_idx", "purchases")
 
 
 def binary_user_rows(spark: SparkSession, data_dir: str) -> DataFrame:

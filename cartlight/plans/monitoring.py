@@ -155,5 +155,5 @@ def recommendation_popularity_bias(
 def _score_with_all_networks(pairs: DataFrame, model_dir: str) -> DataFrame:
     model = StoredModel.load(pairs.sparkSession, model_dir, network=None)
     groups = network_groups(pairs.sparkSession, model_dir)
-    scored = (model.logits(pairs, load_networks(pairs.sparkSession, model_dir, own)) for own in groups)
-    return reduce(DataFrame.union, scored)
+    loaded = (load_networks(pairs.sparkSession, model_dir, names) for names in groups)
+    return reduce(DataFrame.union, (model.logits(pairs, networks) for networks in loaded))

@@ -44,8 +44,8 @@ def model_version_history(
     Reads the ``registry`` in ``data_dir`` or else model_versions, and changes neither. ``stage``
     only picks rows: positions and marks still refer to the model's whole history.
     """
-    registry = Registry(spark, f"{data_dir}/registry")
-    versions = registry.versions() if registry.exists() else Tables(spark, data_dir)["model_versions"]
+    tables, registry = Tables(spark, data_dir), Registry(spark, f"{data_dir}/registry")
+    versions = registry.versions() if registry.exists() else tables["model_versions"]
     if model_name is not None:
         versions = versions.where(F.col("model_name") == model_name)
     versions = versions.select(*VERSION_KEY, "run_id", "stage")

@@ -57,7 +57,7 @@ class KeyedTable:
         return any(number >= revision for number in self._live())
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those with one of ``keys``. The next revision leaves it unchanged."""
+        """The current rows, or those with one of ``keys``. It outlasts the next revision."""
         live = self._live()
         rows = self._scan(live)
         if keys is not None:
@@ -109,7 +109,8 @@ class KeyedTable:
         draft = f"{self.folder}/draft-{uuid.uuid4().hex}"
         rows.to(self.schema).write.parquet(draft)
         write_json(self.spark, f"{draft}/_revisions.json", [*kept, revision])
-        is_own, folded = publish(self.spark, draft, self._path(revision)), self._written - {*self._live()}
+        folded = self._written - set(self._live())
+        is_own = publish(self.spark, draft, self._path(revision))
         if not self.has(revision):
             # Whoever claimed the number may have died before listing it.
             listed = read_json(self.spark, f"{self._path(revision)}/_revisions.json")

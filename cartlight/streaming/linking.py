@@ -31,15 +31,16 @@ def link_lines(
     it has seen.
 
     A stream-stream join without a time limit would hold every line for ever. Here the ``owners`` of
-    the orders are stored, and ``waiting`` holds only the lines whose order has not arrived. Both are
-    sorted by order and only added to, and a batch reads just the ranges around its own orders.
+    the orders are stored, and ``waiting`` holds only the lines whose order has not arrived. Both
+    are sorted by order and only added to, and a batch reads just the ranges around its own orders.
     """
     spark = orders.sparkSession
     lines = lines.dropna(subset=LINE).selectExpr(*LINE, "1L as purchases", *measures)
     combined = [F.expr(f"{how}({name}) as {name}") for name, how in measures.items()]
     combined.insert(0, F.sum("purchases").alias("purchases"))
     owners = AppendOnlyTable(spark, f"{out_dir}/owners", orders.schema, ["order_id"])
-    waiting = KeyedTable(spark, f"{out_dir}/waiting", lines.schema.toNullable(), LINE, combined, "purchases > 0")
+    held = lines.schema.toNullable()
+    waiting = KeyedTable(spark, f"{out_dir}/waiting", held, LINE, combined, keep="purchases != 0")
 
     def apply_batch(arrivals: DataFrame, batch: int) -> None:
         new_orders = arrivals.where("product_id is null").select(orders.columns)

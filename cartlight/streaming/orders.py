@@ -82,7 +82,8 @@ def keep_user_features(
         linker.awaitTermination()
 
     counted = ["user_id", *LINE, "purchases", *(f"n_{name}" for name in MEANS.values())]
-    schema = [f"{name} bigint" for name in counted] + [f"sum_{own} double" for own in MEANS.values()]
+    schema = [f"{name} bigint" for name in counted]
+    schema += [f"sum_{name} double" for name in MEANS.values()]
     reader = spark.readStream.schema(", ".join(schema)).option("maxFileAge", MAX_FILE_AGE)
     features = _add_up_features(reader.parquet(f"{feed}/*"))
     return replace(keep_current(features, ["user_id"], out_dir, every), feeder=linker)

@@ -1,6 +1,6 @@
 """Answering and counting requests for recommendations as they arrive.
 
-The known users are sorted once, when a job starts, and a batch reads only the ranges around its own.
+The known users are sorted when a job starts, and a batch reads only the ranges around its own.
 """
 
 from __future__ import annotations
