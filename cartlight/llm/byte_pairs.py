@@ -1,10 +1,10 @@
 """Byte-level BPE encoding by longest matches and backtracking, and decoding.
 
 A sequence of tokens is the BPE encoding of its bytes exactly if each two neighbours are the
-encoding of their own bytes. So no text is ever merged: the encoder takes the longest token that an
-Aho-Corasick automaton finds at the current place and that is compatible with the previous one, and
-backs up where none is. Only one such sequence reaches any place, so no place is entered twice and
-the time is linear in the length of the text.
+encoding of their own bytes. So no text is ever merged: the encoder takes the longest token that a
+pyahocorasick automaton matches at the current place and that is compatible with the previous one,
+and backs up where none is. Only one such sequence reaches any place, so no place is entered twice
+and the time is linear in the length of the text.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlight.llm.batches import flatten, to_binary
+from cartlight.llm.batches import flatten, spare_name, to_binary
 from cartlight.llm.corpus import text_bytes
 from cartlight.llm.word_cache import SPLIT_PATTERN, WordCache
 from cartlight.session import set_defaults
@@ -31,6 +31,8 @@ from cartlight.session import set_defaults
 REMEMBERED_PAIRS = 1 << 18
 NO_MERGE = 1 << 62
 
+_BEYOND_LATIN_1 = chr(256)
+
 
 @dataclass(frozen=True)
 class BytePairCodec:
@@ -66,20 +68,18 @@ class BytePairCodec:
         return docs.withColumn("token_ids", encode(text_bytes()))
 
     def decode(self, rows: DataFrame) -> DataFrame:
-        """Add ``decoded``, the bytes of ``token_ids``: none for null. An unknown id is an error."""
-
-        def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            by_id = {rank: token for token, rank in self.ranks.items()}
-            tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
-            for lists in batches:
-                spelled = tokens.take(lists.flatten())
-                if spelled.null_count:
-                    raise ValueError("token_ids holds an id that the vocabulary lacks")
-                data, offsets = flatten(spelled)
-                counts = lists.value_lengths().fill_null(0).to_numpy()
-                yield to_binary(data, offsets[np.r_[0, np.cumsum(counts)]])
+        """Add ``decoded``, the bytes of ``token_ids``: none for null. An unknown id is an error.
 
-        return rows.withColumn("decoded", F.arrow_udf(decode_batches, "binary")("token_ids"))
+        This needs no Python: the tokens are a constant array of Latin-1 strings.
+        """
+        by_id = {rank: token.decode("latin-1") for token, rank in self.ranks.items()}
+        joined = _BEYOND_LATIN_1.join(by_id.get(rank, "") for rank in range(max(by_id) + 1))
+        tokens = F.split(F.lit(joined), _BEYOND_LATIN_1)
+        spelled = F.transform(F.coalesce("token_ids", F.array()), lambda own: F.get(tokens, own))
+        name, unknown = spare_name(), F.raise_error("token_ids holds an id that has no token")
+        text = F.when(~F.array_contains(name, ""), F.array_join(name, "")).otherwise(unknown)
+        decoded = rows.withColumn(name, spelled).withColumn("decoded", F.encode(text, "ISO-8859-1"))
+        return decoded.drop(name)
 
 
 class BacktrackingEncoder:
@@ -89,10 +89,16 @@ class BacktrackingEncoder:
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         self._pieces = regex.compile(SPLIT_PATTERN).findall
         self._compatible = lru_cache(REMEMBERED_PAIRS)(self._survive_merging)
+        self._reach = max(map(len, self._ranks))
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for token in self._ranks:
+        # For each path through the automaton, the longest token on it. Prefixes sort first.
+        self._longest = {"": ""}
+        for token in sorted(self._ranks):
+            shared = self._automaton.longest_prefix(token) if len(self._automaton) else 0
+            for end in range(shared + 1, len(token)):
+                self._longest[token[:end]] = self._longest[token[:shared]]
+            self._longest[token] = token
             self._automaton.add_word(token)
-        self._automaton.make_automaton()
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text. A piece that is itself a token is that token."""
@@ -109,21 +115,16 @@ class BacktrackingEncoder:
         return to_binary(lists.values.to_numpy(), lists.offsets.to_numpy())
 
     def _tokens(self, piece: str) -> list[str]:
-        # Bit n of an entry is set while a token of n bytes starts there and has not been tried.
-        untried = [0] * len(piece)
-        for last, length in self._automaton.iter(piece):
-            untried[last + 1 - length] |= 1 << length
+        longest, matched = self._longest, self._automaton.longest_prefix
         tokens, place = [""], 0
-        while place < len(piece):
-            if not untried[place]:
-                place -= len(tokens.pop())
-                continue
-            length = untried[place].bit_length() - 1
-            untried[place] ^= 1 << length
-            token = piece[place : place + length]
-            if self._compatible(tokens[-1], token):
-                tokens.append(token)
-                place += length
+        while rest := piece[place : place + self._reach]:
+            token = longest[rest[: matched(rest)]]
+            while not self._compatible(tokens[-1], token):
+                while not (token := longest[token[:-1]]):
+                    token = tokens.pop()
+                    place -= len(token)
+            tokens.append(token)
+            place += len(token)
         return tokens[1:]
 
     def _survive_merging(self, left: str, right: str) -> bool:

@@ -5,7 +5,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import PythonException
+from pyspark.errors import SparkRuntimeException
 
 from cartlight.llm.byte_pairs import BacktrackingEncoder, BytePairCodec
 from cartlight.llm.corpus import tokenizer_file
@@ -78,7 +78,7 @@ def test_results_replace_columns_of_the_same_name(spark, codec):
 def test_decoding_null_and_unknown_ids(spark, codec):
     lists = frame(spark, [(None,), ([],)], "token_ids array<int>")
     assert tuples(codec.decode(lists).select("decoded")) == [(b"",), (b"",)]
-    with pytest.raises(PythonException):
+    with pytest.raises(SparkRuntimeException, match="no token"):
         codec.decode(frame(spark, [([10**6],)], "token_ids array<int>")).collect()
 
 
