@@ -51,11 +51,14 @@ class Dictionaries:
             return cls(*(b"".join(own)[:size] for own in frames))
         return cls(*(dictionary.as_bytes() for dictionary in trained))
 
-    def evidence(self, text: bytes) -> tuple[float, float]:
-        """The per cent saved by the good dictionary, and how far the text is too short to tell."""
-        bad, good = self._compressors
-        saved = sum(len(bad.compress(frame)) - len(good.compress(frame)) for frame in _frames(text))
-        return 100 * saved / (len(text) + SHORT_BYTES), SHORT_BYTES / (len(text) + SHORT_BYTES)
+    def evidence(self, text: bytes) -> np.ndarray:
+        """The per cent saved by the good dictionary, and two measures of how much that can show.
+
+        A text that is very short, or compresses to nearly nothing, saves little in any case.
+        """
+        frames = _frames(text)
+        bad, good = (sum(map(len, map(own.compress, frames))) for own in self._compressors)
+        return np.array([100 * (bad - good), SHORT_BYTES, good]) / (len(text) + SHORT_BYTES)
 
     @cached_property
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
@@ -88,7 +91,7 @@ class QualityModel:
         """
         texts, given = training_sample(docs, labels, [label], bound)
         is_good, fold = given[label] > 0, np.arange(len(texts)) % FOLDS
-        evidence = np.zeros((len(texts), 2))
+        evidence = np.zeros((len(texts), 3))
         for held in range(FOLDS):
             used = np.flatnonzero(fold != held)
             without = Dictionaries.build([texts[row] for row in used], is_good[used])

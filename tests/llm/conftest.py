@@ -6,7 +6,7 @@ from tests.llm.texts import odd_rows, write_corpus
 @pytest.fixture(scope="session")
 def odd_corpus(tmp_path_factory):
     rows = [(*row, ("en", None, "de")[at % 3]) for at, row in enumerate(odd_rows())]
-    labels = [(7, 1, 0), (7, 1, 0), (8, None, 1), (-3, 0, None), (None, 0, 1), (1, 1, 1), (99, 0, 0)]
+    labels = [(7, 1, 0), (7, 1, 0), (8, None, 1), (-3, 0, None), (None, 0, 1), (1, 1, 1), (9, 0, 0)]
     embeddings = [
         (0, [1.0, 0.5]),
         (1, None),

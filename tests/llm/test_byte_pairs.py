@@ -16,8 +16,8 @@ from tests.support import assert_same, frame, tuples
 
 
 def library_encoder(ranks):
-    encoding = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+    options = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    return tiktoken.Encoding("test", **options).encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -69,7 +69,7 @@ def test_vocabularies_with_unreachable_tokens_and_shuffled_ranks(seed):
 
 
 def test_results_replace_columns_of_the_same_name(spark, codec):
-    docs = frame(spark, [(1, "héllo", 3, 4)], "doc_id long, text string, token_ids int, decoded int")
+    docs = frame(spark, [("héllo", 3, 4)], "text string, token_ids int, decoded int")
     result = codec.decode(codec.encode(docs))
     assert result.columns == docs.columns
     assert tuples(result.select("decoded")) == [("héllo".encode(),)]

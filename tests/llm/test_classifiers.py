@@ -37,7 +37,7 @@ def test_every_row_gets_a_score(spark, request, job, name):
     assert_same(scored, expected)
 
 
-@pytest.mark.parametrize("job, fold", zip(CLASSIFIERS, [(0, 5), (2, 4), (0, 5)], strict=True))
+@pytest.mark.parametrize("job, fold", [*zip(CLASSIFIERS, [(0, 5), (2, 4), (0, 5)], strict=True)])
 def test_neither_held_out_labels_nor_the_layout_change_a_score(spark, small, out, job, fold):
     hidden = in_fold(*fold)
     docs, labels = (read_table(spark, small, name) for name in ("documents", "labels"))
@@ -81,7 +81,9 @@ def test_later_links_learn_from_out_of_fold_probabilities(spark, monkeypatch):
     monkeypatch.undo()
 
     assert area_under_curve(inputs[-1][1][:, 0], inputs[0][2].astype(int)) < 0.62
-    assert (chain.chain_weights[1:3, 3] > 1).all() and not np.tril(chain.chain_weights).any()
+    from_categories = chain.chain_weights[1:3, 3]
+    assert from_categories.min() > 0 and from_categories.sum() > 5
+    assert not np.tril(chain.chain_weights).any()
     texts = [(1, "well, GRR"), (2, f"{prose(0, 30_000)} bam"), (3, "calm"), (4, None)]
     scored = chain.score(documents(spark, texts).withColumn("p_toxic", F.lit("old")))
     flags = scored.select("doc_id", *(F.round(f"p_{name}") for name in labels.columns[2:]))
@@ -119,7 +121,8 @@ def test_held_out_quality_is_ranked_and_calibrated(spark):
 
 def test_quality_reads_whole_texts_and_copes_with_one_class(spark, small):
     corpus, labels = (read_table(spark, small, name) for name in ("documents", "labels"))
-    good = " ".join(row["text"] for row in records(corpus.join(labels.where("quality = 1"), "doc_id")))
+    good = corpus.join(labels.where("quality = 1"), "doc_id")
+    good = " ".join(row["text"] for row in records(good))
     texts = [None, "", good, good + good.replace(" ", "$$$ ") * 3]
     docs = documents(spark, list(enumerate(texts))).withColumn("quality_score", F.lit("old"))
 

@@ -40,7 +40,9 @@ def assert_exact(spark, texts, length, **options):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([b"\0", b"a", b"ab" * 9, b"\0" * 17]), min_size=1), st.integers(1, 90))
+@given(
+    st.lists(st.sampled_from([b"\0", b"a", b"ab" * 9, b"\0" * 17]), min_size=1), st.integers(1, 90)
+)
 def test_suffixes_are_sorted_to_the_depth(parts, depth):
     data = b"".join(parts)
     order = sort_suffixes(np.frombuffer(data, np.uint8), depth).tolist()

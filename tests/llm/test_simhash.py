@@ -59,7 +59,8 @@ def test_chains_and_dense_clusters_are_found_across_pages(spark, distance, page_
         chain.append(flipped(chain[-1], distance + (step % 70 == 69)))
     cluster = [flipped(centre, draw.randrange(7), among=30) for _ in range(600)]
     scattered = [draw.getrandbits(64) for _ in range(700)]
-    values = np.unique(np.array([*chain, *cluster, *scattered, 2**64 - 1], np.uint64).view(np.int64))
+    unsigned = np.array([*chain, *cluster, *scattered, 2**64 - 1], np.uint64)
+    values = np.unique(unsigned.view(np.int64))
     roots = values[plain_components(values.view(np.uint64), distance)]
     table = frame(spark, [(value,) for value in values.tolist()], "fingerprint bigint")
     expected = [pair for pair in zip(values.tolist(), roots.tolist()) if pair[0] != pair[1]]
