@@ -46,7 +46,7 @@ def by_buyers(folder):
 
 
 @pytest.mark.parametrize(("shard_rows", "max_tasks"), [(1000, 100), (12, 100), (12, 3)])
-def test_a_sweep_solves_the_least_squares_exactly(spark, monkeypatch, caplog, shard_rows, max_tasks):
+def test_a_sweep_solves_least_squares_exactly(spark, monkeypatch, caplog, shard_rows, max_tasks):
     """With small shards, product 0 and user 0 are split and their equations must be added up."""
     monkeypatch.setattr(sharding, "MAX_SHARD_ROWS", shard_rows)
     monkeypatch.setattr(sharding, "MAX_TASKS", max_tasks)
@@ -79,7 +79,8 @@ def test_a_sweep_solves_the_least_squares_exactly(spark, monkeypatch, caplog, sh
     assert len(found) == 55
     for (side, number), vector in found.items():
         assert vector == pytest.approx(expected[side][number], abs=1e-5)
-    errors = (1 + settings.confidence * bought) * (bought - expected["user"] @ expected["item"].T) ** 2
+    scores = expected["user"] @ expected["item"].T
+    errors = (1 + settings.confidence * bought) * (bought - scores) ** 2
     moves = sum(((expected[side] - start[side]) ** 2).sum() for side in start)
     assert objectives(caplog) == [pytest.approx(errors.sum() + settings.regularisation * moves)]
 

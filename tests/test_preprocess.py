@@ -132,7 +132,8 @@ def test_a_long_chain_of_removals_takes_few_passes(spark, monkeypatch):
     Their ids are scattered among other fragile pairs, enough to fill several tasks.
     """
     ids = random.Random(1).sample(range(10**6), 40_000)
-    chain = [(ids[n], ids[n], 2) for n in range(1500)] + [(ids[n + 1], ids[n], 3) for n in range(1500)]
+    chain = [(ids[n], ids[n], 2) for n in range(1500)]
+    chain += [(ids[n + 1], ids[n], 3) for n in range(1500)]
     stable = [(ids[1500], -1, 5), *((own, own, 5) for own in ids[1501:])]
     passes, doomed_ids = [], activity._doomed_ids
     monkeypatch.setattr(activity, "_doomed_ids", lambda *own: passes.append(1) or doomed_ids(*own))

@@ -20,12 +20,14 @@ STORED = "FROM model_versions JOIN stored_models USING (run_id)"
 def kept(tmp_path_factory):
     """'a' has two equal stored versions and a poorer live one; 'b' and 'c' cannot be served."""
     tables = odd_tables()
-    stages = [("a", 1, "Archived"), ("a", 2, "None"), ("a", 3, "Production"), ("a", 10, "production")]
-    stages += [("b", 1, "Production"), ("b", 2, "Production"), ("c", 1, "Staging")]
+    stages = [("a", 1, "Archived"), ("a", 2, "None"), ("a", 3, "Production")]
+    stages += [("a", 10, "production"), ("b", 1, "Production"), ("b", 2, "Production")]
+    stages += [("c", 1, "Staging")]
     users, items = tables["user_vectors"], tables["item_vectors"]
     known = {0: (users, items), 1: (users, items), 2: (users[:2], items[:3]), 4: (users, items[9:])}
     tables["model_versions"] = [(f"run-{number}", *row) for number, row in enumerate(stages)]
-    tables["stored_models"] = [(n, f"run-{n}", "smooth" if n > 1 else "serving") for n in [*known, 99]]
+    networks = {0: "serving", 1: "serving", 2: "smooth", 4: "smooth", 99: "smooth"}
+    tables["stored_models"] = [(n, f"run-{n}", network) for n, network in networks.items()]
     for place, side in enumerate(("user", "item")):
         rows = [(key, n, vector) for n, own in known.items() for key, vector in own[place]]
         tables[f"stored_{side}_vectors"] = rows
@@ -40,17 +42,19 @@ def folder(request):
 def stored_model(folder, model_id):
     model = Model(folder)
     model.users, model.items = (
-        dict(tuples(sql(folder, f"SELECT {key}, embedding FROM {table} WHERE model_id = {model_id}")))
-        for key, table in (("user_id", "stored_user_vectors"), ("product_id", "stored_item_vectors"))
+        {key: own for key, owner, own in tuples(sql(folder, f"FROM {table}")) if owner == model_id}
+        for table in ("stored_user_vectors", "stored_item_vectors")
     )
     return model
 
 
 def test_each_live_stored_version_gives_its_own_lists(spark, folder):
-    live = "SELECT model_name, max(version) FROM model_versions WHERE stage = 'Production' GROUP BY 1"
+    live = """SELECT model_name, max(version) FROM model_versions
+              WHERE stage = 'Production' GROUP BY 1"""
     expected = []
     for own in sql(folder, f"{STORED} WHERE (model_name, version) IN ({live})"):
-        model, named = stored_model(folder, own["model_id"]), {n: own[n] for n in ("model_name", "version")}
+        model = stored_model(folder, own["model_id"])
+        named = {"model_name": own["model_name"], "version": own["version"]}
         expected += [named | row for row in model.rows(model.users, 10, own["network"])]
     assert expected
     assert_same(production.publish_production_lists(spark, folder), expected)
@@ -62,7 +66,7 @@ def test_unserved_models_are_reported_and_a_promotion_replaces_the_lists(spark,
         return tuples(lists.select("model_name", "version").distinct())
 
     assert served() == [("a", 3)]
-    assert [row[:2] for row in tuples(spark.read.parquet(f"{out}/unserved"))] == [("b", 2), ("c", None)]
+    assert tuples(spark.read.parquet(f"{out}/unserved").drop("cause")) == [("b", 2), ("c", None)]
     for name, cause in (("b", "not stored"), ("c", "no version in"), ("d", "no version in")):
         with pytest.raises(MissingInputError, match=cause):
             served(model_name=name)
@@ -76,8 +80,8 @@ def test_the_best_stored_version_of_each_model_is_promoted(spark, folder, out):
     for own in sql(folder, STORED):
         model = stored_model(folder, own["model_id"])
         lists = {user: model.listed(user, 10, own["network"]) for user in truth}
-        named = {"model_name": own["model_name"], "version": own["version"], "old_stage": own["stage"]}
-        expected.append(named | mean_metrics(lists.get, truth, 10))
+        named = {"model_name": own["model_name"], "version": own["version"]}
+        expected.append(named | {"old_stage": own["stage"]} | mean_metrics(lists.get, truth, 10))
     expected.sort(key=lambda row: (row["ndcg_at_k"], row["map_at_k"], row["version"]))
     winners = {row["model_name"]: row["version"] for row in expected}
     for row in expected:
@@ -91,14 +95,17 @@ def test_the_best_stored_version_of_each_model_is_promoted(spark, folder, out):
     assert sorted((row["model_name"], row["version"]) for row in live) == sorted(winners.items())
     assert all("ndcg_at_k" in row["description"] for row in live)
     assert len(json.loads(Path(f"{out}/metrics.json").read_text())["results"]) == len(expected)
-    assert production.promote_best_stored_version(spark, folder, out).where("old_stage != new_stage").isEmpty()
+    again = production.promote_best_stored_version(spark, folder, out)
+    assert again.where("old_stage != new_stage").isEmpty()
 
 
 def test_without_test_users_nobody_wins(spark, kept, tmp_path):
     for table in Path(kept).iterdir():
         (tmp_path / table.name).write_bytes(table.read_bytes())
-    rows = records(production.promote_best_stored_version(spark, write_tables(tmp_path, {"pair_labels": []})))
-    assert [(row["ndcg_at_k"], row["is_chosen"], row["old_stage"] == row["new_stage"]) for row in rows] == [(None, False, True)] * 4
+    folder = write_tables(tmp_path, {"pair_labels": []})
+    result = production.promote_best_stored_version(spark, folder)
+    outcomes = result.selectExpr("ndcg_at_k", "is_chosen", "old_stage = new_stage")
+    assert tuples(outcomes) == [(None, False, True)] * 4
 
 
 def test_requests_are_answered_by_the_model_that_was_just_promoted(spark, odd, out):
@@ -117,7 +124,11 @@ def test_requests_are_answered_by_the_model_that_was_just_promoted(spark, odd, o
 
 @pytest.mark.parametrize(
     "job",
-    [production.publish_production_lists, production.promote_best_stored_version, production.serve_promoted_model],
+    [
+        production.publish_production_lists,
+        production.promote_best_stored_version,
+        production.serve_promoted_model,
+    ],
 )
 def test_empty_tables_give_no_rows(spark, empty, job):
     assert records(job(spark, empty)) == []

@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 from cartlight.models.stored import StoredModel
 from cartlight.operators import lookup, pair_scores, sharding
 from cartlight.operators.components import connected_components
-from cartlight.plans import baselines, evaluation, exploration, features, interactions, monitoring, splitting, versions
+from cartlight.plans import (
+    baselines,
+    evaluation,
+    exploration,
+    features,
+    interactions,
+    monitoring,
+    splitting,
+    versions,
+)
 from cartlight.session import set_defaults
 from cartlight.sources.scratch import materialize
 from cartlight.sources.tables import Tables
@@ -18,6 +27,7 @@ from cartlight.streaming.upkeep import sum_within_tasks
 from tests.support import assert_same, frame, tuples
 
 NEVER_PLANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def plan_of(rows, capsys):
@@ -101,15 +111,15 @@ def test_defaults_leave_a_chosen_setting_alone(spark, configured):
 
 
 def test_features_scan_and_link_each_table_once(spark, small, capsys, configured):
-    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with configured(NO_BROADCASTS):
         plan = plan_of(features.user_features_raw(spark, small), capsys)
     steps = Counter(re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE))
     assert (steps["Scan"], steps["SortMergeJoin"], steps["Exchange"]) == (3, 1, 4)
 
 
-def test_pairs_of_many_users_are_shuffled_only_by_their_join(spark, small, capsys, configured, monkeypatch):
+def test_pairs_are_shuffled_only_by_their_joins(spark, small, capsys, configured, monkeypatch):
     monkeypatch.setattr(pair_scores, "MAX_BROADCAST_VECTORS", 0)
-    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with configured(NO_BROADCASTS):
         plan = plan_of(monitoring.score_pairs_by_network(spark, small), capsys)
     assert "REPARTITION" not in plan and plan.count("ENSURE_REQUIREMENTS") == 2
 
@@ -119,7 +129,7 @@ def test_a_look_up_joins_like_a_join_and_gathers_no_hot_key(spark, configured, m
     monkeypatch.setattr(lookup, "HOT_KEYS", 3)
     rows = with_a_hot_key(spark, 6_000).withColumn("key", F.expr("if(id % 3 = 1, null, key)"))
     table = spark.range(0, 600, 2).selectExpr("id as key", "-id as value")
-    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+    with configured(NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
         joined = lookup.look_up(rows, table, "key", how=how)
         assert_same(joined, rows.join(table, "key", how))
         assert max(n for _, n in tuples(joined.groupBy(F.spark_partition_id()).count())) <= 1_010

@@ -86,14 +86,16 @@ def test_user_features(run_with_stops, odd):
 
 
 def test_user_features_hold_the_lines_that_come_before_their_order(run_with_stops, odd):
-    features = run_with_stops(jobs.stream_user_features, ["shop_orders", "prior_lines", "last_lines"])
+    streamed = ["shop_orders", "prior_lines", "last_lines"]
+    features = run_with_stops(jobs.stream_user_features, streamed)
     assert_same(features, sql(odd, definition("user_features_raw")))
 
 
 def test_running_features_follow_new_files(spark, tmp_path, out):
     write_rows(f"{tmp_path}/shop_orders.parquet/0.parquet", "shop_orders", [])
     write_rows(f"{tmp_path}/prior_lines.parquet/0.parquet", "prior_lines", [(1, 40, 2, 1)])
-    streams = (upkeep.read_stream(spark, str(tmp_path), name) for name in ("shop_orders", "prior_lines"))
+    names = "shop_orders", "prior_lines"
+    streams = (upkeep.read_stream(spark, str(tmp_path), name) for name in names)
     running = orders.keep_user_features(*streams, out, every="1 second")
     try:
         write_rows(f"{tmp_path}/late.parquet", "shop_orders", [(1, 5, 1, 3, 9)])

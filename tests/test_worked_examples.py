@@ -10,7 +10,7 @@ from tests.support import records, tuples, write_tables
 
 @pytest.fixture(scope="module")
 def grocer(tmp_path_factory):
-    """User 1 has five orders and user 2 has two. Product 0 sells five times, products 1 to 9 once."""
+    """User 1 has five orders, user 2 two. Product 0 sells five times, products 1 to 9 once."""
     gaps = [None, 2.0, 4.0, 6.0, 8.0]
     orders = [(order, 1, order, 0, 9, gap) for order, gap in enumerate(gaps, start=1)]
     orders += [(6, 2, 1, 6, 9, None), (7, 2, 2, 6, 20, 40.0)]
@@ -85,16 +85,21 @@ def test_tabular_sections(report):
 
 def test_single_jobs_return_their_sections(spark, grocer, report):
     assert tuples(exploration.top_departments(spark, grocer)) == tuples(report("departments"))
-    assert tuples(exploration.popularity_concentration(spark, grocer)) == tuples(report("concentration"))
+    concentration = exploration.popularity_concentration(spark, grocer)
+    assert tuples(concentration) == tuples(report("concentration"))
 
 
 @pytest.fixture
 def runs(tmp_path):
     def run(version, patience, min_delta, *losses):
-        log = [{"train_loss": 1 / epoch, "val_loss": loss, "epoch_time_s": 30.0} for epoch, loss in enumerate(losses, start=1)]
+        log = [
+            {"train_loss": 1 / epoch, "val_loss": loss, "epoch_time_s": 30.0}
+            for epoch, loss in enumerate(losses, start=1)
+        ]
         return f"run-{version}", "m", version, "None", None, None, None, patience, min_delta, log
 
-    rows = [run(1, 2, 0.1, 1.0, 0.5, 0.45, 0.6, 0.1), run(2, None, None, math.nan, 0.3), run(3, 1, 0.0)]
+    stalled = run(1, 2, 0.1, 1.0, 0.5, 0.45, 0.6, 0.1)
+    rows = [stalled, run(2, None, None, math.nan, 0.3), run(3, 1, 0.0)]
     return write_tables(tmp_path, {"model_versions": rows})
 
 
