@@ -9,19 +9,24 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlight.llm.batches import flatten, to_binary
+from cartlight.llm.batches import BLOCK_BYTES, flatten, to_binary
 from cartlight.llm.corpus import stage, text_bytes
 from cartlight.llm.word_cache import SPLIT_PATTERN, WordCache
 from cartlight.operators.ordering import before_range
 from cartlight.operators.sharding import task_count
 from cartlight.session import set_defaults
 
-# Separates the words of one call to the encoder. Words are cut after a letter, so none contains it.
-_SEPARATOR = "Z\0"
+# These part the words of one call to the encoder, and the pieces of a huge word. No word contains
+# them, because words are cut after a letter.
+_WORD_END, _PIECE_END = "Z\0", "Z\1"
+# The encoder's regex engine cannot look ahead over a huge run of white space. It need not where the
+# run ends its piece of text.
+_PIECE_PATTERN = rf"\s++$|{SPLIT_PATTERN}"
 
 
 @dataclass(frozen=True)
@@ -58,19 +63,18 @@ class Vocabulary:
 
     def word_encoder(self) -> Callable[[list[bytes]], pa.Array]:
         """A function from words to the packed ids of each."""
-        separator = max(self.ids.values()) + 1
+        word_end = max(self.ids.values()) + 1
+        marks = {_WORD_END: word_end, _PIECE_END: word_end + 1}
         encoding = tiktoken.Encoding(
-            "words",
-            pat_str=SPLIT_PATTERN,
-            mergeable_ranks=self.ids,
-            special_tokens={_SEPARATOR: separator},
+            "words", pat_str=_PIECE_PATTERN, mergeable_ranks=self.ids, special_tokens=marks
         )
 
         def encode_words(words: list[bytes]) -> pa.Array:
-            joined = _SEPARATOR.encode().join([b"", *words, b""]).decode(errors="replace")
+            words = [own if len(own) < BLOCK_BYTES else _marked_pieces(own) for own in words]
+            joined = _WORD_END.encode().join([b"", *words, b""]).decode(errors="replace")
             ids = encoding.encode_to_numpy(joined, allowed_special="all")
-            gaps = np.flatnonzero(ids == separator)
-            return to_binary(np.delete(ids, gaps).astype(self.id_type), gaps - np.arange(len(gaps)))
+            offsets = np.cumsum(ids < word_end)[ids == word_end]
+            return to_binary(ids[ids < word_end].astype(self.id_type), offsets)
 
         return encode_words
 
@@ -125,6 +129,10 @@ def tokenise(docs: DataFrame, vocabulary: Vocabulary) -> TokenStream:
     return TokenStream(documents, sum(size["tokens"] for size in sizes), vocabulary)
 
 
+def _marked_pieces(word: bytes) -> bytes:
+    return _PIECE_END.join(regex.findall(SPLIT_PATTERN, word.decode(errors="replace"))).encode()
+
+
 def _byte_spelling() -> dict[int, int]:
     """The files spell a visible Latin-1 byte as itself, and the others in order from U+0100."""
     hidden = (byte for byte in range(256) if chr(byte).isspace() or not chr(byte).isprintable())

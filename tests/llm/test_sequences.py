@@ -52,6 +52,13 @@ def test_encoding_word_by_word_changes_no_id(cache, plain_ids, texts):
     assert [np.frombuffer(own, "<u2").tolist() for own in packed] == list(map(plain_ids, texts))
 
 
+@pytest.mark.parametrize("unit, times", [(" ", 1_100_000), ("\n", 70_001), ("日本　'", 9_000)])
+def test_a_huge_word_is_encoded(cache, plain_ids, unit, times):
+    text = f"a{unit * times}s"
+    (packed,) = cache.encode(pa.array([text.encode()])).to_pylist()
+    assert np.frombuffer(packed, "<u2").tolist() == plain_ids(text)
+
+
 @given(st.lists(st.tuples(st.integers(1, 6), st.integers(0, 9)), min_size=1, max_size=9))
 def test_the_cuts_are_the_cheapest_of_all(steps):
     places = list(accumulate((gap for gap, _ in steps), initial=0))
