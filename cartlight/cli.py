@@ -8,6 +8,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass
+from types import ModuleType
 from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,11 +65,11 @@ JOB_MODULES = (
 SHOWN_ROWS = 50
 
 
-def jobs() -> dict[str, Job]:
-    """The public functions of ``JOB_MODULES`` that start with ``spark, data_dir``, by name."""
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
+    """The public functions of ``modules`` that start with ``spark, data_dir``, by name."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -77,13 +78,14 @@ def jobs() -> dict[str, Job]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser that also reads options from ``@file``, one per line."""
     parser = argparse.ArgumentParser("cartlight", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command.set_defaults(function=job)
         for option, kind, default in _parameters(job):
             _add_option(command, "" if is_dataclass(kind) else option, kind, default)
         command.add_argument("--save", metavar="PATH", help="write the result to this new folder")
@@ -92,7 +94,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run the job that parsed ``options`` name."""
-    job, values = jobs()[options.job], vars(options)
+    job, values = options.function, vars(options)
     arguments = {
         name: _read_option(values, "" if is_dataclass(kind) else name, kind)
         for name, kind, _ in _parameters(job)
@@ -104,9 +106,9 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return spark.read.parquet(options.save)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> int:
     """Run one job, show the start of its result, and clear the scratch space that it used."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(modules).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("cartlight").setLevel(logging.INFO)
     spark = build_session()
