@@ -2,24 +2,37 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlight.functions.groups import unite
 from cartlight.sources.scratch import discard, materialize
 
+LINKS_PER_TASK = 250_000
+BATCHES_AT_ONCE = 256
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(``node``, ``root``) for each linked node but the smallest of its component, its root.
 
-    ``links`` has two columns of node ids. Every link points from its larger node to its smaller.
-    In each pass a node keeps only its smallest parent, hands its other parents over to that one,
-    and jumps to that parent's own parent. Paths halve, so the passes grow with the logarithm of a
-    component's size, until all components are stars. A star's links are never gathered: minima
-    combine before they shuffle, and adaptive execution splits the join on a busy parent.
+    ``links`` has two columns of integer ids. Each task first replaces its own links by stars that
+    point from larger nodes to smaller. Then, in each pass, a node keeps only its smallest parent,
+    hands its other parents over to that one, and jumps to that parent's own parent. Paths halve, so
+    the passes grow with the logarithm of a component's size, until all components are stars. A
+    star's links are never gathered: minima combine before they shuffle, and adaptive execution
+    splits the join on a busy parent.
     """
-    ends = links.columns
-    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    edges = materialize(edges.where("node != parent").distinct().withColumn("moved", F.lit(True)))
+    links = materialize(links)
+    tasks = math.ceil(links.count() / LINKS_PER_TASK) or 1
+    stars = links.coalesce(tasks).mapInArrow(_local_stars, "node bigint, parent bigint")
+    edges = materialize(stars.withColumn("moved", F.lit(True)))
+    discard(links)
     while not edges.where("moved").isEmpty():
         smallest = edges.groupBy("node").agg(F.min("parent").alias("smallest"))
         handed_over = (
@@ -35,3 +48,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges, earlier = materialize(merged.agg(F.max("moved").alias("moved"))), edges
         discard(earlier)
     return edges.select("node", F.col("parent").alias("root"))
+
+
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for some in batched(batches, BATCHES_AT_ONCE):
+        ends = np.array([column.to_numpy() for column in pa.Table.from_batches(some)], np.int64)
+        nodes, numbers = np.unique(ends, return_inverse=True)
+        parents = nodes[unite(np.arange(len(nodes)), *numbers.reshape(2, -1))]
+        yield pa.record_batch({"node": nodes, "parent": parents}).filter(nodes != parents)
