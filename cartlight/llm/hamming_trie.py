@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from cartlight.functions.groups import unite
 from cartlight.llm.grams import changes
 
 # Node pairs are visited depth first in batches of this size, which bounds the memory.
@@ -80,7 +81,7 @@ class Trie:
             higher, lower = np.where(swap, other, one), np.where(swap, one, other)
             linked = self.open_bits[higher] == 0
             if linked.any():
-                groups = _unite(groups, self.first[higher[linked]], self.first[lower[linked]])
+                groups = unite(groups, self.first[higher[linked]], self.first[lower[linked]])
                 stretch = np.cumsum(changes(groups))
             if not linked.all():
                 child, lower = self.left[higher[~linked]], lower[~linked]
@@ -92,13 +93,3 @@ def _bit_lengths(values: np.ndarray) -> np.ndarray:
     for shift in (1, 2, 4, 8, 16, 32):
         values = values | values >> shift
     return np.bitwise_count(values)
-
-
-def _unite(groups: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """``groups``, each named by its smallest member, after joining those of each pair."""
-    groups = groups.copy()
-    while ((one := groups[one]) != (other := groups[other])).any():
-        np.minimum.at(groups, np.maximum(one, other), np.minimum(one, other))
-        while ((above := groups[groups]) != groups).any():
-            groups = above
-    return groups
