@@ -12,6 +12,7 @@ from cartlight.llm.packing import PackingSettings, pack
 from cartlight.llm.quality import KEEP_FROM, QualityModel
 from cartlight.llm.repeats import mark_repeats
 from cartlight.llm.simhash import near_duplicate_groups
+from cartlight.llm.syncmers import Syncmers, with_fingerprint
 from cartlight.llm.tokens import Vocabulary, tokenise
 from cartlight.llm.top_k import exact_top_k, quantise
 from cartlight.llm.toxicity import SEED_WORDS, ToxicityChain
@@ -108,6 +109,14 @@ def group_near_duplicates(
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def fingerprint_documents(
+    spark: SparkSession, data_dir: str, scheme: Syncmers = Syncmers()
+) -> DataFrame:
+    """Give every document a fingerprint, by which later versions of it can be recognised."""
+    docs = read_table(spark, data_dir, "documents")
+    return with_fingerprint(docs, scheme).select("doc_id", "fingerprint")
+
+
 def report_repeated_passages(spark: SparkSession, data_dir: str, length: int = 200) -> DataFrame:
     """Say per document how much goes when every repeated string of ``length`` bytes is removed."""
     n_bytes = F.length(text_bytes()).cast("bigint")

@@ -12,7 +12,7 @@ towards equal probabilities: a text in an unknown script is rejected rather than
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -32,6 +32,7 @@ STEPS = 12_000
 LEARNING_RATE = 0.3
 SNIPPET_BYTES = (8, 256)
 CALIBRATION_SHARE = 5
+MAX_FALSE_REJECTIONS = 0.005
 TEMPERATURES = np.geomspace(0.25, 8, 31)
 
 # Knuth's multiplier for 32-bit hashing.
@@ -61,7 +62,8 @@ class LanguageModel:
         """Learn the non-null values of ``label`` on a bounded sample, balanced between them.
 
         The threshold is the least confidence, above one half, at which the accepted calibration
-        texts are named right with the given ``precision``.
+        texts are named right with the given ``precision``. Wrong labels can put that out of reach,
+        so it stays low enough to accept nearly all whole texts that are named right.
         """
         texts, labels = training_sample(docs, docs, [label], bound, balanced=True)
         languages, targets = np.unique(labels[label].astype(str), return_inverse=True)
@@ -73,7 +75,11 @@ class LanguageModel:
             examples += [(text, target), (_snippet(text, random), target)]
         logits = _descend(training, len(languages), random)
         temperature, threshold = _calibrate(logits, calibration, precision)
-        return cls(tuple(languages.tolist()), logits / np.float32(temperature), threshold)
+        model = cls(tuple(languages.tolist()), logits / np.float32(temperature), threshold)
+        verdicts = ((model.identify(text), languages[target]) for text, target in calibration[::2])
+        right = [confidence for (named, confidence, _), true in verdicts if named == true]
+        ceiling = np.quantile(right or [0.0], MAX_FALSE_REJECTIONS)
+        return replace(model, threshold=max(0.5, min(threshold, float(ceiling))))
 
     def identify(self, text: bytes) -> tuple[str, float, bool]:
         """The likeliest language of one text, its probability, and whether that is accepted."""

@@ -111,6 +111,13 @@ def test_unknown_scripts_and_letterless_texts_are_rejected_and_whole_texts_read(
     assert found[4][1::2] == ("de", True)
 
 
+def test_wrong_labels_do_not_make_clean_texts_rejected(spark, medium):
+    docs = read_table(spark, medium, "documents")
+    mislabelled = docs.withColumn("lang", F.expr("if(doc_id % 20 = 0, 'en', lang)"))
+    predicted = LanguageModel.fit(mislabelled).predict(docs)
+    assert predicted.where("lang_accepted and lang_pred = lang").count() > 0.97 * docs.count()
+
+
 def test_held_out_quality_is_ranked_and_calibrated(spark):
     rows = held_out(spark, jobs.score_quality, "labels")
     assert area_under_curve(rows["score"], rows["quality"]) > 0.98

@@ -1,5 +1,6 @@
 """The token stream, its packing, and its shards in training order."""
 
+import os
 import zlib
 from collections import Counter
 from itertools import accumulate, combinations, groupby, pairwise
@@ -10,9 +11,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cartlight.llm import training_order
 from cartlight.llm.corpus import tokenizer_file
 from cartlight.llm.jobs import pack_documents, packing_vocabulary, write_training_shards
 from cartlight.llm.packing import PackingSettings, cheapest_cuts, pack, padded_sequences
@@ -161,3 +164,22 @@ def test_shards_have_a_fixed_stride_and_reading_resumes_anywhere(spark, vocabula
         assert [own.tolist() for own in read_sequences(out, slot)] == everything[slot:]
     with pytest.raises(FileExistsError):
         write_shards(stream, out, "another key")
+
+
+def test_a_writer_that_dies_midway_leaves_the_same_shards(spark, vocabulary, out, monkeypatch):
+    stream = tokenise(documents(spark, odd_rows()[:-1]), vocabulary)
+    expected = tuples(write_shards(stream, f"{out}/calm", "k", sequence_length=50))
+    write_sequences = training_order._write_sequences
+
+    def die_once(sink, pieces, layout):
+        for entry in write_sequences(sink, pieces, layout):
+            if sink.tell() and TaskContext.get().attemptNumber() == 0:
+                sink.flush()
+                os._exit(1)
+            yield entry
+
+    monkeypatch.setattr(training_order, "_write_sequences", die_once)
+    assert tuples(write_shards(stream, f"{out}/retried", "k", sequence_length=50)) == expected
+    calm, retried = (sorted(Path(out, name).glob("shard-*")) for name in ("calm", "retried"))
+    assert [file.read_bytes() for file in retried] == [file.read_bytes() for file in calm]
+    assert list(Path(out, "retried").glob(".draft-*"))
