@@ -26,7 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlight.functions.columns import total
-from cartlight.llm.batches import flatten, overlapping_blocks, spare_name, with_fields
+from cartlight.llm.batches import (
+    BLOCK_BYTES,
+    flatten,
+    overlapping_blocks,
+    slices,
+    spare_name,
+    with_fields,
+)
 from cartlight.llm.corpus import digest, row_key, stage, text_bytes
 from cartlight.llm.grams import changes, gram_hashes, sliding_min
 from cartlight.llm.suffix_sort import equal_to_next, sort_suffixes
@@ -35,7 +42,7 @@ from cartlight.operators.sharding import home_shard, task_count
 from cartlight.session import set_defaults
 from cartlight.sources.scratch import discard
 
-# The excerpts that one suffix sort takes on average, and the most that a bucket may add to them.
+# The excerpts that one group of buckets holds on average, and the most of a single bucket.
 SORT_BYTES = 1 << 20
 # Each division of large buckets leaves a window this many times fewer q-grams to choose from.
 NARROWING = 12
@@ -124,7 +131,7 @@ def _repeated_windows(texts: DataFrame, length: int, choices: int, sort_bytes: i
         )
     repeated = (
         sortable.withColumn("sort", home_shard("bucket", all_bytes // sort_bytes + 1))
-        .select("sort", "excerpt", "data", "copies", "uses")
+        .select("sort", "bucket", "excerpt", "data", "copies", "uses")
         .repartition(task_count(texts.sparkSession), "sort")
         .groupBy("sort")
         .applyInArrow(
@@ -215,14 +222,19 @@ def _bucket_runs(
 
 def _sort_excerpts(excerpts: pa.Table, length: int) -> pa.Table:
     """The ``runs`` of repeated windows in those excerpts of whole buckets that have any."""
+    excerpts = excerpts.sort_by("bucket")
     data, bounds = flatten(excerpts["data"])
     sizes = np.diff(bounds)
     is_window = np.repeat(bounds[1:], sizes) - np.arange(len(data)) >= length
-    suffixes = sort_suffixes(data, length)
-    windows = suffixes[is_window[suffixes]]
-    equal = equal_to_next(data, windows, length)
     repeated = is_window & np.repeat(excerpts["copies"].to_numpy() > 1, sizes)
-    repeated[windows[equal]] = repeated[windows[equal + 1]] = True
+    # Equal windows share a bucket, so a few buckets at a time are sorted, within the cache.
+    bucket_bounds = bounds[np.append(changes(excerpts["bucket"].to_numpy()), True)]
+    for first, last in slices(bucket_bounds, BLOCK_BYTES):
+        block = slice(bucket_bounds[first], bucket_bounds[last])
+        suffixes = sort_suffixes(data[block], length)
+        windows = suffixes[is_window[block][suffixes]]
+        equal = equal_to_next(data[block], windows, length)
+        repeated[block][windows[np.append(equal, equal + 1)]] = True
 
     edges = np.union1d(np.flatnonzero(changes(repeated)), bounds)
     starts, stops = edges[:-1][repeated[edges[:-1]]], edges[1:][repeated[edges[:-1]]]

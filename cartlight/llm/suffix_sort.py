@@ -8,7 +8,7 @@ from cartlight.llm.batches import slices
 from cartlight.llm.grams import WORD_BYTES, changes, words_at
 
 # Neighbouring buckets with about this many suffixes in all are refined together.
-SLAB_SUFFIXES = 1 << 14
+SLAB_SUFFIXES = 1 << 13
 
 
 def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
