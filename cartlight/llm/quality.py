@@ -7,6 +7,7 @@ length, become a probability by a logistic calibration on texts that the diction
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -51,14 +52,16 @@ class Dictionaries:
             return cls(*(b"".join(own)[:size] for own in frames))
         return cls(*(dictionary.as_bytes() for dictionary in trained))
 
-    def evidence(self, text: bytes) -> np.ndarray:
+    def evidence(self, text: bytes) -> tuple[float, float, float]:
         """The per cent saved by the good dictionary, and two measures of how much that can show.
 
         A text that is very short, or compresses to nearly nothing, saves little in any case.
+        The saving is damped, so that a few glaring texts do not flatten the calibration curve.
         """
         frames = _frames(text)
         bad, good = (sum(map(len, map(own.compress, frames))) for own in self._compressors)
-        return np.array([100 * (bad - good), SHORT_BYTES, good]) / (len(text) + SHORT_BYTES)
+        length = len(text) + SHORT_BYTES
+        return math.asinh(100 * (bad - good) / length), SHORT_BYTES / length, good / length
 
     @cached_property
     def _compressors(self) -> list[zstandard.ZstdCompressor]:

@@ -128,7 +128,9 @@ def test_held_out_quality_is_ranked_and_calibrated(spark):
 
 def test_quality_reads_whole_texts_and_copes_with_one_class(spark, small):
     corpus, labels = (read_table(spark, small, name) for name in ("documents", "labels"))
-    good = corpus.join(labels.where("quality = 1"), "doc_id")
+    # A text that is itself in the dictionary would save far more than any new one.
+    unseen = F.expr("quality = 1 and doc_id % 4 = 0")
+    good, labels = corpus.join(labels.where(unseen), "doc_id"), labels.where(~unseen)
     good = " ".join(row["text"] for row in records(good))
     texts = [None, "", good, good + good.replace(" ", "$$$ ") * 3]
     docs = documents(spark, list(enumerate(texts))).withColumn("quality_score", F.lit("old"))
