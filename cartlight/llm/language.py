@@ -76,8 +76,8 @@ class LanguageModel:
         logits = _descend(training, len(languages), random)
         temperature, threshold = _calibrate(logits, calibration, precision)
         model = cls(tuple(languages.tolist()), logits / np.float32(temperature), threshold)
-        verdicts = ((model.identify(text), languages[target]) for text, target in calibration[::2])
-        right = [confidence for (named, confidence, _), true in verdicts if named == true]
+        outcomes = ((model.identify(text), languages[target]) for text, target in calibration[::2])
+        right = [confidence for (named, confidence, _), true in outcomes if named == true]
         ceiling = np.quantile(right or [0.0], MAX_FALSE_REJECTIONS)
         return replace(model, threshold=max(0.5, min(threshold, float(ceiling))))
 

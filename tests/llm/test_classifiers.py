@@ -135,9 +135,9 @@ def test_quality_reads_whole_texts_and_copes_with_one_class(spark, small):
     texts = [None, "", good, good + good.replace(" ", "$$$ ") * 3]
     docs = documents(spark, list(enumerate(texts))).withColumn("quality_score", F.lit("old"))
 
-    def verdicts(known):
+    def outcomes(known):
         scored = QualityModel.fit(corpus, known).score(docs)
         return [row[1] for row in tuples(scored.select("doc_id", F.round("quality_score")))]
 
-    assert verdicts(labels) == [0, 0, 1, 0]
-    assert verdicts(labels.where("quality = 1")) == [0, 0, 1, 1]
+    assert outcomes(labels) == [0, 0, 1, 0]
+    assert outcomes(labels.where("quality = 1")) == [0, 0, 1, 1]
