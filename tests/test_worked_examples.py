@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from cartlight.plans import exploration, versions
+from cartlight.plans import exploration, features, interactions, preprocess, versions
 from tests.support import records, tuples, write_tables
 
 
@@ -89,6 +89,34 @@ def test_single_jobs_return_their_sections(spark, grocer, report):
     assert tuples(concentration) == tuples(report("concentration"))
 
 
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (
+            features.user_features_raw,
+            [(1, 5, 14, 10, 4 / 14, 59 / 14, 0, 9), (2, 2, 3, 2, 1 / 3, 4 / 3, 6, 49 / 3)],
+        ),
+        (features.user_last_gap, [(1, 5, 8, True), (2, 2, 40, False)]),
+        (interactions.binary_user_rows, [(1, 0, list(range(10)), 10, 10), (2, 1, [0, 3], 2, 10)]),
+        (interactions.encode_last_orders, [(1, 0, 0, 0), (2, 0, 1, 0), (2, 3, 1, 3)]),
+        (interactions.matrix_of_last_orders, [(0, 0, 1), (1, 0, 1), (1, 3, 1)]),
+        (interactions.activity_core, [(1, 0, 5)]),
+        (preprocess.preprocess_count_matrix, [(1, 0, 0, 0, 5)]),
+        (
+            interactions.matrix_shape_by_threshold,
+            [
+                (1, 1, 2, 10, 12, 17, 0.6),
+                (1, 5, 2, 1, 2, 7, 1),
+                (5, 1, 1, 10, 10, 14, 1),
+                (5, 5, 1, 1, 1, 5, 1),
+            ],
+        ),
+    ],
+)
+def test_jobs_on_the_purchases(spark, grocer, job, expected):
+    assert tuples(job(spark, grocer)) == expected
+
+
 @pytest.fixture
 def runs(tmp_path):
     def run(version, patience, min_delta, *losses):
