@@ -9,7 +9,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -45,6 +45,21 @@ def with_fields(
     return rows.withColumn(result, udf(*inputs)).withColumns(added).drop(result)
 
 
+def once_per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
+    """A function for tasks that returns what ``build`` made for an earlier task of the same worker.
+
+    Spark reuses its Python workers, and each keeps a broadcast value while its tasks refer to it.
+    """
+    held = spark.sparkContext.broadcast([])
+
+    def get() -> T:
+        if not held.value:
+            held.value.append(build())
+        return held.value[0]
+
+    return get
+
+
 def spare_name() -> str:
     """A name for a working column that no input column has."""
     return f"_{uuid.uuid4().hex}"

@@ -10,7 +10,7 @@ and the time is linear in the length of the text.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
@@ -23,12 +23,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlight.llm.batches import flatten, spare_name, to_binary
+from cartlight.llm.batches import flatten, once_per_worker, spare_name, to_binary
 from cartlight.llm.corpus import text_bytes
 from cartlight.llm.word_cache import SPLIT_PATTERN, WordCache
 from cartlight.session import set_defaults
 
-REMEMBERED_PAIRS = 1 << 18
+REMEMBERED_PAIRS = 400_000
 NO_MERGE = 1 << 62
 
 _BEYOND_LATIN_1 = chr(256)
@@ -55,16 +55,16 @@ class BytePairCodec:
 
         Each match of ``SPLIT_PATTERN`` is encoded separately, and there are no special tokens.
         """
-        set_defaults(docs.sparkSession)
+        spark, ranks = docs.sparkSession, self.ranks
+        set_defaults(spark)
+        cache = once_per_worker(spark, lambda: WordCache(BacktrackingEncoder(ranks).encode_words))
 
-        def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            cache = WordCache(BacktrackingEncoder(self.ranks).encode_words)
-            for texts in batches:
-                data, offsets = flatten(cache.encode(texts))
-                yield pa.ListArray.from_arrays((offsets // 4).astype(np.int32), data.view("<i4"))
+        def encode_batch(texts: pa.Array) -> pa.Array:
+            data, offsets = flatten(cache().encode(texts))
+            return pa.ListArray.from_arrays((offsets // 4).astype(np.int32), data.view("<i4"))
 
         # Declared so only to keep the optimizer from encoding again for each use of the ids.
-        encode = F.arrow_udf(encode_batches, "array<int>").asNondeterministic()
+        encode = F.arrow_udf(encode_batch, "array<int>").asNondeterministic()
         return docs.withColumn("token_ids", encode(text_bytes()))
 
     def decode(self, rows: DataFrame) -> DataFrame:

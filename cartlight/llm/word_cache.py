@@ -14,7 +14,7 @@ from cartlight.llm.batches import flatten, slices, to_binary
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 SLICE_BYTES = 8 << 20
-MAX_CACHE_BYTES = 24 << 20
+MAX_CACHE_BYTES = 40 << 20
 
 
 class WordCache:
