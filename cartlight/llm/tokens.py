@@ -14,7 +14,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlight.llm.batches import BLOCK_BYTES, flatten, to_binary
+from cartlight.llm.batches import BLOCK_BYTES, flatten, once_per_worker, to_binary
 from cartlight.llm.corpus import stage, text_bytes
 from cartlight.llm.word_cache import SPLIT_PATTERN, WordCache
 from cartlight.operators.ordering import before_range
@@ -101,9 +101,10 @@ def tokenise(docs: DataFrame, vocabulary: Vocabulary) -> TokenStream:
     """
     set_defaults(docs.sparkSession)
     width = vocabulary.id_type.itemsize
+    word_encoder = once_per_worker(docs.sparkSession, vocabulary.word_encoder)
 
     def encode_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, so_far = WordCache(vocabulary.word_encoder()), 0
+        cache, so_far = WordCache(word_encoder()), 0
         for batch in batches:
             ids = cache.encode(batch["text"])
             counts = np.diff(flatten(ids)[1]) // width + 1

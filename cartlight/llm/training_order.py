@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cartlight.functions.arrow import to_lists
 from cartlight.llm.corpus import stage
 from cartlight.llm.grams import mix
 from cartlight.llm.tokens import TokenStream
@@ -113,12 +114,12 @@ def write_shards(
     )
     schema = StructType.fromDDL(INDEX_SCHEMA)
     write = partial(_write_partition, folder, layout, to_arrow_schema(schema))
-    pieces, per_wave = _slotted_pieces(stream, layout), math.ceil(layout.n_shards / WAVES) or 1
+    per_wave = math.ceil(layout.n_shards / WAVES) or 1
     tasks = min(per_wave, MAX_TASKS)
     # Slots are uniform by construction, so the ranges need no sampling: a shard is a partition.
     waves = [
         stage(
-            pieces.where(F.col("shard").between(first, first + per_wave - 1))
+            _slotted_pieces(stream, layout, range(first, first + per_wave))
             .repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
             .sortWithinPartitions("slot", "offset")
             .mapInArrow(write, schema)
@@ -145,25 +146,31 @@ def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
                 yield np.frombuffer(sequence, layout.id_type)
 
 
-def _slotted_pieces(stream: TokenStream, layout: ShardLayout) -> DataFrame:
-    """Each document's part of each sequence that it touches, with the sequence's slot and shard."""
-    length, width = layout.sequence_length, np.dtype(layout.id_type).itemsize
+def _slotted_pieces(stream: TokenStream, layout: ShardLayout, shards: range) -> DataFrame:
+    """Each document's part of each sequence of ``shards``, with the sequence's slot and shard.
 
-    def add_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            slots = permute(batch["sequence_id"].to_numpy(), layout.n_sequences, layout.key)
-            yield batch.append_column("slot", pa.array(slots))
+    Python sees only where a document lies. Its tokens stay in the JVM, and are cut only if wanted.
+    """
+    length, width = layout.sequence_length, np.dtype(layout.id_type).itemsize
 
-    touched = F.expr(f"sequence(position div {length}, (position + doc_tokens - 1) div {length})")
+    def wanted_sequences(positions: pa.Array, doc_tokens: pa.Array) -> pa.Array:
+        first = positions.to_numpy() // length
+        counts = (positions.to_numpy() + doc_tokens.to_numpy() - 1) // length - first + 1
+        bounds = np.r_[0, np.cumsum(counts)]
+        sequences = np.repeat(first - bounds[:-1], counts) + np.arange(bounds[-1])
+        slots = permute(sequences, layout.n_sequences, layout.key)
+        shard = slots // layout.shard_sequences
+        wanted = np.flatnonzero((shard >= shards.start) & (shard < shards.stop))
+        entries = pa.record_batch({"sequence_id": sequences[wanted], "slot": slots[wanted]})
+        return to_lists(entries.to_struct_array(), np.diff(np.searchsorted(wanted, bounds)))
+
+    touched = F.arrow_udf(wanted_sequences, "array<struct<sequence_id: bigint, slot: bigint>>")
     lead = F.col("position") - F.col("sequence_id") * length
     offset, start = F.greatest(lead, F.lit(0)), F.greatest(-lead, F.lit(0))
     ids = F.substr("ids", (start * width + 1).cast("int"), ((length - offset) * width).cast("int"))
     return (
-        stream.documents.withColumn("sequence_id", F.explode(touched))
-        .select("doc_id", "sequence_id", offset.alias("offset"), ids.alias("ids"))
-        .mapInArrow(
-            add_slots, "doc_id bigint, sequence_id bigint, offset bigint, ids binary, slot bigint",
-        )
+        stream.documents.select("*", F.inline(touched("position", "doc_tokens")))
+        .select("doc_id", "sequence_id", offset.alias("offset"), ids.alias("ids"), "slot")
         .withColumn("shard", F.expr(f"slot div {layout.shard_sequences}"))
     )
 

@@ -50,7 +50,10 @@ class WordCache:
     def _look_up(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > MAX_CACHE_BYTES:
             self._words = self._ids = pa.array([], pa.binary())
-        entries = np.array(pc.index_in(words, self._words).fill_null(-1))
+        # Arrow hashes the searched values anew on every call, so those are the few, not the cache.
+        found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        entries = np.full(len(words), -1)
+        entries[found[found >= 0]] = np.flatnonzero(found >= 0)
         new = words.filter(entries < 0)
         entries[entries < 0] = len(self._words) + np.arange(len(new))
         encoded = self._encode_words(new.to_numpy(zero_copy_only=False).tolist())

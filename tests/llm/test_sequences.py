@@ -183,3 +183,14 @@ def test_a_writer_that_dies_midway_leaves_the_same_shards(spark, vocabulary, out
     calm, retried = (sorted(Path(out, name).glob("shard-*")) for name in ("calm", "retried"))
     assert [file.read_bytes() for file in retried] == [file.read_bytes() for file in calm]
     assert list(Path(out, "retried").glob(".draft-*"))
+
+
+def test_slots_are_found_without_sending_tokens_to_python(spark, vocabulary, capsys):
+    stream = tokenise(documents(spark, [(n, "a word " * n) for n in range(30)]), vocabulary)
+    layout = training_order.ShardLayout(-(-stream.n_tokens // 10), 10, 7, "<u2", 1, "k")
+    pieces = training_order._slotted_pieces(stream, layout, range(2, 4))
+    pieces.explain()
+    steps = capsys.readouterr().out.splitlines()
+    [in_python] = [step for step in steps if "Arrow" in step]
+    assert "ids#" not in in_python
+    assert tuples(pieces.select("slot").distinct()) == [(slot,) for slot in range(14, 28)]
