@@ -4,21 +4,25 @@ The objective is that of Hu, Koren and Volinsky (2008), as in MLlib's ALS. That
 three reasons: it sends the vectors of all buyers of a best seller to one task, it takes only 32-bit
 ids, and it cannot start from stored vectors. Here a much-bought product or a much-buying user is
 split over shards, whose partial equations are added up before they are solved.
+
+Shards of products need nearly one user's vector per pair. Where many pairs share few products, the
+products' vectors are broadcast instead: the users stay put, and only summed equations are shuffled.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -31,16 +35,27 @@ from cartlight.operators.sharding import (
     held_by_shard,
     home_shard,
     shard_count,
+    tasks_for_rows,
     with_shard,
 )
 from cartlight.sources.scratch import discard, materialize
 
 logger = logging.getLogger(__name__)
 
+# A task sums the equations of all products only if they have at most this many terms, 256 MB.
+MAX_SUMMED_TERMS = 1 << 25
+# From this many buyers per product and number of a vector, equations weigh less than their vectors.
+MIN_BUYERS_PER_RANK = 8
+PAIRS_PER_BLOCK = 1 << 20
+
+_PARTNERS_AT_ONCE = 1 << 11
 _OTHER = {"user": "item", "item": "user"}
 _INITIAL_SPREAD = 0.1
+_VECTORS = "original_id bigint, embedding array<float>"
 # A task's rows: an id's embedding, a part of a split id's equations, or, without an id, a summary.
-_RESULTS = "original_id bigint, embedding array<float>, terms array<double>"
+_RESULTS = f"{_VECTORS}, terms array<double>"
+# A part of the catalogue: its packed equations or vectors, and what it adds to the objective.
+_PARTS = "part int, numbers binary, objective double"
 
 
 @dataclass(frozen=True)
@@ -73,7 +88,17 @@ def fit_factors(
     sweep's objective is logged.
     """
     pairs = materialize(pairs.select(*PAIR))
-    n_pairs = pairs.count()
+    n_pairs, rank = pairs.count(), settings.rank
+    most = min(MAX_SUMMED_TERMS // _term_count(rank), n_pairs // (MIN_BUYERS_PER_RANK * rank))
+    products = pairs.select("product_id").distinct().limit(most + 1).toArrow()["product_id"]
+    if 0 < len(products) <= most:
+        return _fit_by_baskets(pairs, n_pairs, np.sort(products.to_numpy()), settings, stored)
+    return _fit_by_shards(pairs, n_pairs, settings, stored)
+
+
+def _fit_by_shards(
+    pairs: DataFrame, n_pairs: int, settings: FactorSettings, stored: DataFrame | None
+) -> DataFrame:
     edges = pairs
     for side, key in ID_COLUMNS.items():
         renamed = {"shard": f"{side}_shard", "is_split": f"{side}_is_split"}
@@ -91,14 +116,182 @@ def fit_factors(
             items = solver.solve("item", by_item, users)
             # At the items' optimum the squared errors follow from their equations alone.
             reached = (1 + settings.confidence) * n_pairs - items.explained + users.penalty
-            logger.info("sweep %d: objective %s", sweep, reached)
-            if objective - reached <= settings.tolerance * reached:
+            if _is_last(sweep, objective, reached, settings):
                 break
             objective = reached
     discard(edges, solver.routes)
     return users.vectors.unionByName(items.vectors)
 
 
+def _fit_by_baskets(
+    pairs: DataFrame,
+    n_pairs: int,
+    products: np.ndarray,
+    settings: FactorSettings,
+    stored: DataFrame | None,
+) -> DataFrame:
+    """In a sweep each task solves its users and adds them to the equations of the ``products``."""
+    spark, tasks = pairs.sparkSession, pairs.sparkSession.sparkContext.defaultParallelism
+    ids = pa.table({"side": ["item"] * len(products), "original_id": products})
+    places = pa.array(np.arange(len(products), dtype=np.int32))
+    catalogue = spark.createDataFrame(ids.append_column("place", places))
+    start = _with_start(catalogue, settings, stored).toArrow().sort_by("place")
+    items, anchors = to_matrix(start["embedding"]), np.zeros((len(products), settings.rank))
+    if stored is not None:
+        anchors = _look_up(start.filter(pc.field("is_stored")), products, settings.rank)
+    baskets, anchors = _baskets(pairs, n_pairs, catalogue, stored), anchors.astype(np.float32)
+
+    held, objective = baskets.repartition(tasks, "original_id").persist(), math.inf
+    try:
+        for sweep in range(1, settings.sweeps + 1):
+            fixed = spark.sparkContext.broadcast(items)
+            solved = (
+                held.mapInArrow(partial(_sum_equations, fixed, settings, tasks), _PARTS)
+                .repartitionById(tasks, "part")
+                .mapInArrow(partial(_solve_equations, anchors, settings, tasks), _PARTS)
+                .toArrow()
+                .sort_by("part")
+            )
+            items = np.frombuffer(b"".join(solved["numbers"].to_pylist())).reshape(items.shape)
+            reached = (1 + settings.confidence) * n_pairs + pc.sum(solved["objective"]).as_py()
+            if _is_last(sweep, objective, reached, settings):
+                break
+            objective = reached
+            fixed.unpersist()
+        # No sweep writes the users, so those of the last one are solved once more.
+        users = materialize(held.mapInArrow(partial(_user_vectors, fixed, settings), _VECTORS))
+    finally:
+        held.unpersist()
+    discard(pairs, baskets)
+    learned = spark.createDataFrame(ids.append_column("embedding", to_vectors(items)))
+    return users.select(F.lit("user").alias("side"), "*").unionByName(learned)
+
+
+def _is_last(sweep: int, before: float, reached: float, settings: FactorSettings) -> bool:
+    logger.info("sweep %d: objective %s", sweep, reached)
+    return sweep == settings.sweeps or before - reached <= settings.tolerance * reached
+
+
+def _with_start(items: DataFrame, settings: FactorSettings, stored: DataFrame | None) -> DataFrame:
+    """Add the ``embedding`` that each item starts from: the stored one, or else a random one."""
+    items = items.withColumn("bits", seeded_hash(settings.seed, "factors", "original_id"))
+    start = random_vector(settings.rank, _INITIAL_SPREAD, "bits")
+    if stored is None:
+        return items.withColumn("embedding", start)
+    columns = {"is_stored": F.isnotnull("embedding"), "embedding": F.coalesce("embedding", start)}
+    return items.join(stored.where("side = 'item'"), SIDED_ID, "left").withColumns(columns)
+
+
+def _baskets(
+    pairs: DataFrame, n_pairs: int, catalogue: DataFrame, stored: DataFrame | None
+) -> DataFrame:
+    """Each user's ``places`` in the catalogue, whose size bounds them, and stored embedding."""
+    places = F.broadcast(catalogue.selectExpr("original_id as product_id", "place"))
+    baskets = (
+        pairs.join(places, "product_id")
+        .selectExpr("user_id as original_id", "place")
+        .repartition(tasks_for_rows(pairs.sparkSession, n_pairs), "original_id")
+        .groupBy("original_id")
+        .agg(F.sort_array(F.collect_list("place")).alias("places"))
+    )
+    if stored is not None:
+        baskets = baskets.join(stored.where("side = 'user'").drop("side"), "original_id", "left")
+    return materialize(baskets)
+
+
+def _term_count(rank: int) -> int:
+    """The numbers in an id's equations: the upper triangle of the matrix, then the right side."""
+    return rank * (rank + 1) // 2 + rank
+
+
+def _blocks(baskets: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The baskets in tables of about ``PAIRS_PER_BLOCK`` pairs, each sorted by user."""
+    block, n_pairs = [], 0
+    for batch in baskets:
+        block.append(batch)
+        n_pairs += len(batch["places"].flatten())
+        if n_pairs >= PAIRS_PER_BLOCK:
+            yield pa.Table.from_batches(block).sort_by("original_id")
+            block, n_pairs = [], 0
+    if n_pairs:
+        yield pa.Table.from_batches(block).sort_by("original_id")
+
+
+def _solve_baskets(
+    baskets: pa.Table, items: np.ndarray, settings: FactorSettings
+) -> tuple[np.ndarray, float]:
+    """The best vector of each basket's user, given ``items``, and the penalty on those vectors."""
+    anchors = np.zeros((len(baskets), settings.rank))
+    if "embedding" in baskets.column_names:
+        known = pc.is_valid(baskets["embedding"]).to_numpy()
+        anchors[known] = to_matrix(baskets["embedding"].drop_null()).reshape(-1, settings.rank)
+    places = pc.list_flatten(baskets["places"]).to_numpy()
+    counts = pc.list_value_length(baskets["places"]).to_numpy()
+    shared = items.T @ items + settings.regularisation * np.eye(settings.rank)
+    users, _ = _solve_ids(items.astype(np.float32), places, counts, anchors, shared, settings)
+    return users, settings.regularisation * np.sum((users - anchors) ** 2)
+
+
+def _user_vectors(
+    items: Broadcast, settings: FactorSettings, baskets: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for block in _blocks(baskets):
+        users = to_vectors(_solve_baskets(block, items.value, settings)[0])
+        yield from block.select(["original_id"]).append_column("embedding", users).to_batches()
+
+
+def _sum_equations(
+    items: Broadcast, settings: FactorSettings, parts: int, baskets: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """What a task's users add to the equations of each part of the catalogue, and their penalty."""
+    rank, penalty = settings.rank, 0.0
+    upper = np.flatnonzero(np.triu(np.ones((rank, rank))))
+    terms, gram = np.zeros((len(items.value), _term_count(rank))), np.zeros((rank, rank))
+    matrices, rights = terms[:, :-rank], terms[:, -rank:]
+    for block in _blocks(baskets):
+        users, own_penalty = _solve_baskets(block, items.value, settings)
+        gram, penalty = gram + users.T @ users, penalty + own_penalty
+        users, bought = users.astype(np.float32), block["places"].combine_chunks()
+        places = bought.flatten()
+        buyers = pc.list_parent_indices(bought).take(pc.sort_indices(places)).to_numpy()
+        counts = np.bincount(places)
+        for place, own in enumerate(np.split(buyers, np.cumsum(counts)[:-1])):
+            for start in range(0, len(own), _PARTNERS_AT_ONCE):
+                vectors = users.take(own[start : start + _PARTNERS_AT_ONCE], 0).astype(np.float64)
+                matrices[place] += (vectors.T @ vectors).take(upper)
+                rights[place] += vectors.sum(axis=0)
+    matrices *= settings.confidence
+    matrices += gram.take(upper)
+    rights *= 1 + settings.confidence
+    for part, own in enumerate(np.array_split(terms, parts)):
+        yield _part(part, own, 0.0 if part else penalty)
+
+
+def _solve_equations(
+    anchors: np.ndarray, settings: FactorSettings, parts: int, sums: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The vectors of one part of the catalogue, from all tasks' ``sums`` for it."""
+    rank, strength = settings.rank, settings.regularisation
+    part, terms, objective = None, 0.0, 0.0
+    for row in (row for batch in sums for row in batch.to_pylist()):
+        part, objective = row["part"], objective + row["objective"]
+        terms += np.frombuffer(row["numbers"]).reshape(-1, _term_count(rank))
+    if part is None:
+        return
+    anchors = np.array_split(anchors, parts)[part].astype(np.float64)
+    matrices, (rows, columns) = np.empty((len(terms), rank, rank)), np.triu_indices(rank)
+    matrices[:, rows, columns] = matrices[:, columns, rows] = terms[:, :-rank]
+    matrices += strength * np.eye(rank)
+    rights = terms[:, -rank:] + strength * anchors
+    solved = np.linalg.solve(matrices, rights[:, :, None])[:, :, 0]
+    yield _part(part, solved, objective - np.sum(rights * solved) + strength * np.sum(anchors**2))
+
+
+def _part(part: int, numbers: np.ndarray, objective: float) -> pa.RecordBatch:
+    columns = [pa.array([part], pa.int32()), [numbers.tobytes()], [objective]]
+    return pa.record_batch(columns, ["part", "numbers", "objective"])
+
+
 class _Side(NamedTuple):
     """One side's vectors, the tables that hold them, and sums over all of them."""
 
@@ -122,20 +315,15 @@ class _Solver:
         self.routes = materialize(edges.selectExpr(needs).toDF(*SIDED_ID, "shard").distinct())
 
     def starting_items(self) -> _Side:
-        rank, seed = self._settings.rank, self._settings.seed
         items = self.routes.where("side = 'item'").select(*SIDED_ID).distinct()
-        items = items.withColumn("bits", seeded_hash(seed, "factors", "original_id"))
-        start = random_vector(rank, _INITIAL_SPREAD, "bits")
-        if self._stored is not None:
-            items = items.join(self._stored, SIDED_ID, "left")
-            start = F.coalesce("embedding", start)
+        items = _with_start(items, self._settings, self._stored)
 
         def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 own = to_matrix(batch["embedding"])
                 yield from _results(batch["original_id"], own, own, own, 0.0).to_batches()
 
-        started = items.select("original_id", start.alias("embedding"))
+        started = items.select("original_id", "embedding")
         return self._side("item", [materialize(started.mapInArrow(summarise, _RESULTS))])
 
     def holding(self, side: str) -> AbstractContextManager[GroupedData]:
@@ -222,17 +410,7 @@ def _solve_shard(
     stored = vectors.filter(pc.field("side") == side)
     anchors = _look_up(stored, ids, settings.rank)
 
-    # In this basis the shared part of every id's equations is the identity.
-    root = np.linalg.cholesky(shared)
-    basis = np.linalg.inv(root).T
-    others_in_basis, rights = others @ basis, settings.regularisation * anchors @ basis
-    solutions = np.empty_like(rights)
-    for count in np.unique(counts):
-        alike = np.flatnonzero(counts == count)
-        bought = others_in_basis[partners[starts[alike, None] + np.arange(count)]]
-        rights[alike] += (1 + settings.confidence) * bought.sum(axis=1)
-        solutions[alike] = _solve_alike(bought, rights[alike, :, None], settings.confidence)
-    solutions, rights = solutions @ basis.T, rights @ root.T
+    solutions, rights = _solve_ids(others, partners, counts, anchors, shared, settings)
 
     is_split, parts = own["is_split_any"].to_numpy(), []
     for at in np.flatnonzero(is_split):
@@ -244,6 +422,29 @@ def _solve_shard(
     return _stack(_results(*whole, settings.regularisation), pa.table(split))
 
 
+def _solve_ids(
+    others: np.ndarray,
+    partners: np.ndarray,
+    counts: np.ndarray,
+    anchors: np.ndarray,
+    shared: np.ndarray,
+    settings: FactorSettings,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Solutions and right sides. Each id in turn has ``counts`` ``partners`` in ``others``."""
+    # In this basis the shared part of every id's equations is the identity.
+    root = np.linalg.cholesky(shared)
+    basis = np.linalg.inv(root).T
+    others_in_basis, rights = others @ basis, settings.regularisation * anchors @ basis
+    solutions, starts = np.empty_like(rights), np.cumsum(counts) - counts
+    for count in np.unique(counts):
+        found, step = np.flatnonzero(counts == count), math.ceil(_PARTNERS_AT_ONCE / count)
+        for alike in np.split(found, range(step, len(found), step)):
+            bought = others_in_basis.take(partners[starts[alike, None] + np.arange(count)], 0)
+            rights[alike] += (1 + settings.confidence) * bought.sum(axis=1)
+            solutions[alike] = _solve_alike(bought, rights[alike, :, None], settings.confidence)
+    return solutions @ basis.T, rights @ root.T
+
+
 def _look_up(vectors: pa.Table, ids: np.ndarray, rank: int) -> np.ndarray:
     """The embedding of each of the ascending ``ids``; zeros where there is none."""
     known, found = vectors.filter(pc.field("original_id").isin(ids)), np.zeros((len(ids), rank))

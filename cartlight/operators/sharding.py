@@ -19,6 +19,8 @@ SHARDS_PER_WAVE = 8
 # A shuffle's bookkeeping grows with the square of its tasks, so further shards share tasks.
 MAX_TASKS = 1 << 15
 MAX_BROADCAST_KEYS = 1_000_000
+# A task sorts or groups this many rows of a few numbers in some hundred MB, without spilling.
+ROWS_PER_TASK = 1_500_000
 
 
 def task_count(spark: SparkSession) -> int:
@@ -27,6 +29,15 @@ def task_count(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def tasks_for_rows(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks to sort or group ``n_rows`` narrow rows in.
+
+    Such rows compress to a few bytes, so tasks that Spark sizes by bytes get far too many of them.
+    """
+    needed = math.ceil(n_rows / ROWS_PER_TASK)
+    return min(max(needed, spark.sparkContext.defaultParallelism), MAX_TASKS)
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal ``rows`` out evenly to ``task_count`` tasks, however few bytes they are.
 

@@ -138,3 +138,24 @@ def test_retraining_helps_known_and_new_users(spark, medium):
     refreshed, new = known & set(bought), set(bought) - known
     assert quality(bought, refreshed, after) > quality(bought, refreshed, before)
     assert quality(bought, new, after) > quality(bought, new, by_buyers(medium))
+
+
+@pytest.mark.parametrize("warm", [True, False])
+def test_many_buyers_of_few_products_are_not_routed_to_them(spark, monkeypatch, caplog, warm):
+    caplog.set_level("INFO", "cartlight")
+    numbers, settings = np.random.default_rng(2), FactorSettings(rank=3, sweeps=3)
+    bought = np.argwhere(numbers.random((200, 3)) < 0.5) - 1
+    pairs = frame(spark, bought.tolist(), "user_id long, product_id long")
+    ids = [(side, number) for side in ("user", "item") for number in range(0, 300, 2)]
+    known = [(*key, numbers.normal(size=3).tolist()) for key in ids]
+    schema = "side string, original_id long, embedding array<float>"
+    stored = frame(spark, known, schema) if warm else None
+    with monkeypatch.context() as changed:
+        changed.delattr("cartlight.models.factors._Solver")
+        summed, reached = by_id(fit_factors(pairs, settings, stored)), objectives(caplog)
+
+    caplog.clear()
+    monkeypatch.setattr("cartlight.models.factors.MAX_SUMMED_TERMS", 0)
+    routed = by_id(fit_factors(pairs, settings, stored))
+    assert summed == {key: pytest.approx(vector, abs=1e-6) for key, vector in routed.items()}
+    assert reached == pytest.approx(objectives(caplog))
