@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlight.functions.columns import seeded_hash
-from cartlight.sources.scratch import materialize
+from cartlight.operators import sharding
+from cartlight.sources.scratch import discard, materialize
 
 DEFAULT_SEED = 42
 SPLITS = ("train", "val", "test")
@@ -24,6 +25,8 @@ SPLITS = ("train", "val", "test")
 PREFIX_BITS = 12
 MAX_FETCHED_TICKETS = 100_000
 COPIES_PER_CHUNK = 100_000
+# The search for much repeated rows sees about this many copies of one that would fill a task.
+_SIGHTINGS = 100
 
 
 @dataclass(frozen=True)
@@ -145,9 +148,17 @@ def _find(prefix_counts: Iterable[tuple[int, int]], place: int) -> _Spot:
     raise IndexError("the table has fewer rows than when it was counted")
 
 
-def number_copies(rows: DataFrame) -> DataFrame:
-    """Add ``_copy``, from 1 among equal rows. A much repeated row is spread over many tasks."""
-    counted = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
+def number_copies(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Add ``_copy``, from 1 among equal rows. A much repeated row is spread over many tasks.
+
+    Unless ``n_rows`` tells their number, the rows are first written, to be counted.
+    """
+    if n_rows is None:
+        written = materialize(rows)
+        numbered = number_copies(written, written.count())
+        discard(written)
+        return numbered
+    counted = materialize(_count_copies(rows, n_rows))
     is_few = F.col("_copies") <= COPIES_PER_CHUNK
     one = F.lit(1).cast("long")
     starts = F.explode(F.sequence(one, "_copies", one * COPIES_PER_CHUNK))
@@ -155,3 +166,21 @@ def number_copies(rows: DataFrame) -> DataFrame:
     chunks = counted.where(is_few).withColumn("_first", one).unionByName(many)
     last = F.least("_copies", F.col("_first") + (COPIES_PER_CHUNK - 1))
     return chunks.select(*rows.columns, F.explode(F.sequence("_first", last)).alias("_copy"))
+
+
+def _count_copies(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Each distinct row with its ``_copies``, counted in tasks of a bounded number of rows.
+
+    Counting within the scan would hold every distinct row of a tightly compressed file in memory.
+    """
+    columns, copies = rows.columns, F.count("*").alias("_copies")
+    if n_rows <= sharding.ROWS_PER_TASK:
+        return rows.groupBy(*columns).agg(copies)
+    tasks = sharding.tasks_for_rows(rows.sparkSession, n_rows)
+    seen = rows.sample(_SIGHTINGS / sharding.ROWS_PER_TASK, DEFAULT_SEED).groupBy(*columns)
+    if not seen.agg(copies).where(F.col("_copies") > _SIGHTINGS).isEmpty():
+        # One row's copies would swamp a task, so those of each input partition are counted apart.
+        apart = rows.withColumn("_origin", F.spark_partition_id())
+        rows = apart.repartition(tasks, *apart.columns).groupBy(*apart.columns).agg(copies)
+        copies = F.sum("_copies").alias("_copies")
+    return rows.repartition(tasks, *columns).groupBy(*columns).agg(copies)
