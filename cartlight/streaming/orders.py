@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlight.functions.columns import ratio
-from cartlight.operators.features import COUNTS, LINE_MEANS, MEANS, ORDER_MEANS, user_recency
+from cartlight.operators.features import LINE_MEANS, MEANS, ORDER_MEANS, user_recency
 from cartlight.operators.purchases import PAIR
 from cartlight.sources.files import exists, publish
 from cartlight.sources.keyed_table import KeyedTable
@@ -54,7 +54,8 @@ def keep_user_features(
 
     One query links the lines and publishes each batch under ``purchases``. A second reads those and
     keeps every user's sums in its state. Streams have no exact distinct count, so a user's orders
-    and products are deduplicated first and each counts when it is seen for the first time.
+    are deduplicated first and each counts when it is seen for the first time. A user's products,
+    which the catalogue bounds, are a set beside the sums, so the state has no row per bought pair.
     """
     spark, feed = orders.sparkSession, f"{out_dir}/purchases"
 
@@ -90,15 +91,15 @@ def keep_user_features(
 
 
 def _add_up_features(bought: DataFrame) -> DataFrame:
-    sightings = bought.selectExpr(
-        "user_id", "stack(2, true, order_id, false, product_id) as (is_order, id)"
-    )
-    firsts = drop_copies(sightings).selectExpr(
-        "user_id", "bigint(is_order) as n_orders", "bigint(not is_order) as n_unique_items"
-    )
+    firsts = drop_copies(bought.select("user_id", "order_id")).selectExpr("user_id", "1L n_orders")
     terms = bought.withColumnRenamed("purchases", "n_items").unionByName(firsts, True)
     means = [
         ratio(F.sum(f"sum_{column}"), F.sum(f"n_{column}")).alias(name)
         for name, column in MEANS.items()
     ]
-    return terms.groupBy("user_id").agg(*(F.sum(name).alias(name) for name in COUNTS), *means)
+    return terms.groupBy("user_id").agg(
+        F.sum("n_orders").alias("n_orders"),
+        F.sum("n_items").alias("n_items"),
+        F.size(F.collect_set("product_id")).cast("bigint").alias("n_unique_items"),
+        *means,
+    )
