@@ -75,15 +75,12 @@ class Catalogue:
                 yield from best_lists(scorer, product_ids, batch, k)
 
         if seen is not None:
-            users = users.join(self._seen_by_block(seen).drop("block"), "user_id", "left")
+            users = users.join(self._seen_by_block(seen, 1).drop("block"), "user_id", "left")
         return spread(users, "user_id").mapInArrow(score, LISTS_SCHEMA)
 
     def _block_by_block(self, users: DataFrame, k: int, seen: DataFrame | None) -> DataFrame:
-        network, item_blocks = self.network, self._blocks
-        user_blocks = max(
-            math.ceil(users.count() / USERS_PER_BLOCK),
-            math.ceil(task_count(users.sparkSession) / item_blocks),
-        )
+        network = self.network
+        user_blocks, item_blocks = self._grid(users.count(), task_count(users.sparkSession))
 
         def score(user_rows: pa.Table, item_rows: pa.Table) -> pa.Table:
             if not len(user_rows) or not len(item_rows):
@@ -99,7 +96,7 @@ class Catalogue:
         users = users.withColumn("user_block", home_shard("user_id", user_blocks))
         users = users.selectExpr("*", f"explode(sequence(0, {item_blocks - 1})) as block")
         if seen is not None:
-            users = users.join(self._seen_by_block(seen), ["user_id", "block"], "left")
+            users = users.join(self._seen_by_block(seen, item_blocks), ["user_id", "block"], "left")
         items = self.items.withColumn("block", home_shard("product_id", item_blocks))
         items = items.selectExpr("*", f"explode(sequence(0, {user_blocks - 1})) as user_block")
         partial = by_tile(users).cogroup(by_tile(items)).applyInArrow(score, LISTS_SCHEMA)
@@ -110,11 +107,20 @@ class Catalogue:
         merged = partial.groupBy("user_id", home_shard("user_id", user_blocks)).agg(best)
         return merged.selectExpr("user_id", "best.id as product_ids", "best.score as scores")
 
-    def _seen_by_block(self, seen: DataFrame) -> DataFrame:
+    def _grid(self, n_users: int, tasks: int) -> tuple[int, int]:
+        """The blocks of users and of items: of bounded size, and enough to keep ``tasks`` busy.
+
+        Each side is copied once per block of the other, which costs least if tiles are square.
+        """
+        square = min(round(math.sqrt(tasks * n_users / self.size)), math.ceil(tasks / self._blocks))
+        user_blocks = max(math.ceil(n_users / USERS_PER_BLOCK), square, 1)
+        return user_blocks, max(self._blocks, math.ceil(tasks / user_blocks))
+
+    def _seen_by_block(self, seen: DataFrame, blocks: int) -> DataFrame:
         """Each user's seen products in each block: a list that the block's size bounds."""
         return (
             seen.join(self.items, "product_id", "left_semi")
-            .groupBy("user_id", home_shard("product_id", self._blocks).alias("block"))
+            .groupBy("user_id", home_shard("product_id", blocks).alias("block"))
             .agg(F.collect_list("product_id").alias("seen"))
         )
 
