@@ -26,9 +26,9 @@ def link_lines(
 ) -> StreamingQuery:
     """Hand ``deliver`` each batch's new purchases: lines with the columns of their order.
 
-    Lines are combined per order and product: ``purchases`` counts them, and ``measures`` names the
-    aggregate, 'sum' or 'max', of each further column. ``deliver`` must ignore a batch number that
-    it has seen.
+    Lines that have to wait are combined per order and product: ``purchases`` counts them, and
+    ``measures`` names the aggregate, 'sum' or 'max', of each further column. ``deliver`` must
+    ignore a batch number that it has seen.
 
     A stream-stream join without a time limit would hold every line for ever. Here the ``owners`` of
     the orders are stored, and ``waiting`` holds only the lines whose order has not arrived. Both
@@ -46,16 +46,16 @@ def link_lines(
         new_orders = arrivals.where("product_id is null").select(orders.columns)
         owners.upsert(new_orders.sort("order_id"), batch)
         released = near_keys(waiting.read(), new_orders, "order_id").join(new_orders, "order_id")
-        # Combined first, even a huge order brings the join only one row per product.
+        # With no aggregation beneath the join, adaptive execution can split a huge order.
         new_lines = arrivals.where("product_id is not null")
         known = near_keys(owners.read(), new_lines, "order_id").withColumn("change", F.lit(0))
-        fresh = new_lines.groupBy(*LINE).agg(*combined).join(known, "order_id", "left")
+        fresh = new_lines.select(lines.columns).join(known, "order_id", "left")
         linked = fresh.fillna(1, "change").unionByName(released.withColumn("change", F.lit(-1)))
         linked = materialize(linked)
         deliver(linked.where("user_id is not null").drop("change"), batch)
         # Last, so that a replay of this batch finds the same lines waiting.
         changes = linked.where("change != 0").withColumn("purchases", F.expr("purchases * change"))
-        waiting.upsert(changes.sort("order_id"), batch)
+        waiting.upsert(changes.groupBy(*LINE).agg(*combined).sort("order_id"), batch)
         discard(linked)
 
     arrivals = orders.unionByName(lines, allowMissingColumns=True)
