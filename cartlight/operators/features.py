@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlight.functions.columns import finite, ratio
 from cartlight.operators.purchases import order_owners
-from cartlight.operators.sharding import tasks_for_rows
+from cartlight.operators.sharding import home_shard, tasks_for_rows
 
 LINE_MEANS = {"reorder_rate": "reordered", "avg_add_to_cart": "add_to_cart_order"}
 ORDER_MEANS = {"avg_order_dow": "order_dow", "avg_order_hour": "order_hour_of_day"}
@@ -16,50 +16,77 @@ COUNTS = ("n_orders", "n_items", "n_unique_items")
 FEATURES = (*COUNTS, *MEANS)
 
 ACTIVE_WITHIN_DAYS = 30
-# A user's products are summed in this many parts, so that a busy user is spread over tasks.
-PARTS_PER_USER = 8
+# A user with more orders than this is busy, and spread over all tasks.
+BUSY_ABOVE_ORDERS = 10_000
+MAX_BUSY_USERS = 1_024
 
 
 def user_features(orders: DataFrame, lines: DataFrame, **conditions: Column) -> DataFrame:
     """The seven ``FEATURES`` of each buyer, and whether each condition holds for all their lines.
 
-    Means weigh each purchase equally and skip nulls. Lines and orders are read and linked once, and
-    an order is counted there, at one of its lines. Each purchase then moves once more, as a narrow
-    row, to where its user's other purchases of the product are. Tasks are sized by the lines.
+    Means weigh each purchase equally and skip nulls. An order's lines are summed before they meet
+    the order, and move on to their user as one row with a set of products. Only busy users, who are
+    summed in parts, send their products on once more. Tasks are sized by the lines.
     """
     tasks = tasks_for_rows(lines.sparkSession, lines.count())
-    owners = order_owners(orders, *ORDER_MEANS.values()).repartition(tasks, "order_id")
-    lines = lines.where("product_id is not null").repartition(tasks, "order_id")
-    in_order = Window.partitionBy("order_id", "user_id").orderBy("user_id")
-    linked = lines.join(owners, "order_id").select(
-        "user_id",
-        "product_id",
-        (F.row_number().over(in_order) == 1).alias("opens_order"),
-        *MEANS.values(),
-        *(condition.alias(name) for name, condition in conditions.items()),
-    )
-    part = F.pmod(F.xxhash64("product_id"), F.lit(PARTS_PER_USER))
     holding = [F.bool_and(name).alias(name) for name in conditions]
+    baskets = (
+        lines.where("product_id is not null")
+        .withColumns(conditions)
+        .repartition(tasks, "order_id")
+        .groupBy("order_id")
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.collect_set("product_id").alias("products"),
+            *_mean_terms(LINE_MEANS),
+            *holding,
+        )
+    )
+    owners = (
+        order_owners(orders, *ORDER_MEANS.values())
+        .repartition(tasks, "order_id")
+        .groupBy("order_id", "user_id")
+        .agg(F.count("*").alias("copies"), *_mean_terms(ORDER_MEANS))
+    )
+    weights = dict.fromkeys(LINE_MEANS, "copies") | dict.fromkeys(ORDER_MEANS, "n_lines")
+    weights = {f"{term}_{name}": by for name, by in weights.items() for term in ("sum", "n")}
+    is_busy = F.col("user_id").isin(_busy_users(orders))
+    part = F.when(is_busy, home_shard("order_id", tasks))
+    products = F.array_distinct(F.flatten(F.collect_list("products")))
     parts = (
-        linked.withColumn("part", part)
-        .repartition(tasks, "user_id", "part")
+        baskets.join(owners, "order_id")
+        .withColumn("part", part.otherwise(home_shard("user_id", tasks)))
+        .repartitionById(tasks, "part")
         .groupBy("user_id", "part")
         .agg(
-            F.count_if("opens_order").alias("n_orders"),
-            F.count("*").alias("n_items"),
-            F.count_distinct("product_id").alias("n_unique_items"),
-            *(F.expr(f"sum(double({column})) as sum_{name}") for name, column in MEANS.items()),
-            *(F.count(column).alias(f"n_{name}") for name, column in MEANS.items()),
+            F.count("*").alias("n_orders"),
+            F.expr("sum(n_lines * copies) as n_items"),
+            F.when(is_busy, 0).otherwise(F.size(products)).alias("n_unique_items"),
+            F.when(is_busy, products).alias("products"),
+            *(F.expr(f"sum({term} * {by}) as {term}") for term, by in weights.items()),
             *holding,
         )
     )
     return parts.groupBy("user_id").agg(
-        *(F.sum(name).alias(name) for name in COUNTS),
+        F.sum("n_orders").alias("n_orders"),
+        F.sum("n_items").alias("n_items"),
+        (F.sum("n_unique_items") + F.size(products)).alias("n_unique_items"),
         *(ratio(F.sum(f"sum_{name}"), F.sum(f"n_{name}")).alias(name) for name in MEANS),
         *holding,
     )
 
 
+def _mean_terms(means: dict[str, str]) -> list[Column]:
+    sums = [F.expr(f"sum(double({column})) as sum_{name}") for name, column in means.items()]
+    return [*sums, *(F.count(column).alias(f"n_{name}") for name, column in means.items())]
+
+
+def _busy_users(orders: DataFrame) -> list[int]:
+    """The busiest users. Who is among them decides only where their orders are summed."""
+    busy = orders_per_user(orders).where(F.col("n_orders") > BUSY_ABOVE_ORDERS)
+    return [row["user_id"] for row in busy.orderBy(F.desc("n_orders")).take(MAX_BUSY_USERS)]
+
+
 def orders_per_user(orders: DataFrame) -> DataFrame:
     """Each user's ``n_orders``, with or without lines."""
     return order_owners(orders).groupBy("user_id").agg(F.count("*").alias("n_orders"))

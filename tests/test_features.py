@@ -1,7 +1,9 @@
 """User features where one user holds most of the lines."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from cartlight.operators import features
 from cartlight.operators.features import user_features
 from tests.support import frame, tuples
 from tests.test_scale import plan_of
@@ -21,3 +23,24 @@ def test_a_purchase_is_not_copied_for_each_distinct_count(spark, capsys):
         (7, 2, 150, 50, 1 / 3, 3.0, 4.0, None, False),
         (8, 1, 50, 50, 0.0, 3.0, None, 9.0, True),
     ]
+
+
+@pytest.mark.parametrize("busy_users", [0, 1, 2])
+def test_orders_move_as_one_row_and_busy_users_add_up(spark, monkeypatch, capsys, busy_users):
+    monkeypatch.setattr(features, "BUSY_ABOVE_ORDERS", 5)
+    monkeypatch.setattr(features, "MAX_BUSY_USERS", busy_users)
+    owners = [7] * 20 + [8] * 10 + [9]
+    rows = [(order, user, order % 2, None) for order, user in enumerate(owners)]
+    schema = "order_id long, user_id long, order_dow long, order_hour_of_day long"
+    orders = frame(spark, rows, schema)
+    rows = [(order, product, 3, 1) for order in range(31) for product in (-1, -1, order // 2)]
+    schema = "order_id long, product_id long, add_to_cart_order long, reordered long"
+    described = user_features(orders, frame(spark, rows, schema))
+    steps = plan_of(described, capsys).split("\n\n")[1:]
+    shuffled = [step for step in steps if ") Exchange" in step and "user_id" in step]
+    assert shuffled and not any("product_id" in step for step in shuffled)
+    assert tuples(described) == [
+        (7, 20, 60, 11, 1.0, 3.0, 0.5, None),
+        (8, 10, 30, 6, 1.0, 3.0, 0.5, None),
+        (9, 1, 3, 2, 1.0, 3.0, 0.0, None),
+    ]
