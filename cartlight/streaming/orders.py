@@ -14,7 +14,15 @@ from cartlight.operators.purchases import PAIR
 from cartlight.sources.files import exists, publish
 from cartlight.sources.keyed_table import KeyedTable
 from cartlight.streaming.linking import LINE, link_lines
-from cartlight.streaming.upkeep import MAX_FILE_AGE, Upkeep, drop_copies, keep_current
+from cartlight.streaming.upkeep import (
+    MAX_FILE_AGE,
+    Upkeep,
+    drop_copies,
+    keep_current,
+    sum_within_tasks,
+)
+
+_TERMS = ["purchases", *(f"{term}_{name}" for name in MEANS.values() for term in ("sum", "n"))]
 
 
 def keep_product_popularity(lines: DataFrame, out_dir: str, every: str | None = None) -> Upkeep:
@@ -67,10 +75,12 @@ def keep_user_features(
     def deliver(bought: DataFrame, batch: int) -> None:
         draft, path = f"{out_dir}/draft-{uuid.uuid4().hex}", f"{feed}/{batch}"
         if not exists(spark, path):
-            bought.withColumns(terms(ORDER_MEANS, "purchases")).write.parquet(draft)
+            # In files of their own, the many rows of products need none of the orders' columns.
+            _order_sums(bought.withColumns(order_terms)).write.parquet(draft)
+            bought.select(*PAIR).write.parquet(draft, "append")
             publish(spark, draft, path)
 
-    line_terms = terms(LINE_MEANS, "1L")
+    line_terms, order_terms = terms(LINE_MEANS, "1L"), terms(ORDER_MEANS, "purchases")
     linker = link_lines(
         orders.select("order_id", "user_id", *ORDER_MEANS.values()),
         lines.withColumns(line_terms),
@@ -90,16 +100,24 @@ def keep_user_features(
     return replace(keep_current(features, ["user_id"], out_dir, every), feeder=linker)
 
 
+def _order_sums(bought: DataFrame) -> DataFrame:
+    return bought.groupBy("user_id", "order_id").agg(*(F.sum(name).alias(name) for name in _TERMS))
+
+
 def _add_up_features(bought: DataFrame) -> DataFrame:
-    firsts = drop_copies(bought.select("user_id", "order_id")).selectExpr("user_id", "1L n_orders")
-    terms = bought.withColumnRenamed("purchases", "n_items").unionByName(firsts, True)
-    means = [
-        ratio(F.sum(f"sum_{column}"), F.sum(f"n_{column}")).alias(name)
-        for name, column in MEANS.items()
-    ]
-    return terms.groupBy("user_id").agg(
+    orders = bought.where("order_id is not null")
+    firsts = drop_copies(orders.select("user_id", "order_id")).selectExpr("user_id", "1L n_orders")
+    pairs = sum_within_tasks(bought.where("product_id is not null").select(*PAIR), PAIR)
+    # Spark sorts all rows to collect the sets. As one column, the terms leave the pairs narrow.
+    terms = orders.select("user_id", F.array(*_TERMS).alias("terms"))
+
+    def total(name: str) -> Column:
+        return F.sum(F.col("terms")[_TERMS.index(name)].cast(bought.schema[name].dataType))
+
+    rows = terms.unionByName(pairs, True).unionByName(firsts, True)
+    return rows.groupBy("user_id").agg(
         F.sum("n_orders").alias("n_orders"),
-        F.sum("n_items").alias("n_items"),
+        total("purchases").alias("n_items"),
         F.size(F.collect_set("product_id")).cast("bigint").alias("n_unique_items"),
-        *means,
+        *(ratio(total(f"sum_{own}"), total(f"n_{own}")).alias(name) for name, own in MEANS.items()),
     )

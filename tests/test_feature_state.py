@@ -13,3 +13,14 @@ def test_the_state_has_no_row_per_bought_pair(spark, tmp_path, out):
     assert tuples(running.wait()) == [(5, 2, 200, 100, 1.0, 2.0, 3.0, 9.0)]
     states = [state for batch in running.query.recentProgress for state in batch["stateOperators"]]
     assert sum(state["numRowsUpdated"] for state in states) == 3
+
+
+def test_an_order_is_published_as_one_row_of_sums(spark, tmp_path, out):
+    lines = [(1, product % 30, 2, None) for product in range(100)]
+    tables = {"shop_orders": [(1, 5, 1, 3, None)], "prior_lines": lines}
+    folder = write_tables(tmp_path, tables)
+    streams = (upkeep.read_stream(spark, folder, name) for name in tables)
+    features = orders.keep_user_features(*streams, out).wait()
+    assert tuples(features) == [(5, 1, 100, 30, None, 2.0, 3.0, None)]
+    published = spark.read.parquet(f"{out}/purchases/0", mergeSchema=True)
+    assert tuples(published.select("order_id", "purchases").dropna()) == [(1, 100)]
