@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlight.operators.sharding import in_bounded_tasks
 from cartlight.sources.scratch import materialize
 
 PAIR = ["user_id", "product_id"]
@@ -28,7 +29,7 @@ def purchases(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def bought_pairs(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """The distinct (user_id, product_id) of all purchases."""
-    return purchases(orders, lines).select(*PAIR).distinct()
+    return _dealt_by_pair(orders, lines).distinct()
 
 
 def count_purchases(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -36,6 +37,11 @@ def count_purchases(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return purchases(orders, lines).groupBy(*PAIR).agg(F.count("*").alias("purchases"))
 
 
+def _dealt_by_pair(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """A pair's purchases lie in different orders, so hardly any combine before they are dealt."""
+    return in_bounded_tasks(purchases(orders, lines).select(*PAIR), lines.count(), *PAIR)
+
+
 def by_side(pairs: DataFrame, *columns: str) -> DataFrame:
     """Each pair as two rows of (side, original_id), so that one shuffle serves both sides."""
     return pairs.selectExpr(

@@ -38,6 +38,16 @@ def tasks_for_rows(spark: SparkSession, n_rows: int) -> int:
     return min(max(needed, spark.sparkContext.defaultParallelism), MAX_TASKS)
 
 
+def in_bounded_tasks(rows: DataFrame, n_rows: int, *key: str) -> DataFrame:
+    """``rows`` dealt by ``key``, so that no task sorts or groups too many of about ``n_rows``.
+
+    Otherwise Spark starts to group them where they are, with as many as a file or a join yields.
+    """
+    if n_rows <= ROWS_PER_TASK:
+        return rows
+    return rows.repartition(tasks_for_rows(rows.sparkSession, n_rows), *key)
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal ``rows`` out evenly to ``task_count`` tasks, however few bytes they are.
 
