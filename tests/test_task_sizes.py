@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from cartlight.operators import purchases, sharding
+from cartlight.operators import metrics, purchases, sharding
 from tests.support import tuples
 
 
@@ -30,3 +30,12 @@ def test_bought_pairs_are_found_in_tasks_sized_by_the_lines(history, capsys):
     pairs = purchases.bought_pairs(*history)
     assert dealt_to(pairs, capsys) == {10}
     assert tuples(pairs) == [(user, product) for user in range(100) for product in range(5)]
+
+
+def test_lists_meet_the_truth_in_tasks_sized_by_both(spark, capsys):
+    truth = spark.range(500).selectExpr("id % 5 as user_id", "id div 5 as product_id")
+    lists = truth.selectExpr("*", "product_id + 1 as rank")
+    compared = metrics.compare_models({"one": lists, "other": lists}, truth, 50)
+    assert dealt_to(compared, capsys) == {10}
+    expected = (5, 1.0, 0.5, pytest.approx(1.0), 1.0)
+    assert tuples(compared) == [("one", *expected), ("other", *expected)]
