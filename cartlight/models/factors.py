@@ -42,8 +42,10 @@ from cartlight.sources.scratch import discard, materialize
 
 logger = logging.getLogger(__name__)
 
-# A task sums the equations of all products only if they have at most this many terms, 256 MB.
+# A task sums the equations of one section of the catalogue: at most this many terms, 256 MB.
 MAX_SUMMED_TERMS = 1 << 25
+# Each section takes a pass over the users. At rank 64 this many hold 62,600 products.
+MAX_SECTIONS = 4
 # From this many buyers per product and number of a vector, equations weigh less than their vectors.
 MIN_BUYERS_PER_RANK = 8
 PAIRS_PER_BLOCK = 1 << 20
@@ -89,7 +91,7 @@ def fit_factors(
     """
     pairs = materialize(pairs.select(*PAIR))
     n_pairs, rank = pairs.count(), settings.rank
-    most = min(MAX_SUMMED_TERMS // _term_count(rank), n_pairs // (MIN_BUYERS_PER_RANK * rank))
+    most = min(MAX_SECTIONS * _section_size(rank), n_pairs // (MIN_BUYERS_PER_RANK * rank))
     products = pairs.select("product_id").distinct().limit(most + 1).toArrow()["product_id"]
     if 0 < len(products) <= most:
         return _fit_by_baskets(pairs, n_pairs, np.sort(products.to_numpy()), settings, stored)
@@ -142,15 +144,18 @@ def _fit_by_baskets(
     baskets, anchors = _baskets(pairs, n_pairs, catalogue, stored), anchors.astype(np.float32)
 
     held, objective = baskets.repartition(tasks, "original_id").persist(), math.inf
+    size = _section_size(settings.rank)
+    sections = [slice(first, first + size) for first in range(0, len(products), size)]
     try:
         for sweep in range(1, settings.sweeps + 1):
             fixed = spark.sparkContext.broadcast(items)
-            solved = (
-                held.mapInArrow(partial(_sum_equations, fixed, settings, tasks), _PARTS)
+            solved = pa.concat_tables(
+                held.mapInArrow(partial(_sum_equations, fixed, section, settings, tasks), _PARTS)
                 .repartitionById(tasks, "part")
-                .mapInArrow(partial(_solve_equations, anchors, settings, tasks), _PARTS)
+                .mapInArrow(partial(_solve_equations, anchors[section], settings, tasks), _PARTS)
                 .toArrow()
                 .sort_by("part")
+                for section in sections
             )
             items = np.frombuffer(b"".join(solved["numbers"].to_pylist())).reshape(items.shape)
             reached = (1 + settings.confidence) * n_pairs + pc.sum(solved["objective"]).as_py()
@@ -204,6 +209,10 @@ def _term_count(rank: int) -> int:
     return rank * (rank + 1) // 2 + rank
 
 
+def _section_size(rank: int) -> int:
+    return MAX_SUMMED_TERMS // _term_count(rank)
+
+
 def _blocks(baskets: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """The baskets in tables of about ``PAIRS_PER_BLOCK`` pairs, each sorted by user."""
     block, n_pairs = [], 0
@@ -241,12 +250,16 @@ def _user_vectors(
 
 
 def _sum_equations(
-    items: Broadcast, settings: FactorSettings, parts: int, baskets: Iterator[pa.RecordBatch]
+    items: Broadcast,
+    section: slice,
+    settings: FactorSettings,
+    parts: int,
+    baskets: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """What a task's users add to the equations of each part of the catalogue, and their penalty."""
-    rank, penalty = settings.rank, 0.0
+    """What a task's users add to the equations of each part of a section, and their penalty."""
+    rank, n_products, penalty = settings.rank, len(items.value[section]), 0.0
     upper = np.flatnonzero(np.triu(np.ones((rank, rank))))
-    terms, gram = np.zeros((len(items.value), _term_count(rank))), np.zeros((rank, rank))
+    terms, gram = np.zeros((n_products, _term_count(rank))), np.zeros((rank, rank))
     matrices, rights = terms[:, :-rank], terms[:, -rank:]
     for block in _blocks(baskets):
         users, own_penalty = _solve_baskets(block, items.value, settings)
@@ -255,7 +268,7 @@ def _sum_equations(
         places = bought.flatten()
         buyers = pc.list_parent_indices(bought).take(pc.sort_indices(places)).to_numpy()
         counts = np.bincount(places)
-        for place, own in enumerate(np.split(buyers, np.cumsum(counts)[:-1])):
+        for place, own in enumerate(np.split(buyers, np.cumsum(counts)[:-1])[section]):
             for start in range(0, len(own), _PARTNERS_AT_ONCE):
                 vectors = users.take(own[start : start + _PARTNERS_AT_ONCE], 0).astype(np.float64)
                 matrices[place] += (vectors.T @ vectors).take(upper)
@@ -264,7 +277,7 @@ def _sum_equations(
     matrices += gram.take(upper)
     rights *= 1 + settings.confidence
     for part, own in enumerate(np.array_split(terms, parts)):
-        yield _part(part, own, 0.0 if part else penalty)
+        yield _part(part, own, 0.0 if part or section.start else penalty)
 
 
 def _solve_equations(

@@ -159,3 +159,20 @@ def test_many_buyers_of_few_products_are_not_routed_to_them(spark, monkeypatch,
     routed = by_id(fit_factors(pairs, settings, stored))
     assert summed == {key: pytest.approx(vector, abs=1e-6) for key, vector in routed.items()}
     assert reached == pytest.approx(objectives(caplog))
+
+
+def test_a_catalogue_too_large_for_a_task_is_summed_in_sections(spark, monkeypatch, caplog):
+    caplog.set_level("INFO", "cartlight")
+    numbers, settings = np.random.default_rng(3), FactorSettings(rank=3, sweeps=2)
+    bought = np.argwhere(numbers.random((200, 5)) < 0.4)
+    pairs = frame(spark, bought.tolist(), "user_id long, product_id long")
+    known = [(side, n, numbers.random(3).tolist()) for side in ("user", "item") for n in (1, 4)]
+    stored = frame(spark, known, "side string, original_id long, embedding array<float>")
+    monkeypatch.delattr("cartlight.models.factors._Solver")
+    at_once, reached = by_id(fit_factors(pairs, settings, stored)), objectives(caplog)
+
+    caplog.clear()
+    monkeypatch.setattr("cartlight.models.factors.MAX_SUMMED_TERMS", 18)
+    in_sections = by_id(fit_factors(pairs, settings, stored))
+    assert in_sections == {key: pytest.approx(vector, abs=1e-9) for key, vector in at_once.items()}
+    assert objectives(caplog) == pytest.approx(reached, rel=1e-12)
