@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cartlight.functions.columns import seeded_hash
 from cartlight.operators.sampling import DEFAULT_SEED
+from cartlight.operators.sharding import in_bounded_tasks
 from cartlight.operators.vocabulary import Vocabulary
 from cartlight.sources.scratch import materialize
 
@@ -30,24 +31,34 @@ def label_pairs(
     The vocabulary may stem from other purchases. Pairs with an id that it lacks are left out.
     """
     positives = vocabulary.encode(bought).select("user_idx", "item_idx")
-    negatives = draw_negatives(positives, "user_idx", vocabulary.sizes["item"], per_positive, seed)
+    n_items = vocabulary.sizes["item"]
+    negatives = draw_negatives(positives, "user_idx", n_items, per_positive, seed, bought.count())
     return positives.selectExpr("*", "1L as label").unionByName(
         negatives.selectExpr("user_idx", "item_idx", "0L as label")
     )
 
 
 def draw_negatives(
-    positives: DataFrame, user: str, n_items: int, per_positive: int = 1, seed: int = DEFAULT_SEED
+    positives: DataFrame,
+    user: str,
+    n_items: int,
+    per_positive: int = 1,
+    seed: int = DEFAULT_SEED,
+    n_positives: int | None = None,
 ) -> DataFrame:
     """Rows of (``user``, draw_no, item_idx): ``per_positive`` uniform draws for each positive.
 
     ``positives`` are distinct (``user``, item_idx) with items numbered 0 to ``n_items`` - 1. A
     user's draws all differ if there are enough candidates and repeat if not; a user who bought
-    everything gets none.
+    everything gets none. Tasks are sized by ``n_positives``, which are counted unless given.
     """
     if per_positive < 0:
         raise ValueError("the number of negatives per positive cannot be negative")
     bought = positives.selectExpr(user, "item_idx as place", "0L as draw_no")
+    if n_items <= ITEMS_PER_BLOCK:
+        n_positives = positives.count() if n_positives is None else n_positives
+        # The same task sorts a user's bought items, and then these together with the draws.
+        bought = in_bounded_tasks(bought, n_positives * (2 + per_positive), user)
     # Each bought item stays as a marker, draw 0, at the number of candidates below it.
     slots = (
         _count_markers(bought, user, n_items)

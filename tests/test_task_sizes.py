@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from cartlight.operators import metrics, purchases, sharding
+from cartlight.operators import metrics, negatives, purchases, sharding
 from tests.support import tuples
 
 
@@ -39,3 +39,12 @@ def test_lists_meet_the_truth_in_tasks_sized_by_both(spark, capsys):
     assert dealt_to(compared, capsys) == {10}
     expected = (5, 1.0, 0.5, pytest.approx(1.0), 1.0)
     assert tuples(compared) == [("one", *expected), ("other", *expected)]
+
+
+def test_negatives_are_drawn_in_tasks_sized_by_the_draws(spark, capsys, monkeypatch):
+    positives = spark.range(200).selectExpr("id div 4 as user_id", "id % 30 as item_idx")
+    draws = negatives.draw_negatives(positives, "user_id", 30, per_positive=3)
+    assert dealt_to(draws, capsys) == {10}
+    monkeypatch.setattr(sharding, "ROWS_PER_TASK", 1_000)
+    at_once = negatives.draw_negatives(positives, "user_id", 30, per_positive=3)
+    assert not dealt_to(at_once, capsys) and tuples(draws) == tuples(at_once)
