@@ -22,6 +22,7 @@ from cartlight.operators.purchases import (
     side_totals,
     with_totals,
 )
+from cartlight.operators.sharding import MAX_BROADCAST_KEYS
 from cartlight.sources.scratch import discard, materialize
 
 PAIRS_PER_PEELING_TASK = 250_000
@@ -34,7 +35,9 @@ def active_pairs(counts: DataFrame, min_user: int, min_item: int) -> DataFrame:
     if max(min_user, min_item) <= 1:
         return counts
     threshold = F.when(F.col("side") == "user", min_user).otherwise(min_item)
-    return _without(counts, materialize(side_totals(counts).where(F.col("total") < threshold)))
+    inactive = materialize(side_totals(counts).where(F.col("total") < threshold))
+    are_few = inactive.count() <= MAX_BROADCAST_KEYS
+    return _without(counts, F.broadcast(inactive) if are_few else inactive)
 
 
 def shape_by_threshold(counts: DataFrame, thresholds: Sequence[int]) -> DataFrame:

@@ -34,7 +34,7 @@ def bought_pairs(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def count_purchases(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per bought pair, with its number of ``purchases``."""
-    return purchases(orders, lines).groupBy(*PAIR).agg(F.count("*").alias("purchases"))
+    return _dealt_by_pair(orders, lines).groupBy(*PAIR).agg(F.count("*").alias("purchases"))
 
 
 def _dealt_by_pair(orders: DataFrame, lines: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from cartlight.operators import metrics, negatives, purchases, sharding
+from cartlight.operators import activity, metrics, negatives, purchases, sharding
 from tests.support import tuples
+from tests.test_scale import NO_BROADCASTS, plan_of
 
 
 @pytest.fixture(autouse=True)
@@ -48,3 +49,13 @@ def test_negatives_are_drawn_in_tasks_sized_by_the_draws(spark, capsys, monkeypa
     monkeypatch.setattr(sharding, "ROWS_PER_TASK", 1_000)
     at_once = negatives.draw_negatives(positives, "user_id", 30, per_positive=3)
     assert not dealt_to(at_once, capsys) and tuples(draws) == tuples(at_once)
+
+
+def test_counts_are_dealt_once_and_filtered_where_they_are(history, capsys, configured):
+    orders, lines = history
+    counts = purchases.count_purchases(orders.where("order_id > 0"), lines)
+    with configured(NO_BROADCASTS):
+        active = activity.active_pairs(counts, min_user=6, min_item=6)
+        assert dealt_to(active, capsys) == {10}
+        assert plan_of(active, capsys).count(") BroadcastHashJoin") == 2
+    assert tuples(active) == [(user, product, 2) for user in range(1, 100) for product in range(5)]
