@@ -26,9 +26,9 @@ def user_features(orders: DataFrame, lines: DataFrame, **conditions: Column) ->
 
     Means weigh each purchase equally and skip nulls. An order's lines are summed before they meet
     the order, and move on to their user as one row with a set of products. Only busy users, who are
-    summed in parts, send their products on once more. Tasks are sized by the lines.
+    summed in parts, send their products on once more. Tasks are sized by the larger table.
     """
-    tasks = tasks_for_rows(lines.sparkSession, lines.count())
+    tasks = tasks_for_rows(lines.sparkSession, max(lines.count(), orders.count()))
     holding = [F.bool_and(name).alias(name) for name in conditions]
     baskets = (
         lines.where("product_id is not null")

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from cartlight.operators import activity, metrics, negatives, purchases, sharding
+from cartlight.operators import activity, features, metrics, negatives, purchases, sharding
 from tests.support import tuples
 from tests.test_scale import NO_BROADCASTS, plan_of
 
@@ -59,3 +59,12 @@ def test_counts_are_dealt_once_and_filtered_where_they_are(history, capsys, conf
         assert dealt_to(active, capsys) == {10}
         assert plan_of(active, capsys).count(") BroadcastHashJoin") == 2
     assert tuples(active) == [(user, product, 2) for user in range(1, 100) for product in range(5)]
+
+
+def test_features_of_a_few_lines_are_sized_by_the_many_orders(history, capsys):
+    orders, lines = history
+    orders = orders.selectExpr("*", "explode(sequence(1, 5)) as order_dow", "9 order_hour_of_day")
+    lines = lines.where("order_id = 7").selectExpr("*", "1 as reordered", "2 as add_to_cart_order")
+    described = features.user_features(orders, lines)
+    assert dealt_to(described, capsys) == {10}
+    assert tuples(described) == [(7, 1, 25, 5, 1.0, 2.0, 3.0, 9.0)]
